@@ -9,11 +9,17 @@ under a new folder below the cluster's ``spark.checkpoint.dir`` unless a
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from civicpulse.plans import lookups, reports
-from civicpulse.schema import PLATE_TABLES, SSA_TABLES
-from civicpulse.sources.feeds import load_request_rows
+from civicpulse.plans import lookups, quality, rankings, refresh, reports, series, sketches
+from civicpulse.schema import PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
+from civicpulse.sources.exports import read_series_csv, write_csv
+from civicpulse.sources.feeds import feed_table_paths, load_request_rows, read_raw_feeds
+from civicpulse.sources.store import ReportStore, scratch_folder
 
 # Example arguments of the lookup jobs.
 EXAMPLE_START = "2018-10-20"
@@ -133,3 +139,168 @@ def plates_lookup(spark: SparkSession, tables_dir: str, plate: str | None = EXAM
                   min_complaints: int | None = EXAMPLE_MIN_COMPLAINTS) -> DataFrame:
     """The plate entry point; an exact plate overrides the threshold."""
     return lookups.plates_lookup(_plates(spark, tables_dir), plate, min_complaints)
+
+
+# -- stored tables ----------------------------------------------------------
+
+def _store(spark: SparkSession, store: str | None, label: str) -> ReportStore:
+    return ReportStore(spark, store or scratch_folder(spark, label))
+
+
+REQUEST_ROWS_TABLE = "requestRows"
+PROFILE_TABLE = "feedProfile"
+QUARANTINE_TABLE = "unparsedValues"
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("request_number", T.StringType()),
+    T.StructField("field", T.StringType()), T.StructField("raw_text", T.StringType()),
+])
+
+
+def load_feeds(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Loads all feeds into request rows, stores them as a table and returns the stored rows."""
+    target = _store(spark, store, "request-rows")
+    target.write(REQUEST_ROWS_TABLE, _rows(spark, tables_dir))
+    return target.read(REQUEST_ROWS_TABLE, REQUEST_SCHEMA)
+
+
+def refresh_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The whole batch job: load feeds once, store the four reports, one row count per report."""
+    return refresh.refresh_reports(_rows(spark, tables_dir), _store(spark, store, "reports"))
+
+
+def report_overwrite(spark: SparkSession, tables_dir: str, store: str | None = None,
+                     before: str = "2015-01-01") -> DataFrame:
+    """Stores the plate report, then stores it again over rows created before a day; reads it back."""
+    target = _store(spark, store, "overwrite")
+    rows = _rows(spark, tables_dir, PLATE_TABLES)
+    refresh.store_report(target, reports.PLATES, reports.report_counts(rows, reports.PLATES))
+    cutoff = _dt.date.fromisoformat(before)
+    earlier = rows.where(F.col("created_date") < F.lit(cutoff))
+    return refresh.store_report(target, reports.PLATES, reports.report_counts(earlier, reports.PLATES))
+
+
+def report_scan(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Runs the refresh, then opens the stored per-area report with its declared columns."""
+    target = _store(spark, store, "reports")
+    refresh.refresh_reports(_rows(spark, tables_dir), target)
+    return refresh.read_report(target, reports.SSA_DAY)
+
+
+def report_json_export(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Runs the refresh and exports every stored report row as a JSON document."""
+    target = _store(spark, store, "reports")
+    refresh.refresh_reports(_rows(spark, tables_dir), target)
+    return refresh.export_documents(target, f"{target.root}/_export/json")
+
+
+def feed_profile(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Profiles every feed before a refresh and stores the profile next to the reports."""
+    target = _store(spark, store, "reports")
+    target.write(PROFILE_TABLE, quality.feed_profile(spark, feed_table_paths(tables_dir)))
+    return target.read(PROFILE_TABLE)
+
+
+def quarantine_unparsed(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stores every raw day or SSA text the loader turns into null, with its feed and request number."""
+    target = _store(spark, store, "reports")
+    raw = read_raw_feeds(spark, feed_table_paths(tables_dir))
+    target.write(QUARANTINE_TABLE, quality.quarantine_unparsed(raw))
+    return target.read(QUARANTINE_TABLE, QUARANTINE_SCHEMA)
+
+
+# -- rankings ---------------------------------------------------------------
+
+def top_ssa_each_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day's five busiest SSAs, ranked."""
+    return rankings.top_ssa_each_day(_ssa_day(spark, tables_dir))
+
+
+def top_days_each_ssa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every SSA's five busiest days, ranked."""
+    return rankings.top_days_each_ssa(_ssa_day(spark, tables_dir))
+
+
+def types_ranked_each_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every type of every day with its rank in the day."""
+    return rankings.types_ranked_each_day(_type_day(spark, tables_dir))
+
+
+# -- data checks ------------------------------------------------------------
+
+def duplicate_request_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request numbers found in two or more rows across the feeds."""
+    return quality.duplicate_request_numbers(_rows(spark, tables_dir))
+
+
+def plate_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates written in several ways (same trimmed, upper-case form)."""
+    return quality.plate_variants(_plates(spark, tables_dir))
+
+
+def type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request types written in several ways (same folded, upper-case form)."""
+    return quality.type_variants(_rows(spark, tables_dir))
+
+
+# -- sketches ---------------------------------------------------------------
+
+def approx_distinct_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct abandoned-vehicle plates."""
+    return sketches.approx_distinct_plates(_rows(spark, tables_dir, PLATE_TABLES))
+
+
+def approx_plate_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates with at least one percent of all complaints, with estimated counts."""
+    return sketches.plate_heavy_hitters(_rows(spark, tables_dir, PLATE_TABLES))
+
+
+# -- chart series -----------------------------------------------------------
+
+def series_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completion timeline points of the default range, oldest first."""
+    return series.completed_series(lookups.completed_default_range(_completed(spark, tables_dir)))
+
+
+def series_completed_in_range(spark: SparkSession, tables_dir: str, start: str = EXAMPLE_START,
+                              end: str = EXAMPLE_END) -> DataFrame:
+    """Completion timeline points of a given range, oldest first."""
+    return series.completed_series(lookups.completed_in_range(_completed(spark, tables_dir), start, end))
+
+
+def series_completed_recent(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+    """The last months of the default-range timeline, ending at its latest day."""
+    return series.recent_completed(lookups.completed_default_range(_completed(spark, tables_dir)), months)
+
+
+def series_types(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY) -> DataFrame:
+    """Bars of one day's request types, smallest first."""
+    return series.types_series(lookups.types_on_day(_type_day(spark, tables_dir), day))
+
+
+def series_plates(spark: SparkSession, tables_dir: str, min_complaints: int = EXAMPLE_MIN_COMPLAINTS) -> DataFrame:
+    """Bars of plates with at least a number of complaints, smallest first."""
+    return series.plates_series(lookups.plates_min_complaints(_plates(spark, tables_dir), min_complaints))
+
+
+def series_ssa_on_day(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY) -> DataFrame:
+    """Bars of one day's busiest SSAs, named after the day."""
+    return series.ssa_on_day_series(lookups.top_ssa_on_day(_ssa_day(spark, tables_dir), day))
+
+
+def series_top_ssa_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of the busiest (day, SSA) pairs, each named after its own day."""
+    return series.top_ssa_overall_series(lookups.top_ssa_overall(_ssa_day(spark, tables_dir)))
+
+
+def series_days_for_ssa(spark: SparkSession, tables_dir: str, ssa: int = EXAMPLE_SSA) -> DataFrame:
+    """Bars of one SSA's busiest days, named after the SSA."""
+    return series.days_for_ssa_series(lookups.top_days_for_ssa(_ssa_day(spark, tables_dir), ssa))
+
+
+def series_csv_export(spark: SparkSession, tables_dir: str, min_complaints: int = EXAMPLE_MIN_COMPLAINTS,
+                      folder: str | None = None) -> DataFrame:
+    """Writes the plate bars as header CSV files and reads them back."""
+    target = folder or f"{scratch_folder(spark, 'export')}/series_plates"
+    write_csv(series.plates_series(lookups.plates_min_complaints(_plates(spark, tables_dir), min_complaints)),
+              target)
+    return read_series_csv(spark, target)

@@ -62,8 +62,11 @@ def check_columns(columns: Iterable[str], table: FeedTable, source: str) -> dict
     return present
 
 
-def select_raw(df: DataFrame, table: FeedTable, source: str) -> DataFrame:
-    """Projects one feed table to the raw request columns, by name, as text."""
+def select_raw(df: DataFrame, table: FeedTable, source: str, keep: Iterable[str] = ()) -> DataFrame:
+    """Projects one feed table to the raw request columns, by name, as text.
+
+    Columns named in ``keep`` are carried along unchanged after them.
+    """
     present = check_columns(df.columns, table, source)
     if table.feed is not None:
         feed = F.lit(table.feed)
@@ -75,7 +78,7 @@ def select_raw(df: DataFrame, table: FeedTable, source: str) -> DataFrame:
             cols.append(F.col(f"`{present[raw.lower()]}`").cast("string").alias(raw))
         else:
             cols.append(F.lit(None).cast("string").alias(raw))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{k}`") for k in keep])
 
 
 def read_feed_table(spark: SparkSession, path: str, table: FeedTable | str) -> DataFrame:
