@@ -50,4 +50,7 @@ def reference_sql(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_path(d).read_text().strip().rstrip(';')}\n)" for d in order)
-    return f"WITH {ctes}\n{body}"
+    statement = "\n".join(line for line in body.splitlines() if not line.startswith("--")).lstrip()
+    if statement[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{statement[5:]}"
+    return f"WITH {ctes}\n{statement}"

@@ -1,26 +1,6 @@
+-- uses: raw_request_rows
 -- Request rows of the five feed tables, as DuckDB SQL: texts as written with
 -- empty text made null, days and SSA codes parsed by the loader's rules.
-WITH raw AS (
-  SELECT 'abandoned-vehicles' AS feed, request_number, request_type, status,
-         creation_date, completion_date, ssa, license_plate
-  FROM vehicle_reports
-  UNION ALL
-  SELECT 'garbage-carts', request_number, request_type, status,
-         creation_date, completion_date, ssa, CAST(NULL AS VARCHAR)
-  FROM cart_requests
-  UNION ALL
-  SELECT 'graffiti-removal', request_number, request_type, status,
-         creation_date, completion_date, ssa, CAST(NULL AS VARCHAR)
-  FROM graffiti_requests
-  UNION ALL
-  SELECT 'pot-holes-reported', request_number, request_type, status,
-         creation_date, completion_date, ssa, CAST(NULL AS VARCHAR)
-  FROM pothole_requests
-  UNION ALL
-  SELECT feed, request_number, request_type, status,
-         creation_date, completion_date, ssa, license_plate
-  FROM street_requests
-)
 SELECT
   feed,
   NULLIF(request_number, '') AS request_id,
@@ -43,4 +23,4 @@ SELECT
       THEN TRY_CAST(regexp_extract(ssa, '[0-9]+') AS INTEGER)
   END AS ssa,
   NULLIF(license_plate, '') AS license_plate
-FROM raw
+FROM raw_request_rows
