@@ -20,6 +20,8 @@ from civicpulse.schema import PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
 from civicpulse.sources.exports import read_series_csv, write_csv
 from civicpulse.sources.feeds import feed_table_paths, load_request_rows, read_raw_feeds
 from civicpulse.sources.store import ReportStore, scratch_folder
+from civicpulse.streaming.jobs import append_request_rows, maintain_reports
+from civicpulse.streaming.sources import request_row_stream
 
 # Example arguments of the lookup jobs.
 EXAMPLE_START = "2018-10-20"
@@ -304,3 +306,58 @@ def series_csv_export(spark: SparkSession, tables_dir: str, min_complaints: int
     write_csv(series.plates_series(lookups.plates_min_complaints(_plates(spark, tables_dir), min_complaints)),
               target)
     return read_series_csv(spark, target)
+
+
+# -- streaming --------------------------------------------------------------
+# These jobs read the tables as streams until all present files are
+# processed (an "available now" trigger) and return the maintained result.
+# The same functions in ``civicpulse.streaming`` run continuously with a
+# processing-time trigger.
+
+def stream_load_feeds(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Appends streamed request rows to a table exactly once; returns the table."""
+    root = store or scratch_folder(spark, "stream-load")
+    target = f"{root}/{REQUEST_ROWS_TABLE}"
+    query = append_request_rows(request_row_stream(spark, feed_table_paths(tables_dir)), target,
+                                f"{root}/_checkpoints/{REQUEST_ROWS_TABLE}")
+    query.awaitTermination()
+    return spark.read.schema(REQUEST_SCHEMA).parquet(target)
+
+
+def _maintained(spark: SparkSession, tables_dir: str, definitions, tables, store: str | None) -> ReportStore:
+    target = _store(spark, store, "stream-reports")
+    rows = request_row_stream(spark, feed_table_paths(tables_dir, tables))
+    query = maintain_reports(rows, target, f"{target.root}/_checkpoints/reports", definitions)
+    query.awaitTermination()
+    return target
+
+
+def _maintained_report(spark, tables_dir, definition, tables, store) -> DataFrame:
+    target = _maintained(spark, tables_dir, [definition], tables, store)
+    return reports.ordered(refresh.read_report(target, definition), definition)
+
+
+def stream_requests_per_type_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Requests per creation day and type, kept current from streamed feeds."""
+    return _maintained_report(spark, tables_dir, reports.TYPE_DAY, None, store)
+
+
+def stream_completed_per_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Completed requests per day, kept current from streamed feeds."""
+    return _maintained_report(spark, tables_dir, reports.COMPLETED_DAY, None, store)
+
+
+def stream_complaints_per_plate(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Complaints per plate, kept current from the streamed vehicle table."""
+    return _maintained_report(spark, tables_dir, reports.PLATES, PLATE_TABLES, store)
+
+
+def stream_requests_per_ssa_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Requests per creation day and SSA, kept current from the four streamed SSA tables."""
+    return _maintained_report(spark, tables_dir, reports.SSA_DAY, SSA_TABLES, store)
+
+
+def stream_refresh_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """All four stored reports kept current by one streaming query; row count per report."""
+    target = _maintained(spark, tables_dir, reports.DEFINITIONS, None, store)
+    return refresh.refresh_summary(target)

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "sources")
+_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "sources",
+         Path(__file__).parent.parent / "streaming")
 
 
-def _path(name: str) -> Path:
-    for d in _DIRS:
+def _path(name: str, extra: tuple[Path, ...] = ()) -> Path:
+    for d in (*extra, *_DIRS):
         p = d / f"{name}.sql"
         if p.exists():
             return p
@@ -35,21 +36,25 @@ def available() -> list[str]:
     return sorted(p.stem for d in _DIRS for p in d.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The statement ``name`` with the statements it uses inlined as CTEs."""
+def reference_sql(name: str, extra_dirs=()) -> str:
+    """The statement ``name`` with the statements it uses inlined as CTEs.
+
+    ``extra_dirs`` are searched first, for statements kept outside the package.
+    """
+    extra = tuple(Path(d) for d in extra_dirs)
     order: list[str] = []
 
     def visit(n: str) -> None:
-        for dep in _uses(_path(n).read_text()):
+        for dep in _uses(_path(n, extra).read_text()):
             if dep not in order:
                 visit(dep)
                 order.append(dep)
 
     visit(name)
-    body = _path(name).read_text().strip().rstrip(";")
+    body = _path(name, extra).read_text().strip().rstrip(";")
     if not order:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_path(d).read_text().strip().rstrip(';')}\n)" for d in order)
+    ctes = ",\n".join(f"{d} AS (\n{_path(d, extra).read_text().strip().rstrip(';')}\n)" for d in order)
     statement = "\n".join(line for line in body.splitlines() if not line.startswith("--")).lstrip()
     if statement[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{statement[5:]}"
