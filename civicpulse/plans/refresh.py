@@ -8,9 +8,9 @@ stored from that checkpoint.  Losing an executor afterwards never sends the
 job back to the feeds.
 
 ``merge_into_reports`` brings stored reports up to date with a new batch of
-request rows by adding its counts to the stored ones.  Each report's merge is
-committed together with the batch id, so rerunning a failed or repeated
-merge skips the reports that already have the batch and never counts rows
+request rows by adding its counts to the stored ones.  The merged reports
+are committed together with the batch id, so rerunning a failed or repeated
+merge skips reports that already have the batch and never counts rows
 twice.
 """
 
@@ -37,14 +37,13 @@ def refresh_reports(rows: DataFrame, store: ReportStore,
                     reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
     """Recomputes and stores every report; returns ``(report, row_count)`` per report."""
     counts = _counts_once(rows, reports)
-    for r in reports:
-        store.write(r.name, split_report(counts, r))
+    store.write_many({r.name: split_report(counts, r) for r in reports})
     return refresh_summary(store, reports)
 
 
 def refresh_summary(store: ReportStore, reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
     """``(report, row_count)`` of the stored reports, in report order."""
-    return reduce(DataFrame.unionByName, [store.row_count(r.name) for r in reports])
+    return reduce(DataFrame.unionByName, [store.row_count(r.name, r.info.schema) for r in reports])
 
 
 def store_report(store: ReportStore, report: ReportDefinition, df: DataFrame) -> DataFrame:
@@ -68,13 +67,14 @@ def merge_into_reports(rows: DataFrame, store: ReportStore, batch_id: str,
     pending = [r for r in reports if not store.has_batch(r.name, batch_id)]
     if pending:
         counts = _counts_once(rows, pending)
+        merged = {}
         for r in pending:
             batch = split_report(counts, r)
             if store.latest_version(r.name) is None:
-                merged = batch
+                merged[r.name] = batch
             else:
-                merged = merge_counts([read_report(store, r), batch], r.keys, r.count_column)
-            store.write(r.name, merged, batch_id=batch_id)
+                merged[r.name] = merge_counts([read_report(store, r), batch], r.keys, r.count_column)
+        store.write_many(merged, batch_id=batch_id)
     return merge_summary(store, reports)
 
 

@@ -69,11 +69,18 @@ def _path_missing(exc: AnalysisException) -> bool:
 
 
 class ReportStore:
-    """Named report tables under ``root``, with versioned, committed writes."""
+    """Named report tables under ``root``, with versioned, committed writes.
+
+    One store object is meant to be the only writer of its root while it
+    runs; it remembers the versions it committed, so repeated reads and
+    writes do not reread the commit table.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: dict[str, int] | None = None
+        self._batches: set[tuple[str, str]] = set()
 
     @property
     def commits_path(self) -> str:
@@ -91,25 +98,47 @@ class ReportStore:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
+    def _versions(self) -> dict[str, int]:
+        if self._latest is None:
+            # The commit table has one row per stored version: small metadata.
+            rows = self.commits().select("report", "version", "batch_id").collect()
+            self._latest = {}
+            for r in rows:
+                self._latest[r["report"]] = max(self._latest.get(r["report"], 0), int(r["version"]))
+                if r["batch_id"] is not None:
+                    self._batches.add((r["report"], r["batch_id"]))
+        return self._latest
+
     def latest_version(self, name: str) -> int | None:
-        row = self.commits().where(F.col("report") == name).agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        return self._versions().get(name)
 
     def has_batch(self, name: str, batch_id: str) -> bool:
-        found = self.commits().where((F.col("report") == name) & (F.col("batch_id") == batch_id)).limit(1)
-        return len(found.take(1)) > 0
-
-    def _commit(self, name: str, version: int, batch_id: str | None) -> None:
-        row = self.spark.createDataFrame([(name, version, batch_id)], "report string, version long, batch_id string")
-        row = row.select("report", "version", "batch_id", F.current_timestamp().alias("committed_at"))
-        row.coalesce(1).write.mode("append").parquet(self.commits_path)
+        """True when a committed version of ``name`` carries ``batch_id``."""
+        self._versions()
+        return (name, batch_id) in self._batches
+
+    def _commit(self, versions: dict[str, int], batch_id: str | None) -> None:
+        rows = [(name, v, batch_id) for name, v in versions.items()]
+        commit = self.spark.createDataFrame(rows, "report string, version long, batch_id string")
+        commit = commit.select("report", "version", "batch_id", F.current_timestamp().alias("committed_at"))
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._versions().update(versions)
+        if batch_id is not None:
+            self._batches.update((name, batch_id) for name in versions)
 
     def write(self, name: str, df: DataFrame, batch_id: str | None = None) -> int:
         """Stores ``df`` as the new contents of report ``name``; returns its version."""
-        version = (self.latest_version(name) or 0) + 1
-        df.write.mode("overwrite").parquet(self.version_path(name, version))
-        self._commit(name, version, batch_id)
-        return version
+        return self.write_many({name: df}, batch_id)[name]
+
+    def write_many(self, tables: dict[str, DataFrame], batch_id: str | None = None) -> dict[str, int]:
+        """Stores several reports and makes them visible together with one commit."""
+        versions = {}
+        for name, df in tables.items():
+            version = (self.latest_version(name) or 0) + 1
+            df.write.mode("overwrite").parquet(self.version_path(name, version))
+            versions[name] = version
+        self._commit(versions, batch_id)
+        return versions
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed contents of report ``name``.
@@ -126,7 +155,7 @@ class ReportStore:
         df = reader.parquet(self.version_path(name, version))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
-    def row_count(self, name: str) -> DataFrame:
+    def row_count(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """One row ``(report, row_count)`` for the latest contents of ``name``."""
-        df = self.read(name)
+        df = self.read(name, schema)
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")

@@ -68,8 +68,7 @@ def maintain_reports(rows: DataFrame, store: ReportStore, checkpoint: str,
         path = f"{staging}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         written = batch.sparkSession.read.schema(batch.schema).parquet(path)
-        for r in reports:
-            store.write(r.name, split_report(written, r), batch_id=f"stream-{batch_id}")
+        store.write_many({r.name: split_report(written, r) for r in reports}, batch_id=f"stream-{batch_id}")
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
