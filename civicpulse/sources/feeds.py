@@ -11,6 +11,7 @@ header to check the columns.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,8 +127,15 @@ def union_raw(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def read_raw_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Raw request rows of every Parquet table in ``paths`` (table name -> path)."""
-    return union_raw(read_feed_table(spark, p, FEED_TABLES_BY_NAME[name]) for name, p in paths.items())
+    """Raw request rows of every Parquet table in ``paths`` (table name -> path).
+
+    The tables' footers are read concurrently (each is a small Spark job), so
+    planning takes about as long as for one table.
+    """
+    items = list(paths.items())
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        parts = list(pool.map(lambda item: read_feed_table(spark, item[1], FEED_TABLES_BY_NAME[item[0]]), items))
+    return union_raw(parts)
 
 
 def read_raw_feeds_csv(spark: SparkSession, folders: Mapping[str, str], **options: str) -> DataFrame:
