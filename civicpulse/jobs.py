@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse.plans import lookups, quality, rankings, refresh, reports, series, sketches
+from civicpulse.plans import lookups, quality, rankings, refresh, reports, series, sketches, timeliness
 from civicpulse.schema import PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
 from civicpulse.sources.exports import read_series_csv, write_csv
 from civicpulse.sources.feeds import feed_table_paths, load_request_rows, read_raw_feeds
@@ -244,6 +244,18 @@ def type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.type_variants(_rows(spark, tables_dir))
 
 
+# -- timeliness -------------------------------------------------------------
+
+def open_backlog_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and day, the requests opened, closed and still open at the end of the day."""
+    return timeliness.open_backlog_per_day(_rows(spark, tables_dir))
+
+
+def completion_days_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from creation to completion per request type (count, mean, median, 90th percentile, max)."""
+    return timeliness.completion_days_per_type(_rows(spark, tables_dir))
+
+
 # -- sketches ---------------------------------------------------------------
 
 def approx_distinct_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
