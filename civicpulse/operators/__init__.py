@@ -11,13 +11,12 @@ from civicpulse.operators.filters import (
     in_day_range,
     equals,
     at_least,
-    choose_predicate,
     feeds_in,
 )
 from civicpulse.operators.aggregates import count_column, count_rows, merge_counts
 from civicpulse.operators.ordering import order_by, top_k, sort_key
 
 __all__ = [
-    "not_null", "status_prefix", "in_day_range", "equals", "at_least", "choose_predicate", "feeds_in",
+    "not_null", "status_prefix", "in_day_range", "equals", "at_least", "feeds_in",
     "count_column", "count_rows", "merge_counts", "order_by", "top_k", "sort_key",
 ]

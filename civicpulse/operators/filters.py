@@ -1,14 +1,16 @@
 """Row predicates used by the reports and lookups.
 
-They are plain ``Column`` expressions: a null test or a prefix test reaches
-the Parquet scan as a pushed filter, and a test on a literal feed name lets
-Catalyst drop whole union branches.
+They are plain ``Column`` expressions, so Catalyst places them: a test on a
+raw column (such as the feed of the stacked table) reaches the Parquet scan
+as a pushed filter, a test on a literal feed name drops whole union
+branches, and tests on parsed columns run in the scan's code-generated stage
+before any shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,16 +52,3 @@ def feeds_in(feeds: Iterable[str], c: Column | str = "feed") -> Column:
     """Row belongs to one of a fixed list of feeds."""
     feeds = list(feeds)
     return _col(c) == F.lit(feeds[0]) if len(feeds) == 1 else _col(c).isin(feeds)
-
-
-def choose_predicate(choices: Sequence[tuple[bool, Column]], default: Column | None = None) -> Column:
-    """The predicate of the first choice whose condition holds.
-
-    Arguments override each other and are never combined; ``default`` (match
-    everything when ``None``) applies when no choice holds.  The choice is made
-    while building the plan, so the chosen predicate alone reaches Spark.
-    """
-    for present, predicate in choices:
-        if present:
-            return predicate
-    return F.lit(True) if default is None else default

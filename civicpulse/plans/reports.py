@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.operators.aggregates import count_column, count_rows
 from civicpulse.operators.filters import feeds_in, not_null, status_prefix
 from civicpulse.operators.ordering import SortSpec, order_by
 from civicpulse.schema import (
@@ -97,10 +98,10 @@ DEFINITIONS_BY_NAME = {d.name: d for d in DEFINITIONS}
 
 def report_counts(rows: DataFrame, report: ReportDefinition) -> DataFrame:
     """One report's groups and counts, unordered (the form that is stored)."""
-    counted = F.col(report.counted) if report.counted else F.lit(1)
-    return (rows.where(report.keep())
-            .groupBy(*report.keys)
-            .agg(F.count(counted).alias(report.count_column)))
+    kept = rows.where(report.keep())
+    if report.counted:
+        return count_column(kept, report.keys, report.counted, report.count_column)
+    return count_rows(kept, report.keys, report.count_column)
 
 
 def ordered(df: DataFrame, report: ReportDefinition) -> DataFrame:
