@@ -65,82 +65,94 @@ def requests_per_ssa_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.requests_per_ssa_day(_rows(spark, tables_dir, SSA_TABLES))
 
 
-def _type_day(spark, tables_dir):
-    return reports.report_counts(_rows(spark, tables_dir), reports.TYPE_DAY)
+def _report(spark, tables_dir, definition, tables, store):
+    # Lookups read the stored report when a store is given (the serving
+    # path: no feed scan per lookup), otherwise they count the feeds afresh.
+    if store:
+        return refresh.read_report(ReportStore(spark, store), definition)
+    return reports.report_counts(_rows(spark, tables_dir, tables), definition)
 
 
-def _completed(spark, tables_dir):
-    return reports.report_counts(_rows(spark, tables_dir), reports.COMPLETED_DAY)
+def _type_day(spark, tables_dir, store=None):
+    return _report(spark, tables_dir, reports.TYPE_DAY, None, store)
 
 
-def _plates(spark, tables_dir):
-    return reports.report_counts(_rows(spark, tables_dir, PLATE_TABLES), reports.PLATES)
+def _completed(spark, tables_dir, store=None):
+    return _report(spark, tables_dir, reports.COMPLETED_DAY, None, store)
 
 
-def _ssa_day(spark, tables_dir):
-    return reports.report_counts(_rows(spark, tables_dir, SSA_TABLES), reports.SSA_DAY)
+def _plates(spark, tables_dir, store=None):
+    return _report(spark, tables_dir, reports.PLATES, PLATE_TABLES, store)
+
+
+def _ssa_day(spark, tables_dir, store=None):
+    return _report(spark, tables_dir, reports.SSA_DAY, SSA_TABLES, store)
 
 
 # -- lookups ----------------------------------------------------------------
 
-def completed_default_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def completed_default_range(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Completed requests per day from 2011-01-01 to 2018-11-06."""
-    return lookups.completed_default_range(_completed(spark, tables_dir))
+    return lookups.completed_default_range(_completed(spark, tables_dir, store))
 
 
 def completed_in_range(spark: SparkSession, tables_dir: str, start: str = EXAMPLE_START,
-                       end: str = EXAMPLE_END) -> DataFrame:
+                       end: str = EXAMPLE_END, store: str | None = None) -> DataFrame:
     """Completed requests per day between two days, both included."""
-    return lookups.completed_in_range(_completed(spark, tables_dir), start, end)
+    return lookups.completed_in_range(_completed(spark, tables_dir, store), start, end)
 
 
 def completed_lookup(spark: SparkSession, tables_dir: str, start: str | None = " ",
-                     end: str | None = None) -> DataFrame:
+                     end: str | None = None, store: str | None = None) -> DataFrame:
     """The completion timeline's entry point; blank arguments give the default range."""
-    return lookups.completed_lookup(_completed(spark, tables_dir), start, end)
+    return lookups.completed_lookup(_completed(spark, tables_dir, store), start, end)
 
 
-def types_on_day(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY) -> DataFrame:
+def types_on_day(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY,
+                 store: str | None = None) -> DataFrame:
     """Every request type of one creation day, largest first."""
-    return lookups.types_on_day(_type_day(spark, tables_dir), day)
+    return lookups.types_on_day(_type_day(spark, tables_dir, store), day)
 
 
-def top_ssa_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_ssa_overall(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The five busiest (day, SSA) pairs."""
-    return lookups.top_ssa_overall(_ssa_day(spark, tables_dir))
+    return lookups.top_ssa_overall(_ssa_day(spark, tables_dir, store))
 
 
-def top_ssa_on_day(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY) -> DataFrame:
+def top_ssa_on_day(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY,
+                   store: str | None = None) -> DataFrame:
     """The five busiest SSAs of one day."""
-    return lookups.top_ssa_on_day(_ssa_day(spark, tables_dir), day)
+    return lookups.top_ssa_on_day(_ssa_day(spark, tables_dir, store), day)
 
 
-def top_days_for_ssa(spark: SparkSession, tables_dir: str, ssa: int = EXAMPLE_SSA) -> DataFrame:
+def top_days_for_ssa(spark: SparkSession, tables_dir: str, ssa: int = EXAMPLE_SSA,
+                     store: str | None = None) -> DataFrame:
     """The five busiest days of one SSA."""
-    return lookups.top_days_for_ssa(_ssa_day(spark, tables_dir), ssa)
+    return lookups.top_days_for_ssa(_ssa_day(spark, tables_dir, store), ssa)
 
 
 def top_ssa_lookup(spark: SparkSession, tables_dir: str, day: str | None = EXAMPLE_DAY,
-                   ssa: int | None = EXAMPLE_SSA) -> DataFrame:
+                   ssa: int | None = EXAMPLE_SSA, store: str | None = None) -> DataFrame:
     """The busiest-area entry point; the SSA overrides the day."""
-    return lookups.top_ssa_lookup(_ssa_day(spark, tables_dir), day, ssa)
+    return lookups.top_ssa_lookup(_ssa_day(spark, tables_dir, store), day, ssa)
 
 
 def plates_min_complaints(spark: SparkSession, tables_dir: str,
-                          min_complaints: int = EXAMPLE_MIN_COMPLAINTS) -> DataFrame:
+                          min_complaints: int = EXAMPLE_MIN_COMPLAINTS, store: str | None = None) -> DataFrame:
     """Plates with at least a number of complaints, largest first."""
-    return lookups.plates_min_complaints(_plates(spark, tables_dir), min_complaints)
+    return lookups.plates_min_complaints(_plates(spark, tables_dir, store), min_complaints)
 
 
-def plate_lookup(spark: SparkSession, tables_dir: str, plate: str = EXAMPLE_PLATE) -> DataFrame:
+def plate_lookup(spark: SparkSession, tables_dir: str, plate: str = EXAMPLE_PLATE,
+                 store: str | None = None) -> DataFrame:
     """The complaint count of one exact plate."""
-    return lookups.plate_lookup(_plates(spark, tables_dir), plate)
+    return lookups.plate_lookup(_plates(spark, tables_dir, store), plate)
 
 
 def plates_lookup(spark: SparkSession, tables_dir: str, plate: str | None = EXAMPLE_PLATE,
-                  min_complaints: int | None = EXAMPLE_MIN_COMPLAINTS) -> DataFrame:
+                  min_complaints: int | None = EXAMPLE_MIN_COMPLAINTS, store: str | None = None) -> DataFrame:
     """The plate entry point; an exact plate overrides the threshold."""
-    return lookups.plates_lookup(_plates(spark, tables_dir), plate, min_complaints)
+    return lookups.plates_lookup(_plates(spark, tables_dir, store), plate, min_complaints)
 
 
 # -- stored tables ----------------------------------------------------------
@@ -212,19 +224,19 @@ def quarantine_unparsed(spark: SparkSession, tables_dir: str, store: str | None
 
 # -- rankings ---------------------------------------------------------------
 
-def top_ssa_each_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_ssa_each_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Every day's five busiest SSAs, ranked."""
-    return rankings.top_ssa_each_day(_ssa_day(spark, tables_dir))
+    return rankings.top_ssa_each_day(_ssa_day(spark, tables_dir, store))
 
 
-def top_days_each_ssa(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_days_each_ssa(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Every SSA's five busiest days, ranked."""
-    return rankings.top_days_each_ssa(_ssa_day(spark, tables_dir))
+    return rankings.top_days_each_ssa(_ssa_day(spark, tables_dir, store))
 
 
-def types_ranked_each_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def types_ranked_each_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Every type of every day with its rank in the day."""
-    return rankings.types_ranked_each_day(_type_day(spark, tables_dir))
+    return rankings.types_ranked_each_day(_type_day(spark, tables_dir, store))
 
 
 # -- data checks ------------------------------------------------------------
@@ -234,9 +246,9 @@ def duplicate_request_numbers(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.duplicate_request_numbers(_rows(spark, tables_dir))
 
 
-def plate_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def plate_variants(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Plates written in several ways (same trimmed, upper-case form)."""
-    return quality.plate_variants(_plates(spark, tables_dir))
+    return quality.plate_variants(_plates(spark, tables_dir, store))
 
 
 def type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,52 +282,57 @@ def approx_plate_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFram
 
 # -- chart series -----------------------------------------------------------
 
-def series_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def series_completed(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Completion timeline points of the default range, oldest first."""
-    return series.completed_series(lookups.completed_default_range(_completed(spark, tables_dir)))
+    return series.completed_series(lookups.completed_default_range(_completed(spark, tables_dir, store)))
 
 
 def series_completed_in_range(spark: SparkSession, tables_dir: str, start: str = EXAMPLE_START,
-                              end: str = EXAMPLE_END) -> DataFrame:
+                              end: str = EXAMPLE_END, store: str | None = None) -> DataFrame:
     """Completion timeline points of a given range, oldest first."""
-    return series.completed_series(lookups.completed_in_range(_completed(spark, tables_dir), start, end))
+    return series.completed_series(lookups.completed_in_range(_completed(spark, tables_dir, store), start, end))
 
 
-def series_completed_recent(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+def series_completed_recent(spark: SparkSession, tables_dir: str, months: int = 3,
+                            store: str | None = None) -> DataFrame:
     """The last months of the default-range timeline, ending at its latest day."""
-    return series.recent_completed(lookups.completed_default_range(_completed(spark, tables_dir)), months)
+    return series.recent_completed(lookups.completed_default_range(_completed(spark, tables_dir, store)), months)
 
 
-def series_types(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY) -> DataFrame:
+def series_types(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY,
+                 store: str | None = None) -> DataFrame:
     """Bars of one day's request types, smallest first."""
-    return series.types_series(lookups.types_on_day(_type_day(spark, tables_dir), day))
+    return series.types_series(lookups.types_on_day(_type_day(spark, tables_dir, store), day))
 
 
-def series_plates(spark: SparkSession, tables_dir: str, min_complaints: int = EXAMPLE_MIN_COMPLAINTS) -> DataFrame:
+def series_plates(spark: SparkSession, tables_dir: str, min_complaints: int = EXAMPLE_MIN_COMPLAINTS,
+                  store: str | None = None) -> DataFrame:
     """Bars of plates with at least a number of complaints, smallest first."""
-    return series.plates_series(lookups.plates_min_complaints(_plates(spark, tables_dir), min_complaints))
+    return series.plates_series(lookups.plates_min_complaints(_plates(spark, tables_dir, store), min_complaints))
 
 
-def series_ssa_on_day(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY) -> DataFrame:
+def series_ssa_on_day(spark: SparkSession, tables_dir: str, day: str = EXAMPLE_DAY,
+                      store: str | None = None) -> DataFrame:
     """Bars of one day's busiest SSAs, named after the day."""
-    return series.ssa_on_day_series(lookups.top_ssa_on_day(_ssa_day(spark, tables_dir), day))
+    return series.ssa_on_day_series(lookups.top_ssa_on_day(_ssa_day(spark, tables_dir, store), day))
 
 
-def series_top_ssa_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+def series_top_ssa_overall(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Bars of the busiest (day, SSA) pairs, each named after its own day."""
-    return series.top_ssa_overall_series(lookups.top_ssa_overall(_ssa_day(spark, tables_dir)))
+    return series.top_ssa_overall_series(lookups.top_ssa_overall(_ssa_day(spark, tables_dir, store)))
 
 
-def series_days_for_ssa(spark: SparkSession, tables_dir: str, ssa: int = EXAMPLE_SSA) -> DataFrame:
+def series_days_for_ssa(spark: SparkSession, tables_dir: str, ssa: int = EXAMPLE_SSA,
+                        store: str | None = None) -> DataFrame:
     """Bars of one SSA's busiest days, named after the SSA."""
-    return series.days_for_ssa_series(lookups.top_days_for_ssa(_ssa_day(spark, tables_dir), ssa))
+    return series.days_for_ssa_series(lookups.top_days_for_ssa(_ssa_day(spark, tables_dir, store), ssa))
 
 
 def series_csv_export(spark: SparkSession, tables_dir: str, min_complaints: int = EXAMPLE_MIN_COMPLAINTS,
-                      folder: str | None = None) -> DataFrame:
+                      folder: str | None = None, store: str | None = None) -> DataFrame:
     """Writes the plate bars as header CSV files and reads them back."""
     target = folder or f"{scratch_folder(spark, 'export')}/series_plates"
-    write_csv(series.plates_series(lookups.plates_min_complaints(_plates(spark, tables_dir), min_complaints)),
+    write_csv(series.plates_series(lookups.plates_min_complaints(_plates(spark, tables_dir, store), min_complaints)),
               target)
     return read_series_csv(spark, target)
 

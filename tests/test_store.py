@@ -97,3 +97,16 @@ def test_json_documents_keep_nulls_and_text(spark, edge):
     assert ("top5Ssa", '{"Creation Date":null,"SSA":1,"Service Request Count":1}') in docs
     assert ("licensePlates", '{"License Plate":"007","Number of complaints":1}') in docs
     assert len(docs) == 13 + 6 + 3 + 9
+
+
+def test_lookups_on_stored_reports_equal_fresh_ones(spark):
+    from civicpulse import jobs
+
+    folder = tables_dir("odd")
+    root = new_root()
+    jobs.refresh_reports(spark, folder, store=root)
+    for name in ("types_on_day", "top_ssa_lookup", "plates_lookup", "completed_lookup", "series_completed_recent",
+                 "series_days_for_ssa", "top_ssa_each_day", "plate_variants"):
+        fresh = rows_of(getattr(jobs, name)(spark, folder))
+        stored = rows_of(getattr(jobs, name)(spark, folder, store=root))
+        assert_same_rows(stored, fresh)
