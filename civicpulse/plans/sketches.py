@@ -48,27 +48,26 @@ def _plates(rows: DataFrame) -> DataFrame:
 
 def approx_distinct_plates(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """One row: an estimate of the number of distinct abandoned-vehicle plate texts."""
-    return _plates(rows).agg(F.approx_count_distinct("license_plate", rsd=rsd).cast("double").alias("distinct_plates"))
-
-
-def _fold(summary: pd.Series, counts: pd.Series, counters: int) -> pd.Series:
-    merged = summary.add(counts, fill_value=0)
-    if len(merged) > counters:
-        cut = merged.nlargest(counters + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
+    estimate = F.approx_count_distinct("license_plate", rsd=rsd).cast("double")
+    return _plates(rows).agg(estimate.alias("distinct_plates"))
 
 
 def misra_gries_partitions(values: DataFrame, column: str, counters: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``column``: rows (value, count), at most ``counters`` per task."""
+    """Per-task Misra-Gries summaries of ``column``: rows (value, count), at most ``counters`` per task.
+
+    The task function refers to nothing but pandas, so it ships to executors
+    by value and runs wherever pandas is installed.
+    """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         for batch in batches:
-            summary = _fold(summary, batch[column].value_counts(sort=False), counters)
-        out = pd.DataFrame({column: summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
-        yield out
+            summary = summary.add(batch[column].value_counts(sort=False), fill_value=0)
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        yield pd.DataFrame({column: summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
 
     schema = f"`{column}` string, count long"
     return values.select(column).mapInPandas(summarize, schema)
@@ -83,11 +82,12 @@ def plate_heavy_hitters(rows: DataFrame, share: float = HEAVY_SHARE, counters: i
     """
     plates = _plates(rows)
     total = plates.agg(F.count(F.lit(1))).scalar()
-    delta = total / F.lit(counters + 1)
+    # share * N - N / (counters + 1), with N the one-row scalar subquery.
+    threshold = total * F.lit(share - 1.0 / (counters + 1))
     estimates = (misra_gries_partitions(plates, "license_plate", counters)
                  .groupBy("license_plate")
                  .agg(F.sum("count").cast("long").alias("complaints_estimate")))
-    return estimates.where(F.col("complaints_estimate") >= total * F.lit(share) - delta)
+    return estimates.where(F.col("complaints_estimate") >= threshold)
 
 
 def error_bound(total_rows: int, counters: int = HEAVY_COUNTERS) -> float:
