@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from civicpulse.schema import FEED_TABLES_BY_NAME, FeedTable
-from civicpulse.sources.feeds import select_raw, to_request_rows, union_raw
+from civicpulse.sources.feeds import check_columns, select_raw, to_request_rows, union_raw
 
 
 def stream_path(path: str) -> str:
@@ -30,16 +31,36 @@ def stream_path(path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
-def declared_schema(table: FeedTable) -> T.StructType:
-    """The used columns of a feed table, all as text."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in table.used_columns])
+def declared_schema(table: FeedTable, existing: T.StructType | None = None) -> T.StructType:
+    """The used columns of a feed table: the existing files' types where known, else text."""
+    known = {f.name.lower(): f for f in existing.fields} if existing is not None else {}
+    fields = []
+    for c in table.used_columns:
+        f = known.get(c.lower())
+        fields.append(T.StructField(f.name, f.dataType, True) if f else T.StructField(c, T.StringType(), True))
+    return T.StructType(fields)
+
+
+def check_existing_files(spark: SparkSession, path: str, table: FeedTable) -> T.StructType | None:
+    """Checks the columns of the files already present, as the batch loader does.
+
+    Returns their schema, or ``None`` for a folder without files yet; such a
+    folder is accepted and its files are read as text when they arrive.
+    """
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException:
+        return None
+    check_columns(schema.fieldNames(), table, table.name)
+    return schema
 
 
 def read_feed_stream(spark: SparkSession, path: str, table: FeedTable | str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw request rows of one feed table read as a stream."""
     table = FEED_TABLES_BY_NAME[table] if isinstance(table, str) else table
-    reader = spark.readStream.schema(declared_schema(table))
+    existing = check_existing_files(spark, path, table)
+    reader = spark.readStream.schema(declared_schema(table, existing))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return select_raw(reader.parquet(stream_path(path)), table, path)
