@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of feed tables.
 
-    spark-submit -m civicpulse refresh_reports /data/feeds --store /shared/reports
+    spark-submit --py-files civicpulse.zip civicpulse/__main__.py refresh_reports /data/feeds \
+        --store /shared/reports
     python -m civicpulse top_ssa_lookup /data/feeds --arg day=2018-11-01 --arg ssa=33 --show 5
     python -m civicpulse requests_per_type_day /data/feeds --output /out/q1 --format parquet
 
