@@ -100,13 +100,9 @@ class ReportStore:
 
     def _versions(self) -> dict[str, int]:
         if self._latest is None:
-            # The commit table has one row per stored version: small metadata.
-            rows = self.commits().select("report", "version", "batch_id").collect()
-            self._latest = {}
-            for r in rows:
-                self._latest[r["report"]] = max(self._latest.get(r["report"], 0), int(r["version"]))
-                if r["batch_id"] is not None:
-                    self._batches.add((r["report"], r["batch_id"]))
+            # One row per report name reaches the driver, however long the log.
+            latest = self.commits().groupBy("report").agg(F.max("version").alias("version")).collect()
+            self._latest = {r["report"]: int(r["version"]) for r in latest}
         return self._latest
 
     def latest_version(self, name: str) -> int | None:
@@ -114,7 +110,10 @@ class ReportStore:
 
     def has_batch(self, name: str, batch_id: str) -> bool:
         """True when a committed version of ``name`` carries ``batch_id``."""
-        self._versions()
+        if (name, batch_id) not in self._batches:
+            found = self.commits().where((F.col("report") == name) & (F.col("batch_id") == batch_id))
+            if found.limit(1).count() > 0:
+                self._batches.add((name, batch_id))
         return (name, batch_id) in self._batches
 
     def _commit(self, versions: dict[str, int], batch_id: str | None) -> None:
