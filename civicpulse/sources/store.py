@@ -76,9 +76,15 @@ class ReportStore:
     writes do not reread the commit table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, data_format: str = "parquet",
+                 options: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Format and options of the report folders, passed to Spark's file
+        # sources as they are (for example "orc" or "json"); the commit table
+        # is always Parquet.
+        self.data_format = data_format
+        self.options = dict(options or {})
         self._latest: dict[str, int] | None = None
         self._batches: set[tuple[str, str]] = set()
 
@@ -134,7 +140,8 @@ class ReportStore:
         versions = {}
         for name, df in tables.items():
             version = (self.latest_version(name) or 0) + 1
-            df.write.mode("overwrite").parquet(self.version_path(name, version))
+            (df.write.mode("overwrite").format(self.data_format).options(**self.options)
+             .save(self.version_path(name, version)))
             versions[name] = version
         self._commit(versions, batch_id)
         return versions
@@ -148,10 +155,10 @@ class ReportStore:
         version = self.latest_version(name)
         if version is None:
             raise KeyError(f"no stored report named {name!r} under {self.root}")
-        reader = self.spark.read
+        reader = self.spark.read.format(self.data_format).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.version_path(name, version))
+        df = reader.load(self.version_path(name, version))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def row_count(self, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -110,3 +110,12 @@ def test_lookups_on_stored_reports_equal_fresh_ones(spark):
         fresh = rows_of(getattr(jobs, name)(spark, folder))
         stored = rows_of(getattr(jobs, name)(spark, folder, store=root))
         assert_same_rows(stored, fresh)
+
+
+def test_store_in_another_file_format(spark, edge):
+    store = ReportStore(spark, new_root(), data_format="orc")
+    refresh.refresh_reports(edge, store)
+    again = ReportStore(spark, store.root, data_format="orc")
+    for d in reports.DEFINITIONS:
+        assert_same_rows(rows_of(refresh.read_report(again, d)), rows_of(reports.report_counts(edge, d)))
+    assert spark.read.orc(store.version_path("licensePlates", 1)).count() == 3
