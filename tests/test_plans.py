@@ -75,3 +75,10 @@ def test_rankings_limit_groups_before_the_shuffle(spark):
 def test_one_pass_refresh_scans_each_table_once(spark):
     plan = plan_of(reports.all_report_counts(rows(spark)))
     assert plan.count("Scan parquet") == 5
+
+
+def test_area_report_reads_the_four_area_tables(spark):
+    from civicpulse.schema import SSA_TABLES
+
+    plan = plan_of(reports.requests_per_ssa_day(rows(spark, SSA_TABLES)))
+    assert plan.count("Scan parquet") == 4 and "street_requests" not in plan
