@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -136,13 +137,20 @@ class ReportStore:
         return self.write_many({name: df}, batch_id)[name]
 
     def write_many(self, tables: dict[str, DataFrame], batch_id: str | None = None) -> dict[str, int]:
-        """Stores several reports and makes them visible together with one commit."""
-        versions = {}
-        for name, df in tables.items():
-            version = (self.latest_version(name) or 0) + 1
-            (df.write.mode("overwrite").format(self.data_format).options(**self.options)
-             .save(self.version_path(name, version)))
-            versions[name] = version
+        """Stores several reports and makes them visible together with one commit.
+
+        The version folders are written by concurrent Spark jobs; the commit
+        happens only after every write has succeeded.
+        """
+        versions = {name: (self.latest_version(name) or 0) + 1 for name in tables}
+
+        def save(name: str) -> None:
+            (tables[name].write.mode("overwrite").format(self.data_format).options(**self.options)
+             .save(self.version_path(name, versions[name])))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            for done in [pool.submit(save, name) for name in tables]:
+                done.result()
         self._commit(versions, batch_id)
         return versions
 
