@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
 from civicpulse.functions import (
     blank_to_null,
     day_label,
@@ -117,4 +115,3 @@ def test_parsing_stays_in_built_in_functions(spark):
     df = spark.createDataFrame([("2018-11-06", "1")], "d string, s string")
     plan = df.select(parse_day("d"), parse_ssa("s"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None
