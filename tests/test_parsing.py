@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+
 from civicpulse.functions import (
     blank_to_null,
     day_label,
