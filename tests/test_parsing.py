@@ -77,7 +77,7 @@ def test_blank_handling(spark):
 def test_epoch_ms_ignores_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        for zone in ("UTC", "America/Chicago", "Asia/Tokyo"):
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
             spark.conf.set("spark.sql.session.timeZone", zone)
             got = spark.createDataFrame([(DAY,), (dt.date(9999, 12, 31),)], "d date").select(epoch_ms("d")).collect()
             assert got[0][0] == 1541462400000
