@@ -3,9 +3,9 @@
 ``refresh_reports`` reads the request rows once: one aggregation computes
 the groups of all four reports together (see ``reports.all_report_counts``),
 its result -- bounded by days, types, areas and plates, never by rows -- is
-checkpointed to the cluster's checkpoint folder, and the four reports are
-stored from that checkpoint.  Losing an executor afterwards never sends the
-job back to the feeds.
+written under the store as a table partitioned by report, and the four
+reports are stored from that table, each reading only its partition.
+Losing an executor afterwards never sends the job back to the feeds.
 
 ``merge_into_reports`` brings stored reports up to date with a new batch of
 request rows by adding its counts to the stored ones.  The merged reports
@@ -16,6 +16,7 @@ twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,20 +24,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.operators.aggregates import merge_counts
-from civicpulse.plans.reports import DEFINITIONS, ReportDefinition, all_report_counts, split_report
+from civicpulse.plans.reports import (
+    COUNTS_SCHEMA,
+    DEFINITIONS,
+    ReportDefinition,
+    all_report_counts,
+    split_report,
+)
 from civicpulse.sources.exports import read_json_lines, report_documents, write_json_lines
-from civicpulse.sources.store import ReportStore, checkpoint_root
+from civicpulse.sources.store import ReportStore
 
 
-def _counts_once(rows: DataFrame, reports: Sequence[ReportDefinition]) -> DataFrame:
-    checkpoint_root(rows.sparkSession)
-    return all_report_counts(rows, reports).checkpoint(eager=True)
+def _counts_once(rows: DataFrame, reports: Sequence[ReportDefinition], store: ReportStore) -> DataFrame:
+    """Computes every report's groups once and writes them as a table partitioned by report.
+
+    The written table cuts the lineage back to the feeds, and each report
+    later reads only its own partition.
+    """
+    folder = f"{store.root}/_counts/{uuid.uuid4().hex}"
+    all_report_counts(rows, reports).write.partitionBy("report").parquet(folder)
+    return store.spark.read.schema(COUNTS_SCHEMA).parquet(folder)
 
 
 def refresh_reports(rows: DataFrame, store: ReportStore,
                     reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
     """Recomputes and stores every report; returns ``(report, row_count)`` per report."""
-    counts = _counts_once(rows, reports)
+    counts = _counts_once(rows, reports, store)
     store.write_many({r.name: split_report(counts, r) for r in reports})
     return refresh_summary(store, reports)
 
@@ -66,7 +79,7 @@ def merge_into_reports(rows: DataFrame, store: ReportStore, batch_id: str,
     """
     pending = [r for r in reports if not store.has_batch(r.name, batch_id)]
     if pending:
-        counts = _counts_once(rows, pending)
+        counts = _counts_once(rows, pending, store)
         merged = {}
         for r in pending:
             batch = split_report(counts, r)

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicpulse.operators.aggregates import count_column, count_rows
 from civicpulse.operators.filters import feeds_in, not_null, status_prefix
@@ -41,6 +42,13 @@ from civicpulse.schema import (
 # text or an SSA code.
 SLOT_TYPES = {"day": "date", "text": "string", "ssa": "int"}
 
+# The combined count table as written partitioned by report (partition column last).
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("text", T.StringType()),
+    T.StructField("ssa", T.IntegerType()), T.StructField("n", T.LongType()),
+    T.StructField("report", T.StringType()),
+])
+
 
 @dataclass(frozen=True)
 class ReportDefinition:

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from civicpulse.plans.reports import DEFINITIONS, ReportDefinition, all_report_counts, split_report
+from civicpulse.plans.reports import COUNTS_SCHEMA, DEFINITIONS, ReportDefinition, all_report_counts, split_report
 from civicpulse.sources.store import ReportStore
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,8 +66,8 @@ def maintain_reports(rows: DataFrame, store: ReportStore, checkpoint: str,
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{staging}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        written = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        batch.write.mode("overwrite").partitionBy("report").parquet(path)
+        written = batch.sparkSession.read.schema(COUNTS_SCHEMA).parquet(path)
         store.write_many({r.name: split_report(written, r) for r in reports}, batch_id=f"stream-{batch_id}")
 
     writer = (counts.writeStream.outputMode("complete")

@@ -119,3 +119,11 @@ def test_store_in_another_file_format(spark, edge):
     for d in reports.DEFINITIONS:
         assert_same_rows(rows_of(refresh.read_report(again, d)), rows_of(reports.report_counts(edge, d)))
     assert spark.read.orc(store.version_path("licensePlates", 1)).count() == 3
+
+
+def test_refresh_of_no_rows_stores_empty_reports(spark, edge):
+    store = ReportStore(spark, new_root())
+    assert rows_of(refresh.refresh_reports(edge.where(F.lit(False)), store)) == [
+        ("totalRequestsPerTypeAndDay", 0), ("completedRequestsPerDay", 0), ("licensePlates", 0), ("top5Ssa", 0)]
+    assert refresh.read_report(store, reports.SSA_DAY).dtypes == [
+        ("created_date", "date"), ("ssa", "int"), ("request_count", "bigint")]
