@@ -106,11 +106,12 @@ def export_documents(store: ReportStore, folder: str,
                      reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
     """Writes every stored report as JSON Lines, one folder per report, and reads them back.
 
-    Returns ``(report, document)`` rows.
+    One job writes all documents, partitioned by report (``report=<name>``
+    folders).  Returns ``(report, document)`` rows.
     """
-    parts = []
-    for r in reports:
-        target = f"{folder.rstrip('/')}/{r.name}"
-        write_json_lines(report_documents(read_report(store, r), r.info), target)
-        parts.append(read_json_lines(store.spark, target).select(F.lit(r.name).alias("report"), "document"))
-    return reduce(DataFrame.unionByName, parts)
+    documents = reduce(DataFrame.unionByName, [
+        report_documents(read_report(store, r), r.info).select(F.lit(r.name).alias("report"), "document")
+        for r in reports
+    ])
+    write_json_lines(documents, folder, partition_by="report")
+    return read_json_lines(store.spark, folder).select("report", "document")

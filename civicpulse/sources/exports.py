@@ -40,14 +40,21 @@ def report_documents(report: DataFrame, info: ReportInfo) -> DataFrame:
     return report.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("document"))
 
 
-def write_json_lines(documents: DataFrame, folder: str) -> None:
-    """Writes a ``document`` column as JSON Lines text files (one object per line)."""
-    documents.select("document").write.mode("overwrite").text(folder)
+def write_json_lines(documents: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Writes a ``document`` column as JSON Lines text files (one object per line).
+
+    With ``partition_by`` each value of that column gets its own sub-folder.
+    """
+    writer = documents.select(*([partition_by] if partition_by else []), "document").write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.text(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads JSON Lines files back as one ``document`` string per line."""
-    return spark.read.text(folder).select(F.col("value").alias("document"))
+    """Reads JSON Lines files back as one ``document`` string per line (plus any partition columns)."""
+    df = spark.read.text(folder)
+    return df.select(*[c for c in df.columns if c != "value"], F.col("value").alias("document"))
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
