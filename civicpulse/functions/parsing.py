@@ -50,7 +50,9 @@ def parse_day(c: Column | str) -> Column:
     null).  The whole text must match, so padded or suffixed text gives null.
     """
     c = _col(c)
-    iso = F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    # The pattern has already fixed the shape yyyy-MM-dd, so a cast of the
+    # first ten characters only has to reject days that do not exist.
+    iso = F.when(c.rlike(ISO_DAY_PATTERN), F.substring(c, 1, 10).try_cast("date"))
     us = F.when(c.rlike(US_DAY_PATTERN), F.try_to_date(c, "M/d/yyyy"))
     return F.coalesce(iso, us)
 
