@@ -126,21 +126,25 @@ def union_raw(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, list(parts))
 
 
-def read_raw_feeds(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_raw_feeds(spark: SparkSession, paths: Mapping[str, str],
+                   catalog: Mapping[str, FeedTable] = FEED_TABLES_BY_NAME) -> DataFrame:
     """Raw request rows of every Parquet table in ``paths`` (table name -> path).
 
-    The tables' footers are read concurrently (each is a small Spark job), so
-    planning takes about as long as for one table.
+    ``catalog`` describes each table (its feed and optional columns); another
+    set of feed tables needs only another catalog.  The tables' footers are
+    read concurrently (each is a small Spark job), so planning takes about as
+    long as for one table.
     """
     items = list(paths.items())
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        parts = list(pool.map(lambda item: read_feed_table(spark, item[1], FEED_TABLES_BY_NAME[item[0]]), items))
+        parts = list(pool.map(lambda item: read_feed_table(spark, item[1], catalog[item[0]]), items))
     return union_raw(parts)
 
 
-def read_raw_feeds_csv(spark: SparkSession, folders: Mapping[str, str], **options: str) -> DataFrame:
+def read_raw_feeds_csv(spark: SparkSession, folders: Mapping[str, str],
+                       catalog: Mapping[str, FeedTable] = FEED_TABLES_BY_NAME, **options: str) -> DataFrame:
     """Raw request rows of every CSV folder in ``folders`` (table name -> folder)."""
-    return union_raw(read_feed_csv(spark, f, FEED_TABLES_BY_NAME[name], **options) for name, f in folders.items())
+    return union_raw(read_feed_csv(spark, f, catalog[name], **options) for name, f in folders.items())
 
 
 def to_request_rows(raw: DataFrame) -> DataFrame:

@@ -66,13 +66,13 @@ def read_feed_stream(spark: SparkSession, path: str, table: FeedTable | str,
     return select_raw(reader.parquet(stream_path(path)), table, path)
 
 
-def raw_feed_streams(spark: SparkSession, paths: Mapping[str, str],
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_feed_streams(spark: SparkSession, paths: Mapping[str, str], max_files_per_trigger: int | None = None,
+                     catalog: Mapping[str, FeedTable] = FEED_TABLES_BY_NAME) -> DataFrame:
     """Raw request rows of every table in ``paths`` as one stream (a union of file streams)."""
-    return union_raw(read_feed_stream(spark, p, name, max_files_per_trigger) for name, p in paths.items())
+    return union_raw(read_feed_stream(spark, p, catalog[name], max_files_per_trigger) for name, p in paths.items())
 
 
-def request_row_stream(spark: SparkSession, paths: Mapping[str, str],
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def request_row_stream(spark: SparkSession, paths: Mapping[str, str], max_files_per_trigger: int | None = None,
+                       catalog: Mapping[str, FeedTable] = FEED_TABLES_BY_NAME) -> DataFrame:
     """Typed request rows of every table in ``paths`` as one stream."""
-    return to_request_rows(raw_feed_streams(spark, paths, max_files_per_trigger))
+    return to_request_rows(raw_feed_streams(spark, paths, max_files_per_trigger, catalog))

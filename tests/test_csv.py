@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from civicpulse.plans import series
-from civicpulse.schema import FeedSchemaError
+from civicpulse.schema import FeedSchemaError, FeedTable
 from civicpulse.sources.exports import read_series_csv, write_csv
-from civicpulse.sources.feeds import read_feed_csv, read_feed_table, to_request_rows
+from civicpulse.sources.feeds import read_feed_csv, read_feed_table, read_raw_feeds, to_request_rows
 from tests.conftest import assert_same_rows, rows_of, tables_dir
 
 # Text values made up for the test: separators, quotes, line breaks, blanks,
@@ -66,3 +67,16 @@ def test_series_csv_keeps_labels_with_values(spark):
     bars = series.plates_series(plates)
     write_csv(bars, folder)
     assert_same_rows(rows_of(read_series_csv(spark, folder)), rows_of(bars))
+
+
+def test_another_feed_catalog_needs_no_code_change(spark):
+    # A made-up extra table: one feed, no plate column, its own column order.
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "tree_requests.parquet")
+    spark.createDataFrame(
+        [("R1", "Tree Trim", "Open", "2018-11-01", None, "7", "x")],
+        "request_number string, request_type string, status string, creation_date string, "
+        "completion_date string, ssa string, extra string",
+    ).write.parquet(folder)
+    catalog = {"tree_requests": FeedTable("tree_requests", feed="tree-trims", optional=("license_plate",))}
+    rows = rows_of(to_request_rows(read_raw_feeds(spark, {"tree_requests": folder}, catalog)))
+    assert rows == [("tree-trims", "R1", "Tree Trim", "Open", dt.date(2018, 11, 1), None, 7, None)]
