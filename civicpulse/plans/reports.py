@@ -71,35 +71,45 @@ class ReportDefinition:
         return self.info.count_column
 
 
-TYPE_DAY = ReportDefinition(
-    TYPE_DAY_REPORT,
-    keep=lambda: not_null("request_id"),
-    counted=None,
-    slots={"created_date": "day", "request_type": "text"},
-    order=(("total_requests", "desc"), ("created_date", "asc"), ("request_type", "asc")),
-)
-COMPLETED_DAY = ReportDefinition(
-    COMPLETED_DAY_REPORT,
-    keep=lambda: not_null("request_id") & status_prefix("status", COMPLETED_STATUS_PREFIX),
-    counted=None,
-    slots={"completed_date": "day"},
-    order=(("completed_date", "desc"),),
-)
-PLATES = ReportDefinition(
-    PLATE_REPORT,
-    keep=lambda: feeds_in([PLATE_FEED]) & not_null("license_plate"),
-    counted=None,
-    slots={"license_plate": "text"},
-    order=(("complaints", "desc"), ("license_plate", "asc")),
-)
-SSA_DAY = ReportDefinition(
-    SSA_DAY_REPORT,
-    keep=lambda: feeds_in(SSA_FEEDS) & not_null("ssa"),
-    counted="request_id",
-    slots={"created_date": "day", "ssa": "ssa"},
-    order=(("request_count", "desc"), ("created_date", "asc"), ("ssa", "asc")),
-)
+def report_definitions(ssa_feeds: Sequence[str] = SSA_FEEDS,
+                       plate_feed: str = PLATE_FEED) -> tuple[ReportDefinition, ...]:
+    """The four report definitions; feed membership is a parameter, the rest is fixed.
 
+    Returns (type per day, completed per day, plates, SSA per day).
+    """
+    ssa_feeds = tuple(ssa_feeds)
+    type_day = ReportDefinition(
+        TYPE_DAY_REPORT,
+        keep=lambda: not_null("request_id"),
+        counted=None,
+        slots={"created_date": "day", "request_type": "text"},
+        order=(("total_requests", "desc"), ("created_date", "asc"), ("request_type", "asc")),
+    )
+    completed_day = ReportDefinition(
+        COMPLETED_DAY_REPORT,
+        keep=lambda: not_null("request_id") & status_prefix("status", COMPLETED_STATUS_PREFIX),
+        counted=None,
+        slots={"completed_date": "day"},
+        order=(("completed_date", "desc"),),
+    )
+    plates = ReportDefinition(
+        PLATE_REPORT,
+        keep=lambda: feeds_in([plate_feed]) & not_null("license_plate"),
+        counted=None,
+        slots={"license_plate": "text"},
+        order=(("complaints", "desc"), ("license_plate", "asc")),
+    )
+    ssa_day = ReportDefinition(
+        SSA_DAY_REPORT,
+        keep=lambda: feeds_in(ssa_feeds) & not_null("ssa"),
+        counted="request_id",
+        slots={"created_date": "day", "ssa": "ssa"},
+        order=(("request_count", "desc"), ("created_date", "asc"), ("ssa", "asc")),
+    )
+    return type_day, completed_day, plates, ssa_day
+
+
+TYPE_DAY, COMPLETED_DAY, PLATES, SSA_DAY = report_definitions()
 DEFINITIONS = (TYPE_DAY, COMPLETED_DAY, PLATES, SSA_DAY)
 DEFINITIONS_BY_NAME = {d.name: d for d in DEFINITIONS}
 

@@ -147,3 +147,11 @@ def test_argument_errors(q2, q3, q4):
         lookups.plates_lookup(q3, None, None)
     with pytest.raises(ValueError):
         lookups.top_ssa_lookup(q4, day="junk", ssa=1)
+
+
+def test_feed_membership_is_a_parameter(rows):
+    # With garbage carts left out of the area report, its SSA 2 groups disappear.
+    _, _, plates, ssa_day = reports.report_definitions(
+        ssa_feeds=["abandoned-vehicles", "graffiti-removal", "pot-holes-reported"], plate_feed="tree-trims")
+    assert ("2018-11-01", "2", "2") not in as_text(reports.report_counts(rows, ssa_day))
+    assert as_text(reports.report_counts(rows, plates)) == parse("ZZ999,1")
