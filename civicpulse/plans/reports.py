@@ -110,8 +110,8 @@ def report_definitions(ssa_feeds: Sequence[str] = SSA_FEEDS,
 
 
 TYPE_DAY, COMPLETED_DAY, PLATES, SSA_DAY = report_definitions()
+# The reports in the order the refresh job reports them.
 DEFINITIONS = (TYPE_DAY, COMPLETED_DAY, PLATES, SSA_DAY)
-DEFINITIONS_BY_NAME = {d.name: d for d in DEFINITIONS}
 
 
 def report_counts(rows: DataFrame, report: ReportDefinition) -> DataFrame:

@@ -120,8 +120,6 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("license_plate", T.StringType(), True),
 ])
 
-REQUEST_COLUMNS = tuple(f.name for f in REQUEST_SCHEMA.fields)
-
 # ---------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------
@@ -174,12 +172,6 @@ SSA_DAY_REPORT = ReportInfo(
     {"created_date": "Creation Date", "ssa": "SSA", "request_count": "Service Request Count"},
 )
 
-# Stored reports in the order the refresh job reports them.
-REPORTS = (TYPE_DAY_REPORT, COMPLETED_DAY_REPORT, PLATE_REPORT, SSA_DAY_REPORT)
-REPORTS_BY_NAME = {r.name: r for r in REPORTS}
-
-REFRESH_SUMMARY_SCHEMA = _schema(("report", T.StringType()), ("row_count", T.LongType()))
-
 # The lookup service's default completion range, both ends included.
 DEFAULT_RANGE_START = "2011-01-01"
 DEFAULT_RANGE_END = "2018-11-06"
