@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
 
 # Accepted day texts.  ISO days may carry a time after a "T"; US days have a
-# one- or two-digit month and day.  A US day followed by a time is rejected.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
-US_DAY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# one- or two-digit month and day.  A US day followed by a time is rejected,
+# and so is year 0000, which no calendar day has.
+ISO_DAY_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
+US_DAY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
 
 SSA_PATTERN = rf"^{WHITE_SPACE}*([0-9]+){WHITE_SPACE}*$"
 BLANK_PATTERN = rf"^{WHITE_SPACE}*$"

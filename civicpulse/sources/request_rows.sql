@@ -7,15 +7,15 @@ SELECT
   NULLIF(request_type, '') AS request_type,
   NULLIF(status, '') AS status,
   CASE
-    WHEN regexp_full_match(creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?')
+    WHEN substr(creation_date, 1, 4) <> '0000' AND regexp_full_match(creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?')
       THEN CAST(try_strptime(substr(creation_date, 1, 10), '%Y-%m-%d') AS DATE)
-    WHEN regexp_full_match(creation_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+    WHEN NOT ends_with(creation_date, '/0000') AND regexp_full_match(creation_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
       THEN CAST(try_strptime(creation_date, '%m/%d/%Y') AS DATE)
   END AS created_date,
   CASE
-    WHEN regexp_full_match(completion_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?')
+    WHEN substr(completion_date, 1, 4) <> '0000' AND regexp_full_match(completion_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?')
       THEN CAST(try_strptime(substr(completion_date, 1, 10), '%Y-%m-%d') AS DATE)
-    WHEN regexp_full_match(completion_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+    WHEN NOT ends_with(completion_date, '/0000') AND regexp_full_match(completion_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
       THEN CAST(try_strptime(completion_date, '%m/%d/%Y') AS DATE)
   END AS completed_date,
   CASE

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from civicpulse.functions import (
     blank_to_null,
@@ -44,6 +47,9 @@ DAY_CASES = [
     ("2018-11-06X", None),
     ("2018/11/06", None),
     ("111/06/2018", None),
+    ("0000-01-01", None),
+    ("1/1/0000", None),
+    ("0001-01-01", dt.date(1, 1, 1)),
     (None, None),
 ]
 
@@ -116,3 +122,53 @@ def test_parsing_stays_in_built_in_functions(spark):
     df = spark.createDataFrame([("2018-11-06", "1")], "d string, s string")
     plan = df.select(parse_day("d"), parse_ssa("s"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def python_day(text):
+    """The day rules read independently in plain Python."""
+    if text is None:
+        return None
+    iso = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(T.*)?", text, re.ASCII)
+    if iso:
+        if iso.group(4):
+            if not re.fullmatch(r"T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?", iso.group(4), re.ASCII):
+                return None
+        try:
+            return dt.date(int(iso.group(1)), int(iso.group(2)), int(iso.group(3)))
+        except ValueError:
+            return None
+    us = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", text, re.ASCII)
+    if us:
+        try:
+            return dt.date(int(us.group(3)), int(us.group(1)), int(us.group(2)))
+        except ValueError:
+            return None
+    return None
+
+
+def python_ssa(text):
+    if text is None:
+        return None
+    stripped = text.strip()
+    if re.fullmatch(r"[0-9]+", stripped, re.ASCII) and int(stripped) < 2**31:
+        return int(stripped)
+    return None
+
+
+# Generated near-miss texts: digits, separators, optional times and padding.
+day_texts = st.one_of(
+    st.from_regex(r"\A[0-9]{1,5}[-/][0-9]{1,3}[-/][0-9]{1,5}(T[0-9]{1,2}:[0-9]{1,2}(:[0-9]{2}(\.[0-9]{1,4})?)?)?\Z"),
+    st.from_regex(r"\A ?[0-9]{4}-[01][0-9]-[0-3][0-9](T[0-2][0-9]:[0-6][0-9]:[0-6][0-9]\.[0-9]{3})? ?\Z"),
+    st.from_regex(r"\A[01]?[0-9]/[0-3]?[0-9]/(19|20)[0-9]{2}( [0-9]{2}:[0-9]{2})?\Z"),
+    st.from_regex(r"\A(0000|000[0-9])-0[0-9]-[0-3][0-9]\Z"),
+)
+ssa_texts = st.from_regex(r"\A[ \t]{0,2}[-+x]?[0-9]{0,12}(\.0|e1)?[ \t]{0,2}\Z")
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(day_texts, min_size=1, max_size=60), st.lists(ssa_texts, min_size=1, max_size=60))
+def test_parsing_matches_a_plain_reading_of_the_rules(spark, days, ssas):
+    got_days = [r[0] for r in spark.createDataFrame([(t,) for t in days], "t string").select(parse_day("t")).collect()]
+    assert got_days == [python_day(t) for t in days]
+    got_ssa = [r[0] for r in spark.createDataFrame([(t,) for t in ssas], "t string").select(parse_ssa("t")).collect()]
+    assert got_ssa == [python_ssa(t) for t in ssas]
