@@ -14,6 +14,12 @@ the lineage back to the state store) and stores every report from it as a
 new committed version.  Replaying a micro-batch after a failure rewrites the
 same table and stores the same contents again, so a restart neither loses
 nor double counts.
+
+``merge_stream_into_reports`` is the stateless alternative: it keeps no
+streaming state at all.  Each micro-batch's rows are counted and merged into
+the stored reports by batch id (``plans.refresh.merge_into_reports``), so
+the stored reports are the only state, a replayed micro-batch is skipped,
+and nothing grows in the state store however many plates there are.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from civicpulse.plans.refresh import merge_into_reports
 from civicpulse.plans.reports import COUNTS_SCHEMA, DEFINITIONS, ReportDefinition, all_report_counts, split_report
 from civicpulse.sources.store import ReportStore
 
@@ -74,3 +81,19 @@ def maintain_reports(rows: DataFrame, store: ReportStore, checkpoint: str,
               .option("checkpointLocation", checkpoint)
               .foreachBatch(store_batch))
     return _trigger(writer, available_now, interval).start()
+
+
+def merge_stream_into_reports(rows: DataFrame, store: ReportStore, checkpoint: str,
+                              reports: Sequence[ReportDefinition] = DEFINITIONS,
+                              available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Starts a stateless query that adds each micro-batch's counts to the stored ``reports``.
+
+    Every micro-batch is merged once: its commit carries the batch id, and a
+    replay after a failure skips the reports that already have it.
+    """
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_into_reports(batch, store, batch_id=f"stream-merge-{batch_id}", reports=reports)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+    return _trigger(writer, available_now, interval).start()

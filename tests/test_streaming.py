@@ -16,7 +16,7 @@ from civicpulse.plans import refresh, reports
 from civicpulse.schema import REQUEST_SCHEMA
 from civicpulse.sources.feeds import feed_table_paths, load_request_rows
 from civicpulse.sources.store import ReportStore
-from civicpulse.streaming.jobs import append_request_rows, maintain_reports
+from civicpulse.streaming.jobs import append_request_rows, maintain_reports, merge_stream_into_reports
 from civicpulse.streaming.sources import request_row_stream
 from tests.conftest import FEED_TABLE_NAMES, assert_same_rows, rows_of, tables_dir
 
@@ -81,3 +81,20 @@ def test_stream_reads_a_single_file_table(spark):
     query.awaitTermination()
     got = spark.read.schema(REQUEST_SCHEMA).parquet(os.path.join(out, "rows"))
     assert got.count() == spark.read.parquet(paths["vehicle_reports"]).count()
+
+
+def test_stateless_merge_equals_batch_reports_across_restart(spark):
+    staged = split_tables(spark, "odd")
+    live = tempfile.mkdtemp(prefix="run-")
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "store")
+    checkpoint = os.path.join(root, "_checkpoints", "merge")
+    reveal(staged, live, lambda i: i < 2)
+    merge_stream_into_reports(request_row_stream(spark, live_paths(live), 1), ReportStore(spark, root),
+                              checkpoint).awaitTermination()
+    reveal(staged, live, lambda i: i >= 2)
+    merge_stream_into_reports(request_row_stream(spark, live_paths(live), 1), ReportStore(spark, root),
+                              checkpoint).awaitTermination()
+    batch = load_request_rows(spark, tables_dir("odd"))
+    final = ReportStore(spark, root)
+    for d in reports.DEFINITIONS:
+        assert_same_rows(rows_of(refresh.read_report(final, d)), rows_of(reports.report_counts(batch, d)))
