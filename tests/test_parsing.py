@@ -25,6 +25,7 @@ from civicpulse.functions import (
 
 DAY = dt.date(2018, 11, 6)
 
+# Raw day texts made up for the test, including deliberately broken ones.
 DAY_CASES = [
     ("2018-11-06", DAY),
     ("2018-11-06T23:59:59.000", DAY),
@@ -60,6 +61,7 @@ def test_parse_day(spark):
     assert got == [d for _, d in DAY_CASES]
 
 
+# Raw SSA texts made up for the test, including deliberately broken ones.
 SSA_CASES = [
     ("01", 1), (" 2 ", 2), ("33", 33), ("028", 28), ("0", 0), ("\t7 ", 7),
     ("x", None), ("3.0", None), ("1e1", None), ("SSA 4", None), ("-", None), ("N/A", None),
@@ -74,6 +76,7 @@ def test_parse_ssa(spark):
 
 
 def test_blank_handling(spark):
+    # Made-up texts: empty, blank, digit-only and null.
     df = spark.createDataFrame([("",), (" ",), ("007",), (None,), (" ",)], "t string")
     rows = df.select(blank_to_null("t"), is_blank("t")).collect()
     assert [r[0] for r in rows] == [None, " ", "007", None, " "]
