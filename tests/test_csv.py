@@ -61,6 +61,7 @@ def test_missing_column_names_the_table(spark):
 
 def test_series_csv_keeps_labels_with_values(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "series")
+    # Labels made up for the test: blanks, empty text, null, separators, quotes, non-ASCII.
     labels = [" ", "x ", "", None, "a,b", 'q"', "Жук"]
     plates = spark.createDataFrame([(label, i + 1) for i, label in enumerate(labels)],
                                    "license_plate string, complaints bigint")

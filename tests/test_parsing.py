@@ -103,7 +103,7 @@ def test_day_labels(spark):
 
 
 def test_variant_forms(spark):
-    # Plate and type texts written in several ways.
+    # Plate and type texts made up for the test, written in several ways.
     df = spark.createDataFrame(
         [(" ab123 ", "Pot Hole  in Street "), ("AB123", "pot hole in street"), (" ", "\t")],
         "p string, t string",

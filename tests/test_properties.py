@@ -11,7 +11,7 @@ from civicpulse.plans import reports
 from civicpulse.schema import ALL_FEEDS, REQUEST_SCHEMA
 from tests.conftest import assert_same_rows, rows_of
 
-# Generated request rows: small value pools so groups collide, nulls allowed.
+# Request rows generated for the test: small value pools so groups collide, nulls allowed.
 row_strategy = st.tuples(
     st.sampled_from(ALL_FEEDS),
     st.one_of(st.none(), st.sampled_from(["A", "B", "C", "a"])),
