@@ -20,7 +20,7 @@ from civicpulse.schema import PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
 from civicpulse.sources.exports import read_series_csv, write_csv
 from civicpulse.sources.feeds import feed_table_paths, load_request_rows, read_raw_feeds
 from civicpulse.sources.store import ReportStore, scratch_folder
-from civicpulse.streaming.jobs import append_request_rows, maintain_reports
+from civicpulse.streaming.jobs import append_request_rows, maintain_reports, merge_stream_into_reports
 from civicpulse.streaming.sources import request_row_stream
 
 # Example arguments of the lookup jobs.
@@ -353,40 +353,50 @@ def stream_load_feeds(spark: SparkSession, tables_dir: str, store: str | None =
     return spark.read.schema(REQUEST_SCHEMA).parquet(target)
 
 
-def _maintained(spark: SparkSession, tables_dir: str, definitions, tables, store: str | None) -> ReportStore:
+def _maintained(spark: SparkSession, tables_dir: str, definitions, tables, store: str | None,
+                stateless: bool) -> ReportStore:
     target = _store(spark, store, "stream-reports")
     rows = request_row_stream(spark, feed_table_paths(tables_dir, tables))
-    query = maintain_reports(rows, target, f"{target.root}/_checkpoints/reports", definitions)
+    start = merge_stream_into_reports if stateless else maintain_reports
+    query = start(rows, target, f"{target.root}/_checkpoints/reports", definitions)
     query.awaitTermination()
     return target
 
 
-def _maintained_report(spark, tables_dir, definition, tables, store) -> DataFrame:
-    target = _maintained(spark, tables_dir, [definition], tables, store)
+def _maintained_report(spark, tables_dir, definition, tables, store, stateless) -> DataFrame:
+    target = _maintained(spark, tables_dir, [definition], tables, store, stateless)
     return reports.ordered(refresh.read_report(target, definition), definition)
 
 
-def stream_requests_per_type_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+# ``stateless=True`` merges each micro-batch into the stored reports instead
+# of keeping the counts in the streaming state store.
+
+def stream_requests_per_type_day(spark: SparkSession, tables_dir: str, store: str | None = None,
+                                 stateless: bool = False) -> DataFrame:
     """Requests per creation day and type, kept current from streamed feeds."""
-    return _maintained_report(spark, tables_dir, reports.TYPE_DAY, None, store)
+    return _maintained_report(spark, tables_dir, reports.TYPE_DAY, None, store, stateless)
 
 
-def stream_completed_per_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def stream_completed_per_day(spark: SparkSession, tables_dir: str, store: str | None = None,
+                             stateless: bool = False) -> DataFrame:
     """Completed requests per day, kept current from streamed feeds."""
-    return _maintained_report(spark, tables_dir, reports.COMPLETED_DAY, None, store)
+    return _maintained_report(spark, tables_dir, reports.COMPLETED_DAY, None, store, stateless)
 
 
-def stream_complaints_per_plate(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def stream_complaints_per_plate(spark: SparkSession, tables_dir: str, store: str | None = None,
+                                stateless: bool = False) -> DataFrame:
     """Complaints per plate, kept current from the streamed vehicle table."""
-    return _maintained_report(spark, tables_dir, reports.PLATES, PLATE_TABLES, store)
+    return _maintained_report(spark, tables_dir, reports.PLATES, PLATE_TABLES, store, stateless)
 
 
-def stream_requests_per_ssa_day(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def stream_requests_per_ssa_day(spark: SparkSession, tables_dir: str, store: str | None = None,
+                                stateless: bool = False) -> DataFrame:
     """Requests per creation day and SSA, kept current from the four streamed SSA tables."""
-    return _maintained_report(spark, tables_dir, reports.SSA_DAY, SSA_TABLES, store)
+    return _maintained_report(spark, tables_dir, reports.SSA_DAY, SSA_TABLES, store, stateless)
 
 
-def stream_refresh_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def stream_refresh_reports(spark: SparkSession, tables_dir: str, store: str | None = None,
+                           stateless: bool = False) -> DataFrame:
     """All four stored reports kept current by one streaming query; row count per report."""
-    target = _maintained(spark, tables_dir, reports.DEFINITIONS, None, store)
+    target = _maintained(spark, tables_dir, reports.DEFINITIONS, None, store, stateless)
     return refresh.refresh_summary(target)

@@ -98,3 +98,14 @@ def test_stateless_merge_equals_batch_reports_across_restart(spark):
     final = ReportStore(spark, root)
     for d in reports.DEFINITIONS:
         assert_same_rows(rows_of(refresh.read_report(final, d)), rows_of(reports.report_counts(batch, d)))
+
+
+def test_stream_jobs_agree_in_both_modes(spark):
+    from civicpulse import jobs
+
+    folder = tables_dir("odd")
+    with_state = rows_of(jobs.stream_requests_per_ssa_day(spark, folder))
+    stateless = rows_of(jobs.stream_requests_per_ssa_day(spark, folder, stateless=True))
+    assert with_state == stateless
+    assert rows_of(jobs.stream_refresh_reports(spark, folder, stateless=True)) == rows_of(
+        jobs.refresh_reports(spark, folder))
