@@ -207,10 +207,13 @@ def report_json_export(spark: SparkSession, tables_dir: str, store: str | None =
     return refresh.export_documents(target, f"{target.root}/_export/json")
 
 
-def feed_profile(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Profiles every feed before a refresh and stores the profile next to the reports."""
+def feed_profile(spark: SparkSession, tables_dir: str, store: str | None = None, exact: bool = True) -> DataFrame:
+    """Profiles every feed before a refresh and stores the profile next to the reports.
+
+    ``exact=False`` finds repeated rows by fingerprint, shuffling far less.
+    """
     target = _store(spark, store, "reports")
-    target.write(PROFILE_TABLE, quality.feed_profile(spark, feed_table_paths(tables_dir)))
+    target.write(PROFILE_TABLE, quality.feed_profile(spark, feed_table_paths(tables_dir), exact))
     return target.read(PROFILE_TABLE)
 
 
