@@ -96,13 +96,25 @@ class ReportStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version}"
 
+    def _exists(self, path: str) -> bool:
+        """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+        except Exception:
+            return True
+
     def commits(self) -> DataFrame:
         """The commit table (empty when nothing was stored yet)."""
+        empty = self.spark.createDataFrame([], COMMIT_SCHEMA)
+        if not self._exists(self.commits_path):
+            return empty
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         except AnalysisException as exc:
             if _path_missing(exc):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+                return empty
             raise
 
     def _versions(self) -> dict[str, int]:
