@@ -6,7 +6,7 @@
     python -m civicpulse requests_per_type_day /data/feeds --output /out/q1 --format parquet
 
 ``--arg name=value`` passes a job argument (numbers are read as integers,
-``none`` as absent).  Without ``--output`` the first rows are printed.
+``true``/``false`` as booleans, ``none`` as absent).  Without ``--output`` the first rows are printed.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ def job_names() -> list[str]:
 
 
 def _value(text: str):
-    if text.lower() == "none":
+    lowered = text.lower()
+    if lowered == "none":
         return None
+    if lowered in ("true", "false"):
+        return lowered == "true"
     try:
         return int(text)
     except ValueError:

@@ -28,3 +28,11 @@ def test_cli_writes_a_job_result(spark):
 def test_cli_rejects_a_store_for_jobs_without_one():
     with pytest.raises(SystemExit):
         main(["approx_distinct_plates", tables_dir("odd"), "--store", "/nowhere"])
+
+
+def test_argument_values():
+    from civicpulse.__main__ import _value
+
+    assert _value("33") == 33 and _value("none") is None
+    assert _value("false") is False and _value("True") is True
+    assert _value("2018-11-01") == "2018-11-01"
