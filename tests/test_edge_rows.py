@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pytest
 
-from civicpulse.plans import lookups, reports
+from civicpulse.plans import lookups, rankings, reports
 from civicpulse.schema import RAW_REQUEST_SCHEMA
 from civicpulse.sources.feeds import to_request_rows
 
@@ -155,3 +155,14 @@ def test_feed_membership_is_a_parameter(rows):
         ssa_feeds=["abandoned-vehicles", "graffiti-removal", "pot-holes-reported"], plate_feed="tree-trims")
     assert ("2018-11-01", "2", "2") not in as_text(reports.report_counts(rows, ssa_day))
     assert as_text(reports.report_counts(rows, plates)) == parse("ZZ999,1")
+
+
+def test_rankings_for_every_group(q1, q4):
+    by_day = sorted(as_text(rankings.top_ssa_each_day(q4)), key=lambda r: (r[0], int(r[3])))
+    assert by_day == parse("2018-11-01,1,3,1; 2018-11-01,2,2,2; 2018-11-01,3,1,3; 2018-11-01,4,1,4; "
+                           "2018-11-01,5,1,5; 2018-11-02,1,1,1")
+    ssa_one = [r for r in as_text(rankings.top_days_each_ssa(q4)) if r[0] == "1"]
+    assert sorted(ssa_one, key=lambda r: int(r[3])) == parse("1,2018-11-01,3,1; 1,2018-11-02,1,2; 1,null,1,3")
+    day_two = [r for r in as_text(rankings.types_ranked_each_day(q1)) if r[0] == "2018-11-02"]
+    assert sorted(day_two, key=lambda r: int(r[3])) == parse(
+        "2018-11-02,Vehicle,3,1; 2018-11-02,Street Light,2,2; 2018-11-02,Sanitation,1,3; 2018-11-02,null,1,4")
