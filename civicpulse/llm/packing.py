@@ -12,6 +12,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ from civicpulse.llm.words import batch_words, slices
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
-PLAIN = re.compile("[a-z]+")
+#: Western European letters, composed, in either case.
+LETTERS = "a-zß-öø-ÿÀ-ÖØ-Þ"
+PLAIN = re.compile(f"([{LETTERS}]+)([.,]?)")
 
 
 class WordTokenizer:
@@ -32,41 +36,46 @@ class WordTokenizer:
 
     The tokenizer has to drop white space and treat words apart, as those with
     word-end pieces do; its ids for a text are then its words' ids in a row.
-    ``remembered`` words are kept between batches.
+    ``remembered`` words are kept between batches and tasks of a worker.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
-        self.known: dict[str, np.ndarray] = {}
-
-    def word(self, word: str) -> np.ndarray:
-        """Ids of one lower-case word; plain letters go to the merge model at once."""
-        if PLAIN.fullmatch(word):
-            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-        elif PLAIN.fullmatch(word, 0, len(word) - 1) and word[-1] in ".,":
-            return np.concatenate([self.ids_of(word[:-1]), self.ids_of(word[-1])])
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4")
-
-    def ids_of(self, word: str) -> np.ndarray:
+        self.known: dict[str, list[int]] = {}
+        letters = [chr(c) for c in range(ord("a"), 256) if PLAIN.fullmatch(chr(c))]
+        self.spelling = str.maketrans({c: self._spelled(c) for c in letters})
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the merge model gets it."""
+        lower = self.tokenizer.normalizer.normalize_str(letter)
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(lower))
+
+    def ids_of(self, word: str) -> list[int]:
+        """Ids of one word in which A-Z are lower-case; a run of letters goes to the merge model at once."""
         ids = self.known.get(word)
         if ids is None:
-            if len(self.known) >= self.remembered:
-                self.known.clear()
-            ids = self.known[word] = self.word(word)
+            plain = PLAIN.fullmatch(word)
+            if plain is None or word == plain[2]:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            elif plain[2]:
+                ids = self.ids_of(plain[1]) + self.ids_of(plain[2])
+            else:
+                ids = [token.id for token in self.tokenizer.model.tokenize(word.translate(self.spelling))]
+            self.known[word] = ids
         return ids
 
     def texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text closed by ``end_id``, and where each text starts."""
         words = batch_words(texts)
+        if len(self.known) > self.remembered:
+            self.known.clear()
         pieces = [self.ids_of(word) for word in words.distinct.to_pylist()]
-        sizes = np.array([len(p) for p in pieces], np.int64)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         firsts = np.concatenate([[0], np.cumsum(sizes)])[:-1] if len(pieces) else sizes
-        flat = np.concatenate([*pieces, np.array([end_id], "<u4")])
+        flat = np.fromiter(chain(*pieces, [end_id]), "<u4")
         # Each text's end is one more "word", after its last one.
         last = np.arange(1, len(texts) + 1)
         ends = words.starts[1:]
@@ -77,6 +86,12 @@ class WordTokenizer:
         return ids, before[np.concatenate([[0], ends + last])]
 
 
+@cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, as they share most words."""
+    return WordTokenizer(path)
+
+
 def place(lengths: np.ndarray, capacity: int, pair_cost: float) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` of documents of these lengths.
 
@@ -120,7 +135,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        words = WordTokenizer(path)
+        words = shared_tokenizer(path)
         sequence = TaskContext.get().partitionId() << 40
         for batch in (piece for whole in batches for piece in slices(whole)):
             ids, starts = words.texts(batch["text"], end_id)
