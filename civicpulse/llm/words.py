@@ -39,11 +39,12 @@ def word_hashes(distinct: pa.Array) -> np.ndarray:
 def batch_words(texts: pa.Array, lower: bool = True) -> BatchWords:
     """Splits texts at ASCII white space; ``lower`` turns A-Z to a-z first. A null text has no words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    lists = pc.ascii_split_whitespace(texts)
     flat, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
     filled = pc.greater(pc.binary_length(flat), 0)
     flat, rows = flat.filter(filled), rows[filled.to_numpy(zero_copy_only=False)]
-    coded = flat.dictionary_encode()
+    # Lowered here, not earlier: ascii_lower gives wrong offsets for slices of arrays, and a filter's result is none.
+    coded = (pc.ascii_lower(flat) if lower else flat).dictionary_encode()
     starts = np.searchsorted(rows, np.arange(len(texts) + 1))
     return BatchWords(rows, coded.indices.to_numpy(), coded.dictionary, starts)
 
