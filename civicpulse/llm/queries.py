@@ -7,8 +7,11 @@ from that folder and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicpulse.llm import packing, quality, token_counts
+from civicpulse.llm import lm_scoring, packing, quality, token_counts, toxicity
+from civicpulse.llm.stored import stored
+from civicpulse.llm.toxicity import held_out
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +31,31 @@ def word_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them, by hashed id, teaches the model nothing."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    out = held_out(F.col("doc_id"), 7, 2)
+    training = documents.where(~out).withColumn("tuning", held_out(F.col("doc_id"), 7, 5))
+    words = stored(lm_scoring.count_words(training))
+    model = lm_scoring.learn(training, words)
+    return lm_scoring.score_texts(documents, words, model).select(
+        "doc_id",
+        out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a third of them, by hashed id, are never learned from."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    out = held_out(F.col("doc_id"), 3, 1)
+    model = toxicity.train(documents, _table(spark, tables_dir, "labels").where(~out))
+    return toxicity.score_texts(documents, model).select(
+        "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
