@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import lm_scoring, packing, quality, token_counts, toxicity
+from civicpulse.llm import decontamination, lm_scoring, packing, quality, token_counts, toxicity
 from civicpulse.llm.stored import stored
 from civicpulse.llm.toxicity import held_out
 
@@ -59,3 +59,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_texts(documents, model).select(
         "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and the edits between them."""
+    return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
