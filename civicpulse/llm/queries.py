@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import decontamination, lm_scoring, packing, quality, token_counts, toxicity
+from civicpulse.llm import decontamination, language, lm_scoring, packing, quality, token_counts, toxicity, warc
 from civicpulse.llm.stored import stored
 from civicpulse.llm.toxicity import held_out
+from civicpulse.sources.store import scratch_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +65,27 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item and the edits between them."""
     return decontamination.leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document and every web page, learned from both; a row has either id."""
+    documents = language.document_evidence(_table(spark, tables_dir, "documents"))
+    pages = language.page_evidence(_table(spark, tables_dir, "pages"))
+    found = language.identify(documents.unionByName(pages, allowMissingColumns=True), ["doc_id", "page_id"])
+    return found.withColumnRenamed("identified", "kept")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page written to WARC archives and read back, with what its record says."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(pages, stored(warc.first_copies(pages)), folder)
+    number = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+    return warc.read_archives(spark, folder).select(
+        number("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"),
+        "fault",
+    )
