@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import decontamination, language, lm_scoring, packing, quality, token_counts, toxicity, warc
+from civicpulse.llm import decontamination, language, lm_scoring, ngram_join, packing, quality, suffix_dedup, token_counts, toxicity, warc
 from civicpulse.llm.stored import stored
 from civicpulse.llm.toxicity import held_out
 from civicpulse.sources.store import scratch_folder
@@ -89,3 +89,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"),
         "fault",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near-duplicates that it belongs to."""
+    return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What of every document remains without the passages that earlier documents hold."""
+    cut = suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select("source.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

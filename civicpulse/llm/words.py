@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Texts are handled in slices of about this many bytes, so that memory doesn't follow the batch size.
 SLICE_BYTES = 32 << 20
@@ -50,25 +51,28 @@ def batch_words(texts: pa.Array, lower: bool = True) -> BatchWords:
 
 
 def map_texts(
-    documents: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table], schema: str
+    documents: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch | pa.Table],
+    schema: str | StructType,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``function`` over the rows of ``documents`` in slices of bounded bytes; it returns columns of ``schema``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, slice_bytes):
                 result = function(piece)
                 yield from result.to_batches() if isinstance(result, pa.Table) else [result]
 
     return documents.mapInArrow(task, schema)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch of about ``SLICE_BYTES`` each, one row at least."""
+def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch of about ``slice_bytes`` each, one row at least."""
     if not batch.num_rows:
         return
     per_row = max(1, batch.nbytes // batch.num_rows)
-    rows = max(1, SLICE_BYTES // per_row)
+    rows = max(1, slice_bytes // per_row)
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 
