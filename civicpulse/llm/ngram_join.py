@@ -13,8 +13,6 @@ compared in full.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +24,7 @@ from civicpulse.llm.words import batch_words, map_texts
 
 FRAGMENTS = 8
 #: Shingles with hashes below this share of all can be among a text's first ones; only they are counted.
-LOW = np.uint64(0.25 * 2**64)
+LOW = np.uint64(0.25 * 2**48)
 #: A shingle is frequent if it occurs this often, and at least once in so many shingles; so few enough are.
 FREQUENT = 30
 FREQUENT_SHARE = 2_000_000
@@ -35,7 +33,7 @@ FILTER_BITS = 26
 
 
 def shingles(texts: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, hash)`` of each text's distinct shingles of ``n`` words, ordered by both.
+    """``(row, hash)`` of each text's distinct shingles of ``n`` words, ordered by both; hashes have 48 bits.
 
     A shorter text is one shingle, a text without words has none.
     """
@@ -51,11 +49,17 @@ def shingles(texts: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
         mixed[there] = (mixed[there] + hashes[there + i]) * np.uint64(0x9E3779B97F4A7C15)
         mixed[there] ^= mixed[there] >> np.uint64(29)
     begins = left >= np.minimum(n, count[words.row])
-    row, mixed = words.row[begins].astype(np.int64), mixed[begins] * np.uint64(0xBF58476D1CE4E5B9)
-    order = np.lexsort((mixed, row))
-    row, mixed = row[order], mixed[order]
-    new = np.append(True, (row[1:] != row[:-1]) | (mixed[1:] != mixed[:-1]))
-    return row[new], mixed[new]
+    mixed = mixed[begins] * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(16)
+    # One sort of plain integers, each text's row above the hash.
+    both = np.sort(words.row[begins].astype(np.uint64) << np.uint64(48) | mixed)
+    both = both[np.append(True, both[1:] != both[:-1])]
+    return (both >> np.uint64(48)).astype(np.int64), both & np.uint64(2**48 - 1)
+
+
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """Hashes made fit for adding up."""
+    mixed = (hashes + np.uint64(1)) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _frequent(documents: DataFrame) -> np.ndarray:
@@ -80,7 +84,7 @@ def _classes(documents: DataFrame) -> DataFrame:
         row, found = shingles(batch["text"])
         n = np.bincount(row, minlength=batch.num_rows)
         signature = np.zeros(batch.num_rows, np.uint64)
-        np.add.at(signature, row, (found ^ found >> np.uint64(31)) * np.uint64(0x94D049BB133111EB))
+        np.add.at(signature, row, _spread(found))
         columns = [batch["doc_id"].cast(pa.int64()), pa.array(n), pa.array(signature.view(np.int64))]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class_id"])
 
@@ -95,9 +99,9 @@ def _first_shingles(documents: DataFrame, percent: int) -> DataFrame:
         row, found = shingles(batch["text"])
         n = np.bincount(row, minlength=batch.num_rows)
         signature = np.zeros(batch.num_rows, np.uint64)
-        np.add.at(signature, row, (found ^ found >> np.uint64(31)) * np.uint64(0x94D049BB133111EB))
+        np.add.at(signature, row, _spread(found))
         late = np.isin(found, frequent.value) if len(frequent.value) else np.zeros(len(found), bool)
-        order = np.lexsort((found, late, row))
+        order = np.argsort(row << 1 | late, kind="stable")
         place = np.arange(len(row)) - (np.cumsum(n) - n)[row]
         chosen = place < (n - -(-percent * n // 100) + 1)[row]
         row, found, place = row[chosen], found[order][chosen], place[chosen]
@@ -130,7 +134,7 @@ def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame,
         inside = passing.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0
         batch = batch.filter(pa.array(inside))
         row, found = shingles(batch["text"])
-        part = row * FRAGMENTS + (found >> np.uint64(64 - int(math.log2(FRAGMENTS)))).astype(np.int64)
+        part = row * FRAGMENTS + (found * np.uint64(FRAGMENTS) >> np.uint64(48)).astype(np.int64)
         begins = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(part)), pa.int32()), pa.array(found.view(np.int64)))
         ids = batch["doc_id"].cast(pa.int64()).take(pa.array(part[begins] // FRAGMENTS))

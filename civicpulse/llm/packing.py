@@ -26,6 +26,8 @@ from civicpulse.llm.words import batch_words, slices
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
+#: Text that is packed together; more leaves less padding.
+GROUP_BYTES = 32 << 20
 #: Western European letters, composed, in either case.
 LETTERS = "a-zß-öø-ÿÀ-ÖØ-Þ"
 PLAIN = re.compile(f"([{LETTERS}]+)([.,]?)")
@@ -137,7 +139,7 @@ def pack_documents(
         path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
         words = shared_tokenizer(path)
         sequence = TaskContext.get().partitionId() << 40
-        for batch in (piece for whole in batches for piece in slices(whole)):
+        for batch in (piece for whole in batches for piece in slices(whole, GROUP_BYTES)):
             ids, starts = words.texts(batch["text"], end_id)
             lengths = np.diff(starts)
             pieces = np.array(list(place(lengths, capacity, pair_cost)), np.int64).reshape(-1, 5)

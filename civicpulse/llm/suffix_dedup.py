@@ -35,39 +35,46 @@ def _shifted(values: np.ndarray, by: int) -> np.ndarray:
 
 
 def _sliding(values: np.ndarray, length: int, join) -> np.ndarray:
-    """``join`` over each value and those after it, ``length`` in all."""
+    """``join`` over every ``length`` values in a row."""
     width = 1
     while width * 2 <= length:
-        values, width = join(values, _shifted(values, width)), width * 2
-    return join(values, _shifted(values, length - width)) if length > width else values
-
-
-def string_hashes(text: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each place."""
-    done = np.zeros(len(text), np.uint64)
-    part, width, covered = text.astype(np.uint64) + np.uint64(1), 1, 0
-    while covered < length:
-        if length & width:
-            power = np.uint64(pow(MULTIPLIER, width, 1 << 64))
-            done = done * power + (_shifted(part, covered) if covered else part)
-            covered += width
-        part = part * np.uint64(pow(MULTIPLIER, width, 1 << 64)) + _shifted(part, width)
-        width *= 2
-    done ^= done >> np.uint64(32)
-    return done * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, width = join(values[:-width], values[width:]), width * 2
+    return join(values[: width - length], values[length - width :]) if length > width else values
+
+
+class StringHashes:
+    """64-bit hashes of any strings of a text, from sums over its beginnings."""
+
+    def __init__(self, text: np.ndarray):
+        factors = np.full(len(text) + 1, MULTIPLIER, np.uint64)
+        factors[0] = 1
+        self.sums = np.append(np.uint64(0), np.cumsum((text + np.uint64(1)) * np.cumprod(factors)[:-1]))
+        factors[1:] = pow(MULTIPLIER, -1, 1 << 64)
+        self.back = np.cumprod(factors)
+
+    def at(self, places: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """Hashes of the strings from ``places`` to ``ends``."""
+        found = (self.sums[ends] - self.sums[places]) * self.back[places]
+        found ^= found >> np.uint64(32)
+        return found * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, StringHashes]:
     """Places and hashes of the anchors of texts that lie one after another, each up to its end."""
-    hashes = string_hashes(text, ANCHOR)
+    strings = StringHashes(text)
+    if len(text) < MATCH:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), strings
+    hashes = strings.at(slice(0, len(text) - ANCHOR + 1), slice(ANCHOR, len(text) + 1))
     order = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     least = _sliding(order, REACH + 1, np.minimum)
-    left = np.repeat(ends, np.diff(np.append(0, ends))) - np.arange(len(text))
-    least[left < MATCH] = 0
+    # Strings that would go on into the next text hold no anchor.
+    for back in range(1, MATCH):
+        least[ends[(ends >= back) & (ends - back < len(least))] - back] = 0
     # An anchor is the least of some string that it lies in: of those that begin up to REACH places before.
-    highest = _sliding(least[::-1], REACH + 1, np.maximum)[::-1]
-    places = np.flatnonzero((highest == order) & (left >= ANCHOR))
-    return places, hashes[places]
+    around = np.zeros(REACH, np.uint32)
+    highest = _sliding(np.concatenate([around, least, around]), REACH + 1, np.maximum)
+    places = np.flatnonzero(highest == order)
+    return places, hashes[places], strings
 
 
 def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +105,7 @@ def _shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         text, ends = _texts(batch)
-        places, hashes = anchors(text, ends)
+        places, hashes, _ = anchors(text, ends)
         ids = batch["doc_id"].cast(pa.int64()).to_numpy()[np.searchsorted(ends, places, "right")]
         return _by_bucket(hashes, buckets, {"hashes": hashes, "ids": ids})
 
@@ -166,13 +173,29 @@ def _covered(starts: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.nda
     return owner[new], starts[new], starts[last] + length
 
 
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of stretches of these sizes, one stretch after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _later_copies(strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether an equal string belongs to a smaller id."""
+    later = np.zeros(len(ids), bool)
+    if len(ids):
+        order = np.lexsort((ids, strings))
+        new = np.append(True, np.diff(strings[order]) != 0)
+        first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+        later[order] = ids[order] > ids[order][first]
+    return later
+
+
 def _repeated_ranges(documents: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """``doc_id, begin, end`` of stretches of documents that earlier documents hold."""
-    kinds = {"ids": np.int64, "places": np.int64, "done": np.int64, "sizes": np.int64}
+    kinds = {"ids": np.int64, "places": np.int64, "done": np.int64, "sizes": np.int64, "at": np.int64}
 
     def surroundings(batch: pa.RecordBatch) -> pa.RecordBatch:
         text, ends = _texts(batch)
-        places, hashes = anchors(text, ends)
+        places, hashes, strings = anchors(text, ends)
         row = np.searchsorted(ends, places, "right")
         lists = pc.fill_null(batch["anchors"], pa.scalar([], batch["anchors"].type))
         wanted = np.unique(lists.flatten().to_numpy().view(np.uint64))
@@ -182,27 +205,42 @@ def _repeated_ranges(documents: DataFrame, shared: DataFrame, buckets: int) -> D
         low, high = np.maximum(places - REACH, begin), np.minimum(places + MATCH, end)
         ids = batch["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()[row]
         # Of equal surroundings in a slice only the earliest document's are compared further.
-        around = string_hashes(np.concatenate([np.zeros(REACH, np.uint8), text, np.zeros(MATCH, np.uint8)]), REACH + MATCH)[places]
-        whole = (low == places - REACH) & (high == places + MATCH)
-        order = np.lexsort((ids, around))
-        first = np.maximum.accumulate(np.where(np.append(True, np.diff(around[order]) != 0), np.arange(len(order)), 0)) if len(order) else order
-        settled = np.zeros(len(order), bool)
-        settled[order] = (ids[order] > ids[order][first]) & whole[order] & whole[order][first]
+        settled = _later_copies(strings.at(low, high) + (high - low).astype(np.uint64), ids)
         sizes = np.where(settled, 0, high - low)
-        at = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        taken = _stretches(low, sizes)
         bucket = np.where(settled, places.astype(np.uint64) << np.uint64(24), hashes)
         done = np.where(settled, high - low, 0)
-        columns = {"ids": ids, "places": low - begin, "done": done, "sizes": sizes}
+        columns = {"ids": ids, "places": low - begin, "done": done, "sizes": sizes, "at": places - low}
         rows = _by_bucket(bucket, buckets, columns)
         of_place = np.repeat((bucket >> np.uint64(24)) % np.uint64(buckets), sizes)
-        texts = _by_bucket(of_place << np.uint64(24), buckets, {"text": text[at]})
+        texts = _by_bucket(of_place << np.uint64(24), buckets, {"text": text[taken]})
         found = dict(zip(texts["bucket"].to_pylist(), texts["text"].to_pylist(), strict=True))
         return rows.append_column("text", pa.array([found.get(b, b"") for b in rows["bucket"].to_pylist()], pa.binary()))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, places, done, sizes = (_joined(table, name, kind) for name, kind in kinds.items())
+        ids, places, done, sizes, at = (_joined(table, name, kind) for name, kind in kinds.items())
         text = _joined(table, "text", np.uint8)
+        starts = np.cumsum(sizes) - sizes
+        open_pieces = np.flatnonzero(sizes)
+        begin, end = starts[open_pieces], (starts + sizes)[open_pieces]
+        strings = StringHashes(text)
+        around = strings.at(begin, end) + sizes[open_pieces].astype(np.uint64)
+        copies = _later_copies(around, ids[open_pieces])
+        done = done.copy()
+        done[open_pieces[copies]] = sizes[open_pieces[copies]]
+        # An anchor whose surroundings are the same everywhere leaves nothing to compare.
+        anchor = strings.at(begin + at[open_pieces], begin + at[open_pieces] + ANCHOR)
+        order = np.lexsort((around, anchor))
+        same = anchor[order][1:] == anchor[order][:-1]
+        differs = same & (around[order][1:] != around[order][:-1])
+        group = np.cumsum(np.append(0, ~same)) if len(order) else order
+        several = np.zeros(len(order), bool)
+        several[order] = (np.bincount(group[1:], differs, len(order)) > 0)[group] if len(order) else False
+        chosen = open_pieces[several & ~copies]
+        text = text[_stretches(starts[chosen], sizes[chosen])]
         settled = done > 0
+        settled_rows = ids[settled], places[settled], (places + done)[settled]
+        ids, places, sizes = ids[chosen], places[chosen], sizes[chosen]
         piece = np.repeat(np.arange(len(sizes)), sizes)
         offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         fits = np.flatnonzero(offset + MATCH <= sizes[piece])
@@ -214,12 +252,12 @@ def _repeated_ranges(documents: DataFrame, shared: DataFrame, buckets: int) -> D
         fits = fits[later]
         who, begin, end = _covered(offset[fits], piece[fits], MATCH)
         return pa.table({
-            "doc_id": np.concatenate([ids[settled], ids[who]]),
-            "begin": np.concatenate([places[settled], places[who] + begin]),
-            "end": np.concatenate([(places + done)[settled], places[who] + end]),
+            "doc_id": np.concatenate([settled_rows[0], ids[who]]),
+            "begin": np.concatenate([settled_rows[1], places[who] + begin]),
+            "end": np.concatenate([settled_rows[2], places[who] + end]),
         })
 
-    texts = documents.join(shared, "doc_id", "left")
+    texts = documents.join(shared, "doc_id", "left").select("doc_id", "text", "anchors")
     schema = "bucket long, " + ", ".join(f"{name} binary" for name in [*kinds, "text"])
     return (
         map_texts(texts.where("anchors is not null"), surroundings, schema, SLICE)
@@ -236,15 +274,15 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None) -> DataFram
     A byte goes if a 50-byte string over it also starts in a document with a
     smaller ``doc_id``; ``n_spans`` counts the stretches removed. Null texts
     count as empty. Rows with equal or null ids never make each other shorter.
-    ``buckets`` is how many tasks compare passages, by default as many as read
-    the documents, so that each handles about as much.
+    ``buckets`` is in how many groups passages are compared; by default it
+    follows the size of the input, so that groups don't grow with it.
     """
     others = [column for column in documents.columns if column != "text"]
     whole = documents.select("doc_id", "text", F.struct(*others).alias("source"))
-    documents = documents.select("doc_id", "text")
-    buckets = buckets or max(8, documents.rdd.getNumPartitions())
-    shared = _shared_anchors(documents, buckets)
-    ranges = _repeated_ranges(documents, shared, buckets)
+    # Several buckets per task that reads documents keep the suffix arrays small.
+    buckets = buckets or max(8, 6 * documents.select("text").rdd.getNumPartitions())
+    shared = _shared_anchors(whole.select("doc_id", "text"), buckets)
+    ranges = _repeated_ranges(whole, shared, buckets)
     spans = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Texts are handled in slices of about this many bytes, so that memory doesn't follow the batch size.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 12 << 20
+#: A slice has no more rows than this, so that a row's place fits into 16 bits.
+SLICE_ROWS = 1 << 16
 
 
 @dataclass
@@ -72,7 +74,7 @@ def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa
     if not batch.num_rows:
         return
     per_row = max(1, batch.nbytes // batch.num_rows)
-    rows = max(1, slice_bytes // per_row)
+    rows = min(max(1, slice_bytes // per_row), SLICE_ROWS)
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 
