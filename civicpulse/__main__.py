@@ -5,8 +5,8 @@
     python -m civicpulse top_ssa_lookup /data/feeds --arg day=2018-11-01 --arg ssa=33 --show 5
     python -m civicpulse requests_per_type_day /data/feeds --output /out/q1 --format parquet
 
-``--arg name=value`` passes a job argument (numbers are read as integers,
-``true``/``false`` as booleans, ``none`` as absent).  Without ``--output`` the first rows are printed.
+``--arg name=value`` passes a job argument, read by its declared type: texts
+as written, ``true``/``false`` for switches, ``none`` for an absent number.  Without ``--output`` the first rows are printed.
 """
 
 from __future__ import annotations
@@ -24,16 +24,16 @@ def job_names() -> list[str]:
                   and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"])
 
 
-def _value(text: str):
-    lowered = text.lower()
-    if lowered == "none":
-        return None
-    if lowered in ("true", "false"):
-        return lowered == "true"
-    try:
-        return int(text)
-    except ValueError:
+def _value(text: str, declared: str):
+    """A job argument of its declared type; texts, plates of digits among them, stay as written."""
+    kinds = {kind.strip() for kind in declared.split("|")}
+    if "str" in kinds:
         return text
+    if text.lower() == "none" and "None" in kinds:
+        return None
+    if "bool" in kinds:
+        return {"true": True, "false": False}[text.lower()]
+    return int(text) if "int" in kinds else float(text)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -51,8 +51,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"civicpulse-{args.job}").getOrCreate()
     kwargs = dict(item.split("=", 1) for item in args.arg)
-    kwargs = {k: _value(v) for k, v in kwargs.items()}
     fn = getattr(jobs, args.job)
+    declared = inspect.signature(fn).parameters
+    if unknown := kwargs.keys() - declared.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    kwargs = {k: _value(v, str(declared[k].annotation)) for k, v in kwargs.items()}
     if args.store:
         if "store" not in inspect.signature(fn).parameters:
             parser.error(f"{args.job} takes no store")

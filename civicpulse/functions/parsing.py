@@ -20,9 +20,10 @@ WHITE_SPACE = r"[\s\p{Z}\x{85}\x{1C}-\x{1F}]"
 
 # Accepted day texts.  ISO days may carry a time after a "T"; US days have a
 # one- or two-digit month and day.  A US day followed by a time is rejected,
-# and so is year 0000, which no calendar day has.
-ISO_DAY_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
-US_DAY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
+# and so is year 0000, which no calendar day has.  "\z" ends the whole text,
+# where "$" would let a final line break pass.
+ISO_DAY_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?\z"
+US_DAY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 SSA_PATTERN = rf"^{WHITE_SPACE}*([0-9]+){WHITE_SPACE}*$"
 BLANK_PATTERN = rf"^{WHITE_SPACE}*$"
@@ -70,21 +71,21 @@ def parse_ssa(c: Column | str) -> Column:
     return F.when(c.rlike(SSA_PATTERN), digits.try_cast("int"))
 
 
-_DAY_ARGUMENT = re.compile(r"^\d{4}-\d{2}-\d{2}$", re.ASCII)
+_DAY_ARGUMENT = re.compile(r"\d{4}-\d{2}-\d{2}", re.ASCII)
 
 
 def parse_day_argument(text: str | None, name: str = "day") -> _dt.date | None:
     """Reads a lookup's day argument.
 
     ``None``, empty and white-space-only text mean "absent" and give ``None``.
-    Anything else must be a real ``yyyy-MM-dd`` day, else ``ValueError``.
+    Anything else must be a real ``yyyy-MM-dd`` day without padding, else ``ValueError``.
     """
     if text is None or not str(text).strip():
         return None
     if isinstance(text, _dt.date):
         return text
-    value = str(text).strip()
-    if not _DAY_ARGUMENT.match(value):
+    value = str(text)
+    if not _DAY_ARGUMENT.fullmatch(value):
         raise ValueError(f"{name} must be a yyyy-MM-dd day, got {text!r}")
     try:
         return _dt.date.fromisoformat(value)

@@ -207,13 +207,12 @@ def report_json_export(spark: SparkSession, tables_dir: str, store: str | None =
     return refresh.export_documents(target, f"{target.root}/_export/json")
 
 
-def feed_profile(spark: SparkSession, tables_dir: str, store: str | None = None, exact: bool = True) -> DataFrame:
+def feed_profile(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Profiles every feed before a refresh and stores the profile next to the reports.
 
-    ``exact=False`` finds repeated rows by fingerprint, shuffling far less.
     """
     target = _store(spark, store, "reports")
-    target.write(PROFILE_TABLE, quality.feed_profile(spark, feed_table_paths(tables_dir), exact))
+    target.write(PROFILE_TABLE, quality.feed_profile(spark, feed_table_paths(tables_dir)))
     return target.read(PROFILE_TABLE)
 
 
@@ -361,7 +360,9 @@ def _maintained(spark: SparkSession, tables_dir: str, definitions, tables, store
     target = _store(spark, store, "stream-reports")
     rows = request_row_stream(spark, feed_table_paths(tables_dir, tables))
     start = merge_stream_into_reports if stateless else maintain_reports
-    query = start(rows, target, f"{target.root}/_checkpoints/reports", definitions)
+    # A checkpoint belongs to one query, so each set of reports and mode has its own.
+    name = "-".join([*(d.name for d in definitions), "merged" if stateless else "kept"])
+    query = start(rows, target, f"{target.root}/_checkpoints/{name}", definitions)
     query.awaitTermination()
     return target
 

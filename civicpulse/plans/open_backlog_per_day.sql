@@ -1,8 +1,9 @@
 -- uses: request_rows
--- Per feed and day: requests opened, closed (the day after completion) and open at the end of the day.
+-- Per feed and day: requests opened, closed and open at the end of the day; gaps of over 366 days stay open.
 WITH intervals AS (
   SELECT feed, created_date,
-         CASE WHEN completed_date >= created_date THEN completed_date + 1 END AS closed_on
+         CASE WHEN completed_date IS NOT NULL THEN greatest(completed_date, created_date)
+              WHEN starts_with(status, 'Compl') THEN created_date END AS closed_on
   FROM request_rows
   WHERE request_id IS NOT NULL AND created_date IS NOT NULL
 ),
@@ -14,9 +15,13 @@ changes AS (
   ) c
   GROUP BY feed, day
 ),
+spans AS (
+  SELECT feed, day, lead(day) OVER (PARTITION BY feed ORDER BY day) AS next_day FROM changes
+),
 days AS (
-  SELECT feed, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
-  FROM changes GROUP BY feed
+  SELECT feed, CAST(unnest(generate_series(
+    day, CASE WHEN next_day - day <= 366 THEN next_day - 1 ELSE day END, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM spans
 )
 SELECT d.feed, d.day,
        CAST(coalesce(c.opened, 0) AS BIGINT) AS opened,

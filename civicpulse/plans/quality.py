@@ -31,26 +31,14 @@ def unreadable(c: Column | str, parser) -> Column:
     return ~is_blank(c) & parser(c).isNull()
 
 
-def _profile_table(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame:
+def _profile_table(df: DataFrame, table_name: str) -> DataFrame:
     table = FEED_TABLES_BY_NAME[table_name]
     multiplicity = "__rows_alike"
     columns = [F.col(f"`{c}`") for c in df.columns]
-    if exact:
-        # Exact repeats: rows equal on every column of the table (nulls equal).
-        # Grouping on all columns collapses repeats in the partial aggregate,
-        # so a row repeated a million times costs one row per task.
-        alike = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(multiplicity))
-    else:
-        # Rows alike when a 96-bit fingerprint of every column agrees: the
-        # shuffle carries the fingerprint and the used columns instead of
-        # whole rows.  Two different rows collide with probability about
-        # n^2 / 2^97 over n rows (under 1e-7 for 1e11 rows).
-        used = [c for c in table.used_columns if c.lower() in {x.lower() for x in df.columns}]
-        fingerprint = [F.xxhash64(*columns).alias("__fp64"), F.hash(*columns).alias("__fp32")]
-        alike = (df.select(*fingerprint, *[F.col(f"`{c}`") for c in used])
-                 .groupBy("__fp64", "__fp32")
-                 .agg(*[F.first(f"`{c}`", ignorenulls=False).alias(c) for c in used],
-                      F.count(F.lit(1)).alias(multiplicity)))
+    # Exact repeats: rows equal on every column of the table (nulls equal).
+    # Grouping on all columns collapses repeats in the partial aggregate,
+    # so a row repeated a million times costs one row per task.
+    alike = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(multiplicity))
     raw = select_raw(alike, table, table_name, keep=[multiplicity])
     n = F.col(multiplicity)
 
@@ -67,17 +55,15 @@ def _profile_table(df: DataFrame, table_name: str, exact: bool = True) -> DataFr
     )
 
 
-def feed_profile(spark: SparkSession, paths: Mapping[str, str], exact: bool = True) -> DataFrame:
+def feed_profile(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """One row per feed: rows, null request numbers, unreadable days and SSA codes, exact repeats.
 
     ``paths`` maps table names to Parquet paths.  Each table is read whole,
-    since repeats compare every column.  With ``exact=False`` repeats are
-    found by a 96-bit fingerprint of the row, which shuffles far less for
-    wide tables at a vanishing risk of counting two different rows as one.
+    since repeats compare every column.
     """
     parts = []
     for name, path in paths.items():
-        parts.append(_profile_table(spark.read.parquet(path), name, exact))
+        parts.append(_profile_table(spark.read.parquet(path), name))
     return union_raw(parts)
 
 
@@ -91,7 +77,7 @@ def quarantine_unparsed(raw: DataFrame) -> DataFrame:
         for field, parser in PARSED_FIELDS
     ]
     return raw.select("feed", "request_number",
-                      F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+                      F.inline(F.array(*entries))).where(F.col("field").isNotNull())
 
 
 def duplicate_request_numbers(rows: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ def all_report_counts(rows: DataFrame, reports: Sequence[ReportDefinition] = DEF
                          *[v.alias(s) for s, v in slot_values.items()],
                          weight.alias("w"))
         entries.append(F.when(r.keep(), entry))
-    expanded = rows.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+    expanded = rows.select(F.inline(F.array(*entries))).where(F.col("report").isNotNull())
     return (expanded.groupBy("report", *SLOT_TYPES)
             .agg(F.sum("w").cast("long").alias("n")))
 

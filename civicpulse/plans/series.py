@@ -8,7 +8,7 @@ gives a null series name or label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.formatting import day_label, epoch_ms, label_concat, ssa_label
@@ -30,12 +30,12 @@ def recent_completed(completed: DataFrame, months: int = DEFAULT_RECENT_MONTHS)
 
     A day is kept from ``add_months(latest, -months)`` (the month's last day
     when it lacks the latest day's day of month) to the latest day, both
-    included.  The latest day is a scalar subquery, so the plan stays one
-    distributed job with no join.
+    included.  The latest day comes from a window over the per-day counts, a
+    table no longer than the calendar, so the feeds are read once.
     """
-    latest = completed.select(F.max("completed_date")).scalar()
-    recent = completed.where(F.col("completed_date").between(F.add_months(latest, -int(months)), latest))
-    return completed_series(recent)
+    latest = F.max("completed_date").over(Window.partitionBy())
+    dated = completed.withColumn("latest_day", latest)
+    return completed_series(dated.where(F.col("completed_date") >= F.add_months("latest_day", -int(months))))
 
 
 def types_series(types_of_day: DataFrame) -> DataFrame:

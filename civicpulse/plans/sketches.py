@@ -5,30 +5,16 @@ relative standard deviation of 1 % the estimate is within 5 % with far more
 than 99 % certainty, and each task holds one fixed-size register array.
 
 ``plate_heavy_hitters`` finds the plates that hold at least a given share of
-all complaints with a Misra-Gries summary (Misra and Gries 1982; merging as
-in Agarwal et al., "Mergeable Summaries", 2012).  Every task folds its Arrow
-batches into a summary of at most ``counters`` plates: batch counts are added
-to the summary, and whenever more than ``counters`` plates remain, the
-(counters + 1)-th largest count is subtracted from all of them and plates at
-zero or below are dropped.  Each subtraction removes at least
-``counters + 1`` times its amount from the summary's total, so a plate's
-summary count is below its true count in the task by at most
-``n_task / (counters + 1)``.  Summing the task summaries with a distributed
-aggregation gives, for every plate, an undercount of at most
-``delta = N / (counters + 1)`` over all ``N`` rows.  Keeping the plates whose
-summed count is at least ``share * N - delta`` therefore keeps every plate at
-``share * N`` or more and none below ``share * N - delta``.
-
-No task ever holds more than one Arrow batch plus ``counters`` entries, and
-the shuffle carries at most ``counters`` rows per task.
+all complaints with Spark's frequent-items sketch, a mergeable summary in the
+manner of Misra and Gries. Each task holds a fixed number of counters, so
+memory and shuffle don't grow with the plates. The sketch and the exact row
+count come from one aggregation over one scan.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +23,8 @@ from civicpulse.schema import PLATE_FEED
 
 DISTINCT_RSD = 0.01
 HEAVY_SHARE = 0.01
-# Counters per task summary: the count error is at most N / (counters + 1),
-# here under 0.05 % of all rows.
-HEAVY_COUNTERS = 2000
+# Counters of the sketch; estimates are then off by 0.03 % of all rows at most.
+HEAVY_COUNTERS = 12_000
 
 
 def _plates(rows: DataFrame) -> DataFrame:
@@ -52,49 +37,22 @@ def approx_distinct_plates(rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     return _plates(rows).agg(estimate.alias("distinct_plates"))
 
 
-def misra_gries_partitions(values: DataFrame, column: str, counters: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of ``column``: rows (value, count), at most ``counters`` per task.
-
-    The task function refers to nothing but pandas, so it ships to executors
-    by value and runs wherever pandas is installed.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch[column].value_counts(sort=False), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({column: summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
-
-    schema = f"`{column}` string, count long"
-    return values.select(column).mapInPandas(summarize, schema)
-
-
 def plate_heavy_hitters(rows: DataFrame, share: float = HEAVY_SHARE, counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Plates holding at least ``share`` of all abandoned-vehicle complaints, with estimated counts.
 
-    Every plate at or above ``share * N`` is returned; no plate below
-    ``share * N - N / (counters + 1)`` is; each estimate is within
-    ``N / (counters + 1)`` of the true count (it never overshoots).
+    Estimates are within ``error_share(counters)`` of the ``N`` rows. Every
+    plate at or above ``share * N`` is returned, and none below that by more
+    than twice this error.
     """
-    plates = _plates(rows)
-    total = plates.agg(F.count(F.lit(1))).scalar()
-    # share * N - N / (counters + 1), with N the one-row scalar subquery.
-    threshold = total * F.lit(share - 1.0 / (counters + 1))
-    estimates = (misra_gries_partitions(plates, "license_plate", counters)
-                 .groupBy("license_plate")
-                 .agg(F.sum("count").cast("long").alias("complaints_estimate")))
-    return estimates.where(F.col("complaints_estimate") >= threshold)
-
-
-def error_bound(total_rows: int, counters: int = HEAVY_COUNTERS) -> float:
-    """The largest undercount ``plate_heavy_hitters`` can make over ``total_rows`` rows."""
-    return total_rows / (counters + 1)
-
-
-def minimum_counters(error_share: float) -> int:
-    """Counters needed so the undercount stays within ``error_share`` of all rows."""
-    return max(1, math.ceil(1.0 / error_share) - 1)
+    slack = error_share(counters)
+    most = math.ceil(1 / (share - 2 * slack)) + 1
+    top = F.call_function("approx_top_k", F.col("license_plate"), F.lit(most), F.lit(counters))
+    found = _plates(rows).agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return (found.select("total", F.inline("top"))
+            .where(F.col("count") >= F.col("total") * F.lit(share - slack))
+            .select(F.col("item").alias("license_plate"), F.col("count").alias("complaints_estimate")))
+
+
+def error_share(counters: int) -> float:
+    """The largest error of an estimate as a share of all rows: 3.5 over the sketch's table size."""
+    return 3.5 / 2 ** math.ceil(math.log2(counters / 0.75))

@@ -2,12 +2,12 @@
 
 ``open_backlog_per_day`` gives, per feed and calendar day, the requests that
 were open at the end of the day: created on or before it and not completed
-by it.  Each request contributes +1 on its creation day and -1 on the day
-after its completion; one aggregation sums these changes per (feed, day),
+by it.  Each request contributes +1 on its creation day and -1 on its
+completion day; one aggregation sums these changes per (feed, day),
 and a running sum over each feed's days gives the backlog.  The running sum
 works on the per-day table, whose size is bounded by feeds times calendar
-days, never by the number of requests.  Days between the first and last
-change of a feed are all present, also when nothing changed on them.
+days, never by the number of requests.  Days without changes are filled in
+up to ``MAX_GAP_DAYS`` in a row; longer gaps stem from mistyped years.
 
 ``completion_days_per_type`` summarises days from creation to completion
 per request type with approximate percentiles (Spark's mergeable quantile
@@ -23,23 +23,28 @@ from civicpulse.operators.filters import status_prefix
 from civicpulse.schema import COMPLETED_STATUS_PREFIX
 
 PERCENTILE_ACCURACY = 10_000
+MAX_GAP_DAYS = 366
 
 
 def open_backlog_per_day(rows: DataFrame) -> DataFrame:
     """Per feed and day: requests opened, closed, and open at the end of the day.
 
     A request (a row with a request number and a readable creation day)
-    counts as open from its creation day through the day before its
-    completion; without a completion day, or with one before the creation
-    day, it stays open.  Columns: feed, day, opened, closed, open_requests.
+    is open at the end of its creation day and of every later day before its
+    completion day; without a completion day it stays open.  Requests marked
+    completed without a usable completion day, and those completed before
+    they were created, were closed at an unknown time: they count as opened
+    and closed on their creation day.  Columns: feed, day, opened, closed, open_requests.
     """
     kept = rows.where(F.col("request_id").isNotNull() & F.col("created_date").isNotNull())
-    closes = F.when(F.col("completed_date") >= F.col("created_date"), F.date_add("completed_date", 1))
+    unknown = F.when(status_prefix("status", COMPLETED_STATUS_PREFIX), F.col("created_date"))
+    closes = F.coalesce(F.greatest("completed_date", F.when(F.col("completed_date").isNotNull(), F.col("created_date"))),
+                        unknown)
     events = F.array(
         F.struct(F.col("created_date").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
         F.when(closes.isNotNull(), F.struct(closes.alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))),
     )
-    changes = (kept.select("feed", F.inline(F.filter(events, lambda e: e.isNotNull())))
+    changes = (kept.select("feed", F.inline(events)).where("day is not null")
                .groupBy("feed", "day")
                .agg(F.sum("opened").cast("long").alias("opened"), F.sum("closed").cast("long").alias("closed")))
     by_day = Window.partitionBy("feed").orderBy("day")
@@ -50,7 +55,8 @@ def open_backlog_per_day(rows: DataFrame) -> DataFrame:
         F.lead("day").over(by_day).alias("next_day"),
     )
     # Days without changes until the next change keep the running count.
-    last = F.coalesce(F.date_sub("next_day", 1), F.col("day"))
+    near = F.datediff("next_day", "day") <= MAX_GAP_DAYS
+    last = F.when(near, F.date_sub("next_day", 1)).otherwise(F.col("day"))
     filled = marked.select("feed", "day", "opened", "closed", "open_requests",
                            F.explode(F.sequence("day", last)).alias("on"))
     same = F.col("on") == F.col("day")

@@ -128,10 +128,16 @@ class ReportStore:
         return self._versions().get(name)
 
     def has_batch(self, name: str, batch_id: str) -> bool:
-        """True when a committed version of ``name`` carries ``batch_id``."""
+        """True when ``batch_id`` was merged into ``name`` since it was last stored whole.
+
+        A store without a batch id replaces everything, so the batches merged
+        before it no longer count.
+        """
         if (name, batch_id) not in self._batches:
-            found = self.commits().where((F.col("report") == name) & (F.col("batch_id") == batch_id))
-            if found.limit(1).count() > 0:
+            found = self.commits().where(F.col("report") == name).agg(
+                F.max(F.when(F.col("batch_id") == batch_id, F.col("version"))).alias("merged"),
+                F.max(F.when(F.col("batch_id").isNull(), F.col("version"))).alias("whole")).first()
+            if (found["merged"] or 0) > (found["whole"] or 0):
                 self._batches.add((name, batch_id))
         return (name, batch_id) in self._batches
 
@@ -141,7 +147,9 @@ class ReportStore:
         commit = commit.select("report", "version", "batch_id", F.current_timestamp().alias("committed_at"))
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._versions().update(versions)
-        if batch_id is not None:
+        if batch_id is None:
+            self._batches = {known for known in self._batches if known[0] not in versions}
+        else:
             self._batches.update((name, batch_id) for name in versions)
 
     def write(self, name: str, df: DataFrame, batch_id: str | None = None) -> int:

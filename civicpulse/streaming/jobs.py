@@ -58,8 +58,7 @@ def use_rocksdb_state(spark) -> None:
     The plate report's state grows with the number of distinct plates; the
     default provider would hold it all on the JVM heap.
     """
-    if not spark.conf.get(STATE_PROVIDER_KEY, None) or spark.conf.get(STATE_PROVIDER_KEY).endswith(
-            "HDFSBackedStateStoreProvider"):
+    if STATE_PROVIDER_KEY not in spark.conf.getAll:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
@@ -75,7 +74,7 @@ def maintain_reports(rows: DataFrame, store: ReportStore, checkpoint: str,
         path = f"{staging}/batch={batch_id}"
         batch.write.mode("overwrite").partitionBy("report").parquet(path)
         written = batch.sparkSession.read.schema(COUNTS_SCHEMA).parquet(path)
-        store.write_many({r.name: split_report(written, r) for r in reports}, batch_id=f"stream-{batch_id}")
+        store.write_many({r.name: split_report(written, r) for r in reports})
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
@@ -89,11 +88,13 @@ def merge_stream_into_reports(rows: DataFrame, store: ReportStore, checkpoint: s
     """Starts a stateless query that adds each micro-batch's counts to the stored ``reports``.
 
     Every micro-batch is merged once: its commit carries the batch id, and a
-    replay after a failure skips the reports that already have it.
+    replay after a failure skips the reports that already have it.  The id
+    includes the checkpoint folder, which belongs to one query and survives
+    its restarts, so several queries can merge into one store.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_reports(batch, store, batch_id=f"stream-merge-{batch_id}", reports=reports)
+        merge_into_reports(batch, store, batch_id=f"{checkpoint}#{batch_id}", reports=reports)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return _trigger(writer, available_now, interval).start()

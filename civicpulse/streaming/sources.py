@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from civicpulse.schema import FEED_TABLES_BY_NAME, FeedTable
 from civicpulse.sources.feeds import check_columns, select_raw, to_request_rows, union_raw
 
+#: Spark ignores files that are this much older than the newest one; its default is a week.
+MAX_FILE_AGE = "36500d"
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for a folder or a single file.
@@ -60,7 +63,8 @@ def read_feed_stream(spark: SparkSession, path: str, table: FeedTable | str,
     """Raw request rows of one feed table read as a stream."""
     table = FEED_TABLES_BY_NAME[table] if isinstance(table, str) else table
     existing = check_existing_files(spark, path, table)
-    reader = spark.readStream.schema(declared_schema(table, existing))
+    # Files count whatever their age: after a pause, those that arrived meanwhile may be old.
+    reader = spark.readStream.schema(declared_schema(table, existing)).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return select_raw(reader.parquet(stream_path(path)), table, path)

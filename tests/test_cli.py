@@ -33,6 +33,8 @@ def test_cli_rejects_a_store_for_jobs_without_one():
 def test_argument_values():
     from civicpulse.__main__ import _value
 
-    assert _value("33") == 33 and _value("none") is None
-    assert _value("false") is False and _value("True") is True
-    assert _value("2018-11-01") == "2018-11-01"
+    assert _value("33", "int | None") == 33 and _value("none", "int | None") is None
+    assert _value("false", "bool") is False and _value("True", "bool") is True
+    assert _value("2018-11-01", "str | None") == "2018-11-01"
+    # Plates are texts, whatever they look like.
+    assert _value("007", "str") == "007" and _value("NONE", "str | None") == "NONE"

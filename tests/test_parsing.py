@@ -175,3 +175,19 @@ def test_parsing_matches_a_plain_reading_of_the_rules(spark, days, ssas):
     assert got_days == [python_day(t) for t in days]
     got_ssa = [r[0] for r in spark.createDataFrame([(t,) for t in ssas], "t string").select(parse_ssa("t")).collect()]
     assert got_ssa == [python_ssa(t) for t in ssas]
+
+
+def test_days_end_with_the_text(spark):
+    ends = ["", "\n", "\r\n", "\u0085", "\u2028", " "]
+    rows = [(day + end, not end) for day in ("2018-11-06", "2018-11-06T01:00:00", "11/6/2018") for end in ends]
+    df = spark.createDataFrame(rows, "raw string, readable boolean")
+    assert df.where(parse_day("raw").isNotNull() != df.readable).count() == 0
+
+
+def test_day_arguments_are_not_trimmed():
+    import pytest
+
+    assert parse_day_argument("  ") is None
+    for text in (" 2018-11-01", "2018-11-01 ", "2018-11-01\n"):
+        with pytest.raises(ValueError):
+            parse_day_argument(text)

@@ -1,26 +1,25 @@
-"""Data checks: profile modes agree, variant forms group as described."""
+"""Data checks on rows made up for the test."""
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from civicpulse.plans import quality
 from civicpulse.sources.feeds import feed_table_paths
-from tests.conftest import assert_same_rows, rows_of, tables_dir
+from tests.conftest import rows_of, tables_dir
 
 
-def test_fingerprint_profile_equals_exact_profile(spark):
-    paths = feed_table_paths(tables_dir("odd"))
-    exact = rows_of(quality.feed_profile(spark, paths))
-    fingerprint = rows_of(quality.feed_profile(spark, paths, exact=False))
-    assert_same_rows(fingerprint, exact)
-    assert sum(r[6] for r in exact) > 0
+def test_profile_finds_repeats_in_dirty_tables(spark):
+    found = rows_of(quality.feed_profile(spark, feed_table_paths(tables_dir("odd"))))
+    assert sum(r[6] for r in found) > 0
 
 
-def test_fingerprint_profile_shuffles_no_free_text(spark):
-    paths = feed_table_paths(tables_dir("odd"), ["vehicle_reports"])
-    df = quality.feed_profile(spark, paths, exact=False)
-    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    nodes = plan.split("\n\n")
-    fingerprint_exchanges = [n for n in nodes if "Exchange" in n.split("\n")[0] and "__fp64" in n]
-    assert fingerprint_exchanges
-    for node in fingerprint_exchanges:
-        assert "most_recent_action" not in node and "street_address" not in node
+def test_values_moved_between_columns_are_no_repeat(spark):
+    table = spark.read.parquet(feed_table_paths(tables_dir("odd"))["cart_requests"]).schema
+    empty = dict.fromkeys(table.fieldNames())
+    rows = [empty | {"street_address": "a"}, empty | {"current_activity": "a"}, empty | {"current_activity": "a"}]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "carts")
+    spark.createDataFrame([tuple(r.values()) for r in rows], table).write.parquet(path)
+    (profile,) = quality.feed_profile(spark, {"cart_requests": path}).collect()
+    assert (profile["rows"], profile["exact_repeats"]) == (3, 1)

@@ -49,7 +49,7 @@ def check_heavy_hitters(spark, rows, counters):
 
 def test_heavy_hitters_under_skew_with_few_counters(spark):
     rows = skewed_plates(spark)
-    got = check_heavy_hitters(spark, rows, counters=1000)
+    got = check_heavy_hitters(spark, rows, counters=3000)
     assert {"HOT1", "WARM1", "WARM2"} <= set(got)
 
 
@@ -71,5 +71,11 @@ def test_distinct_plates_within_five_percent(spark):
 
 
 def test_counter_sizing():
-    assert sketches.minimum_counters(0.001) == 999
-    assert sketches.error_bound(2001, counters=2000) == 1.0
+    assert sketches.error_share(3000) == 3.5 / 4096
+    assert sketches.error_share(sketches.HEAVY_COUNTERS) < 0.0003
+
+
+def test_heavy_hitters_read_the_table_once(spark):
+    df = sketches.plate_heavy_hitters(load_request_rows(spark, tables_dir("odd"), ["vehicle_reports"]))
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    assert plan.count("FileScan parquet") == 1 and "Python" not in plan and "Pandas" not in plan

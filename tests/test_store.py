@@ -127,3 +127,15 @@ def test_refresh_of_no_rows_stores_empty_reports(spark, edge):
         ("totalRequestsPerTypeAndDay", 0), ("completedRequestsPerDay", 0), ("licensePlates", 0), ("top5Ssa", 0)]
     assert refresh.read_report(store, reports.SSA_DAY).dtypes == [
         ("created_date", "date"), ("ssa", "int"), ("request_count", "bigint")]
+
+
+def test_a_refresh_forgets_merged_batches(spark):
+    rows = load_request_rows(spark, tables_dir("odd"))
+    first, later = rows.where("feed != 'tree-trims'"), rows.where("feed = 'tree-trims'")
+    store = ReportStore(spark, tempfile.mkdtemp(prefix="run-"))
+    refresh.refresh_reports(first, store)
+    expected = rows_of(refresh.merge_into_reports(later, store, batch_id="later"))
+    refresh.refresh_reports(first, store)
+    assert rows_of(refresh.merge_into_reports(later, store, batch_id="later")) == expected
+    # Repeated at once, also by another store object, it counts once.
+    assert rows_of(refresh.merge_into_reports(later, ReportStore(spark, store.root), batch_id="later")) == expected

@@ -109,3 +109,28 @@ def test_stream_jobs_agree_in_both_modes(spark):
     assert with_state == stateless
     assert rows_of(jobs.stream_refresh_reports(spark, folder, stateless=True)) == rows_of(
         jobs.refresh_reports(spark, folder))
+
+
+def test_old_files_and_two_merging_streams(spark):
+    # Two streams merge into one store; after a stop, files a month old arrive.
+    staged, live, out = split_tables(spark, "odd", 2), tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    store = ReportStore(spark, os.path.join(out, "store"))
+    halves = [[n for n in FEED_TABLE_NAMES if (n == "street_requests") == half] for half in (False, True)]
+
+    def run() -> None:
+        for number, names in enumerate(halves):
+            paths = {name: os.path.join(live, name) for name in names}
+            query = merge_stream_into_reports(request_row_stream(spark, paths), store, os.path.join(out, f"ck{number}"))
+            query.awaitTermination()
+
+    reveal(staged, live, lambda i: i < 1)
+    run()
+    reveal(staged, live, lambda i: i >= 1)
+    for name in FEED_TABLE_NAMES:
+        newest = max((os.path.join(live, name, f) for f in os.listdir(os.path.join(live, name))), key=os.path.getmtime)
+        os.utime(newest, (1e9, 1e9))
+    run()
+    rows = load_request_rows(spark, tables_dir("odd"))
+    for report in reports.DEFINITIONS:
+        wanted = reports.split_report(reports.all_report_counts(rows, [report]), report)
+        assert_same_rows(rows_of(refresh.read_report(store, report)), rows_of(wanted))

@@ -15,21 +15,25 @@ D = dt.date
 
 def test_backlog_on_made_up_requests(spark):
     # Requests made up for the test: one completed, one never completed, one
-    # completed before it was created, one without a request number.
+    # completed before it was created, one without a request number, one
+    # completed on an unknown day, one with a mistyped year.
     data = [
         ("tree-trims", "A", "T", "Completed", D(2018, 1, 1), D(2018, 1, 3), None, None),
         ("tree-trims", "B", "T", "Open", D(2018, 1, 2), None, None, None),
         ("tree-trims", "C", "T", "Completed", D(2018, 1, 5), D(2018, 1, 4), None, None),
         ("tree-trims", None, "T", "Open", D(2018, 1, 1), None, None, None),
+        ("tree-trims", "D", "T", "Completed", D(2018, 1, 5), None, None, None),
+        ("tree-trims", "E", "T", "Completed", D(18, 1, 5), D(18, 1, 5), None, None),
     ]
     got = [tuple(r) for r in timeliness.open_backlog_per_day(spark.createDataFrame(data, REQUEST_SCHEMA))
            .orderBy("day").collect()]
     assert got == [
+        ("tree-trims", D(18, 1, 5), 1, 1, 0),
         ("tree-trims", D(2018, 1, 1), 1, 0, 1),
         ("tree-trims", D(2018, 1, 2), 1, 0, 2),
-        ("tree-trims", D(2018, 1, 3), 0, 0, 2),
-        ("tree-trims", D(2018, 1, 4), 0, 1, 1),
-        ("tree-trims", D(2018, 1, 5), 1, 0, 2),
+        ("tree-trims", D(2018, 1, 3), 0, 1, 1),
+        ("tree-trims", D(2018, 1, 4), 0, 0, 1),
+        ("tree-trims", D(2018, 1, 5), 2, 2, 1),
     ]
 
 
