@@ -257,10 +257,11 @@ def _repeated_ranges(documents: DataFrame, shared: DataFrame, buckets: int) -> D
             "end": np.concatenate([settled_rows[2], places[who] + end]),
         })
 
-    texts = documents.join(shared, "doc_id", "left").select("doc_id", "text", "anchors")
+    # Joined and read just as for the cuts later on, so that Spark shuffles the texts once for both.
+    texts = documents.join(shared, "doc_id", "left")
     schema = "bucket long, " + ", ".join(f"{name} binary" for name in [*kinds, "text"])
     return (
-        map_texts(texts.where("anchors is not null"), surroundings, schema, SLICE)
+        map_texts(texts, surroundings, schema, SLICE)
         .groupBy("bucket")
         .applyInArrow(compare, "doc_id long, begin long, end long")
     )
