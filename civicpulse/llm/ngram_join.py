@@ -1,7 +1,7 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles, joined by vertical partitioning.
 
-All shingles have one global order: frequent ones last, the rest by hash. Two
-similar texts must share one of the first shingles of each in this order, which
+All shingles have one global order: rare ones first, the more frequent the
+later, and equally frequent ones by hash. Two similar texts must share one of the first shingles of each in this order, which
 gives candidate pairs. To verify these, the order is cut into fragments; each
 fragment's overlap is counted by itself, and the counts are summed per pair.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.llm.components import connected_components
@@ -23,8 +23,6 @@ from civicpulse.llm.stored import stored
 from civicpulse.llm.words import batch_words, map_texts
 
 FRAGMENTS = 8
-#: Shingles with hashes below this share of all can be among a text's first ones; only they are counted.
-LOW = np.uint64(0.25 * 2**48)
 #: A shingle is frequent if it occurs this often, and at least once in so many shingles; so few enough are.
 FREQUENT = 30
 FREQUENT_SHARE = 2_000_000
@@ -62,19 +60,26 @@ def _spread(hashes: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _frequent(documents: DataFrame) -> np.ndarray:
-    """Hashes of the frequent shingles among the low ones, ordered."""
+def _frequent(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the frequent shingles, ordered, and for each the number of bits of its count.
+
+    Only what repeats within a slice of texts is added up. A shingle that is
+    frequent by its share of a large corpus does so, and the counts decide about
+    the order only, never about the result.
+    """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, found = shingles(batch["text"])
-        distinct, n = np.unique(found[found < LOW], return_counts=True)
+        distinct, n = np.unique(shingles(batch["text"])[1], return_counts=True)
+        distinct, n = distinct[n > 1], n[n > 1]
         return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
     counts = map_texts(documents.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     repeated = stored(counts.where(F.col("n") >= FREQUENT))
     total = repeated.agg(F.sum("n")).first()[0] or 0
-    frequent = repeated.where(F.col("n") * FREQUENT_SHARE >= total).select("shingle").toArrow()
-    return np.sort(frequent["shingle"].to_numpy().view(np.uint64))
+    frequent = repeated.where(F.col("n") * FREQUENT_SHARE >= total).toArrow()
+    hashes = frequent["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], np.frexp(frequent["n"].to_numpy()[order].astype(float))[1].astype(np.int8)
 
 
 def _classes(documents: DataFrame) -> DataFrame:
@@ -91,8 +96,12 @@ def _classes(documents: DataFrame) -> DataFrame:
     return stored(map_texts(documents.select("doc_id", "text"), sign, "doc_id long, n_shingles long, class_id long"))
 
 
-def _first_shingles(documents: DataFrame, percent: int) -> DataFrame:
-    """``shingle, class_id, n, place`` of the shingles that a similar text must share one of."""
+def _shared_firsts(documents: DataFrame, percent: int) -> DataFrame:
+    """``shingle, class_id, n, place, centre`` of those first shingles that several classes have.
+
+    Similar texts have one of their first shingles in common. ``centre`` is the
+    class with the fewest shingles among those that share one.
+    """
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents))
 
     def first(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -100,17 +109,27 @@ def _first_shingles(documents: DataFrame, percent: int) -> DataFrame:
         n = np.bincount(row, minlength=batch.num_rows)
         signature = np.zeros(batch.num_rows, np.uint64)
         np.add.at(signature, row, _spread(found))
-        late = np.isin(found, frequent.value) if len(frequent.value) else np.zeros(len(found), bool)
-        order = np.argsort(row << 1 | late, kind="stable")
+        hashes, levels = frequent.value
+        level = np.zeros(len(found), np.int64)
+        if len(hashes):
+            at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+            level = np.where(hashes[at] == found, levels[at], 0)
+        order = np.argsort(row << 6 | level, kind="stable")
         place = np.arange(len(row)) - (np.cumsum(n) - n)[row]
-        chosen = place < (n - -(-percent * n // 100) + 1)[row]
+        # Copies within the slice say nothing new.
+        fresh = np.zeros(batch.num_rows, bool)
+        fresh[np.unique(signature, return_index=True)[1]] = True
+        chosen = fresh[row] & (place < (n - -(-percent * n // 100) + 1)[row])
         row, found, place = row[chosen], found[order][chosen], place[chosen]
-        columns = [found.view(np.int64), signature.view(np.int64)[row], n[row], place]
+        columns = [found.view(np.int64), signature.view(np.int64)[row], n[row].astype(np.int32), place.astype(np.int32)]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shingle", "class_id", "n", "place"])
 
-    rows = map_texts(documents.select("text"), first, "shingle long, class_id long, n long, place long")
-    lists = rows.groupBy("shingle", "class_id").agg(F.first("n").alias("n"), F.first("place").alias("place"))
-    return lists
+    rows = map_texts(documents.select("text"), first, "shingle long, class_id long, n int, place int")
+    # One shuffle by shingle serves the window and the removal of copies.
+    same = Window.partitionBy("shingle")
+    ends = rows.withColumn("low", F.min("class_id").over(same)).withColumn("high", F.max("class_id").over(same))
+    centred = ends.withColumn("centre", F.min(F.struct("n", "class_id")).over(same)).where("low < high")
+    return centred.drop("low", "high").dropDuplicates(["shingle", "class_id"])
 
 
 def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -170,8 +189,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     classes = _classes(documents)
     filled = classes.where("n_shingles > 0")
     representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
-    lists = stored(_first_shingles(documents, percent))
-    shared = stored(lists.join(lists.groupBy("shingle").agg(F.count("*").alias("size"), F.min(F.struct("n", "class_id")).alias("centre")).where("size > 1"), "shingle"))
+    shared = stored(_shared_firsts(documents, percent))
 
     # First every member of a shingle's list against one of them.
     stars = shared.where(f"class_id != centre.class_id and 100 * centre.n >= {percent} * n")
