@@ -6,16 +6,16 @@ gives candidate pairs. To verify these, the order is cut into fragments; each
 fragment's overlap is counted by itself, and the counts are summed per pair.
 
 Texts with equal shingle sets form a class and are joined as one. The result
-needs links only between texts that aren't connected yet, so the members of a
-group are first linked to one of them, and only what that leaves apart is
-compared in full.
+needs links only between texts that aren't connected yet. So each member of a
+group is first compared with the group's smallest text and with some that chance
+picks, and only what that leaves apart is compared in full.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.llm.components import connected_components
@@ -26,6 +26,8 @@ FRAGMENTS = 8
 #: A shingle is frequent if it occurs this often, and at least once in so many shingles; so few enough are.
 FREQUENT = 30
 FREQUENT_SHARE = 2_000_000
+#: With so many texts, picked by chance, each member of a shingle's list is compared first.
+PICKED = 8
 #: Bits of the filter that tells which texts are candidates; it passes some others, which a join removes.
 FILTER_BITS = 26
 
@@ -97,10 +99,11 @@ def _classes(documents: DataFrame) -> DataFrame:
 
 
 def _shared_firsts(documents: DataFrame, percent: int) -> DataFrame:
-    """``shingle, class_id, n, place, centre`` of those first shingles that several classes have.
+    """``shingle, class_id, n, place, centre, picked`` of those first shingles that several classes have.
 
     Similar texts have one of their first shingles in common. ``centre`` is the
-    class with the fewest shingles among those that share one.
+    class with the fewest shingles among those that share one, ``picked``
+    those that follow in an order that is random and differs for every shingle.
     """
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents))
 
@@ -128,13 +131,25 @@ def _shared_firsts(documents: DataFrame, percent: int) -> DataFrame:
     # One shuffle by shingle serves the window and the removal of copies.
     same = Window.partitionBy("shingle")
     ends = rows.withColumn("low", F.min("class_id").over(same)).withColumn("high", F.max("class_id").over(same))
-    centred = ends.withColumn("centre", F.min(F.struct("n", "class_id")).over(same)).where("low < high")
-    return centred.drop("low", "high").dropDuplicates(["shingle", "class_id"])
+    centred = ends.withColumn("centre", F.min(F.struct("n", "class_id", "place")).over(same)).where("low < high")
+    members = centred.drop("low", "high").dropDuplicates(["shingle", "class_id"])
+    shuffled = same.orderBy(F.xxhash64("shingle", "class_id"))
+    following = shuffled.rowsBetween(1, PICKED)
+    return members.withColumn("picked", F.collect_list(F.struct("n", "class_id", "place")).over(following))
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two entries of a shingle's list leave room for enough shared shingles, if this is the first one.
+
+    Neither text can share more than it has from its place on.
+    """
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+    most = F.least(n_a - F.col(f"{a}place"), n_b - F.col(f"{b}place"))
+    return most * (100 + percent) >= percent * (n_a + n_b)
 
 
 def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Those of the class pairs ``(a, b)`` whose shingle sets are similar enough."""
-    pairs = stored(pairs)
+    """Those of the stored class pairs ``(a, b)`` whose shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
     chosen = stored(wanted.join(representatives, "class_id").select("class_id", "doc_id"))
     slot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS) + 1
@@ -191,10 +206,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     shared = stored(_shared_firsts(documents, percent))
 
-    # First every member of a shingle's list against one of them.
-    stars = shared.where(f"class_id != centre.class_id and 100 * centre.n >= {percent} * n")
-    stars = stars.select(F.least("class_id", "centre.class_id").alias("a"), F.greatest("class_id", "centre.class_id").alias("b"))
-    links = stored(_similar(stars.distinct(), representatives, documents, percent))
+    # First every member of a shingle's list against a few of them.
+    few = shared.select("class_id", "n", "place", F.explode(F.array_append("picked", F.col("centre"))).alias("other"))
+    few = few.where("class_id != other.class_id").where(_may_be_similar("", "other.", percent))
+    few = few.select(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b"))
+    compared = stored(few.distinct())
+    links = stored(_similar(compared, representatives, documents, percent))
     groups = connected_components(links)
 
     # Then all pairs of a list that this has left in different groups.
@@ -203,18 +220,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     )
     apart = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     grouped = stored(grouped.join(apart.select("shingle"), "shingle"))
-    other = grouped.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "n", "place", "component")))
-    # Neither can hold more shared shingles than it has from here on, if this is the first one they share.
-    most = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
     rest = (
-        grouped.join(other, "shingle")
-        .where("class_id < class_id_b and component != component_b")
-        .where(most * (100 + percent) >= percent * (F.col("n") + F.col("n_b")))
-        .select(F.col("class_id").alias("a"), F.col("class_id_b").alias("b"))
+        grouped.alias("one")
+        .join(grouped.alias("two"), "shingle")
+        .where("one.class_id < two.class_id and one.component != two.component")
+        .where(_may_be_similar("one.", "two.", percent))
+        .select(F.col("one.class_id").alias("a"), F.col("two.class_id").alias("b"))
         .distinct()
-        .join(links, ["a", "b"], "left_anti")
+        .join(compared, ["a", "b"], "left_anti")
     )
-    more = _similar(rest, representatives, documents, percent)
+    more = _similar(stored(rest), representatives, documents, percent)
     components = connected_components(links.unionByName(more))
     members = filled.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id")

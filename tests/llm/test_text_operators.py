@@ -111,20 +111,40 @@ def test_repeated_passages_equal_a_plain_search(documents):
         assert (bytes(row.kept), row.n_removed, row.n_spans) == (kept, int(gone.sum()), int((np.diff(gone.astype(int)) < 0).sum())), i
 
 
-def test_near_duplicates_equal_all_pairs(documents):
+def groups_by_all_pairs(texts):
+    """Shingle count and smallest linked text of each text, by comparing every pair."""
+
     def shingles(text):
         words = words_of((text or "").lower())
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
-    sets = [shingles(text) for text in TEXTS]
-    component = list(range(len(TEXTS)))
-    for _ in TEXTS:
-        for a in range(len(TEXTS)):
-            for b in range(len(TEXTS)):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = min(component[a], component[b])
+    sets = [shingles(text) for text in texts]
+    similar = [[b for b, y in enumerate(sets) if x and 100 * len(x & y) >= 80 * len(x | y)] for x in sets]
+    component, before = list(range(len(texts))), None
+    while component != before:
+        before = list(component)
+        for a, others in enumerate(similar):
+            component[a] = min([component[a], *(component[b] for b in others)])
+    return {i: (len(sets[i]), component[i]) for i in range(len(texts))}
+
+
+def test_near_duplicates_equal_all_pairs(documents):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(documents).collect()}
-    assert found == {i: (len(sets[i]), component[i]) for i in range(len(TEXTS))}
+    assert found == groups_by_all_pairs(TEXTS)
+
+
+def test_near_duplicates_in_a_large_group_around_the_limit(spark):
+    chance, original = np.random.default_rng(5), prose(1, 120).split()
+    texts = []
+    for i in range(150):
+        words = list(original)
+        for place in chance.choice(len(words), chance.integers(0, 6), replace=False):
+            words[place] = f"changed{i}"
+        texts.append(" ".join(words))
+    expected = groups_by_all_pairs(texts)
+    assert 1 < len({component for _, component in expected.values()}) < len(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(rows).collect()} == expected
 
 
 def test_leaks_are_found_with_edits(spark, documents):
