@@ -85,3 +85,17 @@ def read_series_csv(spark: SparkSession, folder: str) -> DataFrame:
                    emptyValue=_EMPTY_MARKER)
           .csv(folder))
     return df.select(_empty_text("series"), _empty_text("label"), F.col("value").try_cast("long").alias("value"))
+
+
+def write_connector(report: DataFrame, data_format: str, options: dict[str, str]) -> None:
+    """Replaces a report kept in a database or other store that a Spark connector writes.
+
+    ``options`` name the target (an address, a collection), so there is no path.
+    """
+    report.write.format(data_format).options(**options).mode("overwrite").save()
+
+
+def read_connector(spark: SparkSession, data_format: str, options: dict[str, str], info: ReportInfo) -> DataFrame:
+    """Reads a report back through its connector, with the report's columns and types."""
+    loaded = spark.read.format(data_format).options(**options).load()
+    return loaded.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in info.schema.fields))
