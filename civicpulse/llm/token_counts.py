@@ -83,6 +83,8 @@ class LongestMatchCounter:
 def read_pieces(vocabulary: str | None = None) -> tuple[list[str], list[str]]:
     """Word-initial and inner pieces of a sentencepiece model file.
 
+    Initial pieces keep their word-start mark. The bare mark is one of them, so
+    that a word can also begin with inner pieces.
     ``vocabulary`` defaults to ``piece_bpe_32k.model`` in the folder that
     ``TOKENIZER_DIR`` names.
     """
@@ -92,16 +94,16 @@ def read_pieces(vocabulary: str | None = None) -> tuple[list[str], list[str]]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
     pieces = [model.id_to_piece(i) for i in plain]
-    initial = [p[1:] for p in pieces if p.startswith(WORD_START) and len(p) > 1]
-    return initial, [p for p in pieces if WORD_START not in p]
+    return [p for p in pieces if p.startswith(WORD_START)], [p for p in pieces if WORD_START not in p]
 
 
 def token_counts(documents: DataFrame, initial: list[str], inner: list[str]) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown`` (words not covered, one token each).
 
     Words are split at ASCII white space and keep their case. Null and empty
-    texts have no words. The vocabulary travels to the tasks, which build the
-    automaton once each.
+    texts have no words. Each word is split with a word-start mark in front, as
+    ``initial`` pieces have it. The vocabulary travels to the tasks, which build
+    the automaton once each.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast((initial, inner))
     built: list[LongestMatchCounter] = []
@@ -110,7 +112,8 @@ def token_counts(documents: DataFrame, initial: list[str], inner: list[str]) ->
         if not built:
             built.append(LongestMatchCounter(*vocabulary.value))
         words = batch_words(batch["text"], lower=False)
-        pieces = np.fromiter(map(built[0].count, words.distinct.to_pylist()), np.int64, len(words.distinct))
+        marked = (WORD_START + word for word in words.distinct.to_pylist())
+        pieces = np.fromiter(map(built[0].count, marked), np.int64, len(words.distinct))
         known = pieces[words.code]
         unknown = sums_by_row(known == 0, words, batch.num_rows).astype(np.int64)
         tokens = sums_by_row(known, words, batch.num_rows).astype(np.int64) + unknown

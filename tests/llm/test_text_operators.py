@@ -75,6 +75,14 @@ def test_longest_match_counts_equal_greedy_splitting(initial, inner, word):
     assert token_counts.LongestMatchCounter(initial, inner).count(word) == count
 
 
+def test_words_can_begin_with_inner_pieces(spark):
+    texts = spark.createDataFrame([(1, "ab ñab ñ"), (2, "b東b x")], "doc_id long, text string")
+    found = token_counts.token_counts(texts, ["▁", "▁a"], ["ñ", "ab", "b", "東"]).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_unknown) for r in found} == {(1, 2 + 3 + 2, 0), (2, 4 + 1, 1)}
+    (row,) = token_counts.token_counts(spark.createDataFrame([(1, "ñu êta çok ßa")], texts.schema), *token_counts.read_pieces()).collect()
+    assert row.n_unknown == 0
+
+
 def test_packing_places_every_token_once(documents):
     from tokenizers import Tokenizer
 
