@@ -6,26 +6,29 @@ first depends on how often the context was seen. Weights are learned by
 expectation-maximisation on counts of texts that were kept out of the
 estimates; afterwards the estimates use all training texts.
 
-Counts of all words stay in Spark. Only words and word pairs above a fixed
-share of all tokens are sent to the tasks, which bounds their number at any
-corpus size. The other words are never frequent, so the join with their counts
-has no hot keys. The probability mass of pairs that aren't sent goes to the
-words' own estimates, so probabilities still sum to one.
+Counts of all words and word pairs stay in Spark, and texts are joined with
+them. Only those above a fixed share of all tokens are also sent to the tasks,
+which bounds their number at any corpus size; what is left to the join is never
+frequent, so it has no hot keys.
+
+A pair's logarithm is split for this. A context leaves a share of its
+probability to the words' own estimates, and that share times the word's own
+estimate counts for every pair. Pairs that were seen add a bonus to it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm.stored import stored
 from civicpulse.llm.words import batch_words, map_texts, word_hashes
 
-#: Words and pairs that occur at least once in so many tokens are known to every task; so at most this many are.
+#: Words and pairs that occur at least once in so many tokens are sent to every task; so at most this many are.
 WORD_SHARE = 100_000
 PAIR_SHARE = 300_000
 #: Contexts are put in buckets by the binary logarithm of their count.
@@ -38,16 +41,17 @@ END = word_hashes(pa.array(["\n"], pa.large_string())).view(np.int64)[0]
 
 @dataclass
 class WordModel:
-    """What the tasks need: frequent words, frequent pairs and mixture weights."""
+    """Frequent words and pairs, mixture weights, and the stored ``pair, n, bonus`` of all pairs."""
 
     tokens: int
     distinct: int
     words: np.ndarray
     counts: np.ndarray
     pairs: np.ndarray
-    pair_counts: np.ndarray
+    bonuses: np.ndarray
     pair_weights: np.ndarray
     word_weight: float
+    all_pairs: DataFrame | None
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         """Positions of word hashes among the frequent words, -1 for others."""
@@ -56,6 +60,11 @@ class WordModel:
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         return self.word_weight * counts / self.tokens + (1 - self.word_weight) / (self.distinct + 1)
 
+    def left_to_words(self, counts: np.ndarray) -> np.ndarray:
+        """What contexts that were seen so often leave to the words' own estimates."""
+        bucket = np.minimum(np.log2(np.maximum(counts, 1)).astype(int), BUCKETS - 1)
+        return np.where(counts > 0, 1 - self.pair_weights[bucket], 1.0)
+
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(ordered):
@@ -74,10 +83,18 @@ def _token_stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return distinct, row, code, np.append(len(distinct) - 1, code[:-1])
 
 
-def _two_counts(keys: np.ndarray, size: int, tuning: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their counts in all texts and in the tuning texts."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place, minlength=len(distinct)), np.bincount(place, tuning, len(distinct)).astype(int)
+def _pair_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of word pairs from those of their words, as ``_pair_hash`` gives them."""
+    turned = context.view(np.uint64)
+    return (turned << np.uint64(31) | turned >> np.uint64(33)).view(np.int64) ^ word
+
+
+def _pair_hash(context: str, word: str) -> Column:
+    return F.shiftleft(context, 31).bitwiseOR(F.shiftrightunsigned(context, 33)).bitwiseXOR(F.col(word))
+
+
+def _bucket(count: Column) -> Column:
+    return F.least(F.floor(F.log2(count)).cast("int"), F.lit(BUCKETS - 1))
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -94,22 +111,38 @@ def count_words(training: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_tuning").alias("n_tuning"))
 
 
-def count_pairs(training: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """As ``count_words`` for pairs of frequent words; ``pair`` holds their places, the context's above."""
-    shared = training.sparkSession.sparkContext.broadcast(frequent)
+def count_pairs(training: DataFrame) -> DataFrame:
+    """As ``count_words`` for pairs of words, given as ``context`` and ``word``."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         distinct, row, code, before = _token_stream(batch)
-        place = _find(shared.value, distinct)
-        inside = (place[code] >= 0) & (place[before] >= 0)
-        keys = place[before[inside]] << 32 | place[code[inside]]
-        tuning = batch["tuning"].to_numpy(zero_copy_only=False)[row[inside]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in _two_counts(keys, len(keys), tuning)], ["pair", "n", "n_tuning"]
+        keys, place = np.unique(before << 32 | code, return_inverse=True)
+        tuning = batch["tuning"].to_numpy(zero_copy_only=False)[row]
+        n_tuning = np.bincount(place, tuning, len(keys)).astype(np.int64)
+        columns = [distinct[keys >> 32], distinct[keys & 2**32 - 1], np.bincount(place, minlength=len(keys)), n_tuning]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["context", "word", "n", "n_tuning"])
+
+    counted = map_texts(training.select("text", "tuning"), count, "context long, word long, n long, n_tuning long")
+    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("n_tuning").alias("n_tuning"))
+
+
+def _with_word_counts(pairs: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
+    """``pairs`` with the counts of both words, ``context_n``, ``context_tuning``, ``word_n`` and ``word_tuning``."""
+    frequent = F.col("n") * WORD_SHARE >= tokens
+    for side in ("context", "word"):
+        few = words.where(frequent).select(F.col("word").alias(side), F.struct("n", "n_tuning").alias("few"))
+        rest = words.where(~frequent).select(F.col("word").alias("key"), F.struct("n", "n_tuning").alias("rest"))
+        # Pairs whose word is found among the few are spread over the join by a key of their own.
+        key = F.when(F.col("few").isNull(), F.col(side)).otherwise(F.xxhash64("context", "word"))
+        found = F.coalesce("few", "rest")
+        pairs = (
+            pairs.join(F.broadcast(few), side, "left")
+            .withColumn("key", key)
+            .join(rest, "key", "left")
+            .withColumns({f"{side}_n": found["n"], f"{side}_tuning": found["n_tuning"]})
+            .drop("key", "few", "rest")
         )
-
-    counted = map_texts(training.select("text", "tuning"), count, "pair long, n long, n_tuning long")
-    return counted.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_tuning").alias("n_tuning"))
+    return pairs
 
 
 def mixture_weight(ratios: np.ndarray, counts: np.ndarray, rounds: int = 50) -> float:
@@ -139,24 +172,14 @@ def learn(training: DataFrame, words: DataFrame) -> WordModel:
     word_weight = mixture_weight(np.exp(steps["step"].astype(float) / STEPS).fillna(0).to_numpy(), steps["n"].to_numpy(float))
 
     # Pairs: their share of the context against the word's own probability, by the context's count.
-    pairs = stored(count_pairs(training, hashes))
-    shown = pairs.sparkSession.createDataFrame(
-        [(i, int(a), int(b)) for i, (a, b) in enumerate(zip(n, n_tuning, strict=True))], "place int, n_word long, t_word long"
-    )
-    context = shown.select(F.col("place").alias("c"), (F.col("n_word") - F.col("t_word")).alias("seen"))
-    target = shown.select(F.col("place").alias("w"), (F.col("n_word") - F.col("t_word")).alias("own"))
-    events = (
-        pairs.where("n_tuning > 0")
-        .select(F.shiftright("pair", 32).cast("int").alias("c"), F.col("pair").bitwiseAND(2**32 - 1).cast("int").alias("w"), "n", "n_tuning")
-        .join(F.broadcast(context), "c")
-        .join(F.broadcast(target), "w")
-        .where("seen > 0")
-    )
-    own = F.col("own") / rest * word_weight + (1 - word_weight) / (distinct + 1)
-    ratio = (F.col("n") - F.col("n_tuning")) / F.col("seen") / own
+    counted = _with_word_counts(count_pairs(training), words, tokens)
+    pairs = stored(counted.withColumn("pair", _pair_hash("context", "word")).drop("context", "word"))
+    seen = F.col("context_n") - F.col("context_tuning")
+    own = (F.col("word_n") - F.col("word_tuning")) / rest * word_weight + (1 - word_weight) / (distinct + 1)
+    ratio = (F.col("n") - F.col("n_tuning")) / seen / own
     by_bucket = (
-        events.groupBy(
-            F.floor(F.log2("seen")).cast("int").alias("bucket"),
+        pairs.where("n_tuning > 0").where(seen > 0).groupBy(
+            _bucket(seen).alias("bucket"),
             F.when(ratio > 0, F.round(F.log(ratio) * STEPS)).alias("step"),
         )
         .agg(F.sum("n_tuning").alias("n"))
@@ -165,65 +188,70 @@ def learn(training: DataFrame, words: DataFrame) -> WordModel:
     weights = np.full(BUCKETS, 1e-4)
     for bucket, found in by_bucket.groupby("bucket"):
         ratios = np.exp(found["step"].astype(float) / STEPS).fillna(0).to_numpy()
-        weights[min(int(bucket), BUCKETS - 1)] = mixture_weight(ratios, found["n"].to_numpy(float))
+        weights[int(bucket)] = mixture_weight(ratios, found["n"].to_numpy(float))
 
-    kept = pairs.where(F.col("n") * PAIR_SHARE >= tokens).select("pair", "n").toArrow().to_pandas().sort_values("pair")
-    keys, pair_counts = kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
-    return WordModel(tokens, distinct, hashes, n, keys, pair_counts, weights, word_weight)
+    weight = F.get(F.array(*map(F.lit, weights.tolist())), _bucket(F.col("context_n")))
+    own = F.col("word_n") / max(1, tokens) * word_weight + (1 - word_weight) / (distinct + 1)
+    bonus = F.log10(1 + weight * F.col("n") / F.col("context_n") / ((1 - weight) * own))
+    all_pairs = pairs.select("pair", "n", bonus.alias("bonus"))
+    kept = all_pairs.where(F.col("n") * PAIR_SHARE >= tokens).toArrow().to_pandas().sort_values("pair")
+    keys, bonuses = kept["pair"].to_numpy(np.int64), kept["bonus"].to_numpy(float)
+    return WordModel(tokens, distinct, hashes, n, keys, bonuses, weights, word_weight, all_pairs)
 
 
 def score_texts(documents: DataFrame, words: DataFrame, model: WordModel) -> DataFrame:
     """Scores of every text: ``doc_id, n_tokens, n_known, base_score, score``, both scores in log10.
 
-    The tasks score frequent words. A rarer word's probability is its own
-    estimate times what its context leaves to such words; the second factor is
-    added at once, the first after a join with the word counts.
+    The tasks score frequent words and pairs, and take the others for unseen.
+    A join with the counts then adds what those that were seen have more.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    seen = np.bincount(model.pairs >> 32, model.pair_counts, len(model.words)) if len(model.pairs) else np.zeros(len(model.words))
-    bucket = np.log2(np.maximum(model.counts, 1)).astype(int)
-    weight = model.pair_weights[np.minimum(bucket, BUCKETS - 1)]
-    left = documents.sparkSession.sparkContext.broadcast((weight, 1 - weight * seen / np.maximum(model.counts, 1)))
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, all_pairs=None))
 
     def score(batch: pa.RecordBatch) -> pa.Table:
-        m, (weights, remains) = shared.value, left.value
+        m = shared.value
         distinct, row, code, before = _token_stream(batch)
         place = m.known(distinct)
-        word, context = place[code], place[before]
-        mass = np.where(context >= 0, remains[context], 1.0) if len(m.words) else np.ones(len(code))
-        frequent = word >= 0
-        counts = np.where(frequent, m.counts[word], 0) if len(m.words) else np.zeros(len(code))
-        pair = _find(m.pairs, np.where(frequent & (context >= 0), context << 32 | word, -1))
-        share = np.zeros(len(code))
-        both = pair >= 0
-        share[both] = weights[context[both]] * m.pair_counts[pair[both]] / m.counts[context[both]]
-        logs = np.log10(np.where(frequent, mass * m.word_probability(counts) + share, mass))
-        base = np.where(frequent, np.log10((counts + 1) / (m.tokens + m.distinct + 1)), 0)
-        rows = batch.num_rows
-        sums = [np.bincount(row, x, rows) for x in (base, logs)]
+        counts = np.where(place >= 0, m.counts[place], 0) if len(m.words) else np.zeros(len(distinct), np.int64)
+        # Each token is the context of one other, so what it leaves to words can be added to its own estimate.
+        own = np.log10(m.word_probability(counts)) + np.log10(m.left_to_words(counts))
+        base = np.log10((counts + 1) / (m.tokens + m.distinct + 1))
+        rows, frequent = batch.num_rows, place[code] >= 0
+        pair = _pair_hashes(distinct[before], distinct[code])
+        at = _find(m.pairs, pair)
+        both = at >= 0
+        logs = np.bincount(row, own[code], rows) + np.bincount(row[both], m.bonuses[at[both]], rows)
         totals = [np.bincount(row, minlength=rows), np.bincount(row[frequent], minlength=rows)]
-        keys, tf = np.unique(row[~frequent] * len(distinct) + code[~frequent], return_counts=True)
-        rare_row, rare_code = np.divmod(keys, len(distinct))
         ids = batch["doc_id"].cast(pa.int64())
-        names = ["doc_id", "word", "tf", "n_tokens", "n_known", "base", "log"]
-        whole = pa.table([ids, pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.int64()), *map(pa.array, totals), *map(pa.array, sums)], names)
-        none = [pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-        rare = pa.table([ids.take(pa.array(rare_row)), pa.array(distinct[rare_code]), pa.array(tf), *none], names)
-        return pa.concat_tables([whole, rare]).combine_chunks()
-
-    schema = "doc_id long, word long, tf long, n_tokens long, n_known long, base double, log double"
+        names = ["doc_id", "key", "tf", "n_tokens", "n_known", "base", "log"]
+        # A text's own row counts no times; its key only spreads these rows over the join.
+        spread = np.random.default_rng(rows).integers(-(2**63), 2**63 - 1, rows)
+        whole = [ids, pa.array(spread), pa.array(np.zeros(rows, np.int64)), *map(pa.array, totals), pa.array(np.bincount(row, base[code], rows)), pa.array(logs)]
+        tables = [pa.table(whole, names)]
+        for of_row, keys in ((row[~frequent], distinct[code[~frequent]]), (row[~both], pair[~both])):
+            order = np.lexsort((keys, of_row))
+            of_row, keys = of_row[order], keys[order]
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (of_row[1:] != of_row[:-1]))) if len(keys) else order
+            tf = np.diff(np.append(first, len(keys)))
+            none = [pa.array(np.zeros(len(first), kind)) for kind in (np.int64, np.int64, float, float)]
+            tables.append(pa.table([ids.take(pa.array(of_row[first])), pa.array(keys[first]), pa.array(tf), *none], names))
+        return pa.concat_tables(tables).combine_chunks()
+
+    schema = "doc_id long, key long, tf long, n_tokens long, n_known long, base double, log double"
     parts = map_texts(documents.select("doc_id", "text"), score, schema)
-    counts = words.where(F.col("n") * WORD_SHARE < model.tokens).select("word", "n")
-    joined = parts.where("word is not null").join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    own = n / max(1, model.tokens) * model.word_weight + (1 - model.word_weight) / (model.distinct + 1)
-    rare = joined.select(
-        "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
-        F.when(n > 0, F.col("tf")).otherwise(0).alias("n_known"),
-        (F.col("tf") * F.log10((n + 1) / (model.tokens + model.distinct + 1))).alias("base"),
-        (F.col("tf") * F.log10(own)).alias("log"),
+    unseen = (1 - model.word_weight) / (model.distinct + 1)
+    left = F.get(F.array(*map(F.lit, (1 - model.pair_weights).tolist())), _bucket(F.col("n")))
+    own = F.col("n") / max(1, model.tokens) * model.word_weight + unseen
+    rare_words = words.where(F.col("n") * WORD_SHARE < model.tokens).select(
+        F.col("word").alias("key"), F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("more_base"), F.log10(own / unseen * left).alias("more")
+    )
+    rare_pairs = model.all_pairs.where(F.col("n") * PAIR_SHARE < model.tokens).select(
+        F.col("pair").alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("more_base"), F.col("bonus").alias("more")
+    )
+    joined = parts.join(rare_words.unionByName(rare_pairs), "key", "left")
+    more = lambda column: F.col("tf") * F.coalesce(column, F.lit(0))
+    return joined.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.col("n_known") + more("known")).alias("n_known"),
+        F.sum(F.col("base") + more("more_base")).alias("base_score"),
+        F.sum(F.col("log") + more("more")).alias("score"),
     )
-    whole = parts.where("word is null").select("doc_id", "n_tokens", "n_known", "base", "log")
-    sums = {"n_tokens": "n_tokens", "n_known": "n_known", "base": "base_score", "log": "score"}
-    return whole.unionByName(rare).groupBy("doc_id").agg(*(F.sum(a).alias(b) for a, b in sums.items()))

@@ -197,6 +197,27 @@ def test_word_model_probabilities_sum_to_one(spark):
     assert abs(model.word_probability(counts).sum() - 1) < 1e-9
 
 
+@pytest.mark.parametrize("share", [10**6, 40])
+def test_word_model_uses_all_pairs(spark, monkeypatch, share):
+    # With a low share, nearly all words and pairs are too rare to be sent to the tasks.
+    monkeypatch.setattr(lm_scoring, "WORD_SHARE", share)
+    monkeypatch.setattr(lm_scoring, "PAIR_SHARE", share)
+    texts = {i: f"{prose(i % 9, 30)} new{i} the the end" for i in range(50)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    training = rows.where("doc_id < 40").withColumn("tuning", F.col("doc_id") % 5 == 0)
+    words = lm_scoring.stored(lm_scoring.count_words(training))
+    model = lm_scoring.learn(training, words)
+    tokens = {i: ["\n", *words_of(text.replace("É", "\0").lower().replace("\0", "É")), "\n"] for i, text in texts.items()}
+    n = collections.Counter(w for i in range(40) for w in tokens[i][1:])
+    pairs = collections.Counter(p for i in range(40) for p in zip(tokens[i], tokens[i][1:], strict=False))
+    for r in lm_scoring.score_texts(rows, words, model).collect():
+        expected = 0.0
+        for context, word in zip(tokens[r.doc_id], tokens[r.doc_id][1:], strict=False):
+            weight = model.pair_weights[int(np.log2(n[context]))] if n[context] else 0
+            expected += np.log10(weight * pairs[context, word] / max(1, n[context]) + (1 - weight) * model.word_probability(n[word]))
+        assert abs(r.score - expected) < 1e-6 and r.n_known == sum(n[w] > 0 for w in tokens[r.doc_id][1:])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, f"{prose(i, 60)} {'awful idiotic' if i % 3 == 0 else 'kind'} {prose(i + 1, 20)}", int(i % 3 == 0)) for i in range(300)]
     texts = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")
