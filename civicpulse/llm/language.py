@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -35,12 +36,19 @@ def language_tag(declared: Column) -> Column:
 def learn_ngrams(texts: DataFrame, max_texts: int = 4000, min_texts: int = 5) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each hashed n-gram in each.
 
-    Learned from at most ``max_texts`` texts with a declared language, those
-    whose hashed text comes first; languages with fewer than ``min_texts`` of
-    them can't be told.
+    Languages are those that at least ``min_texts`` of all texts declare. Each
+    is learned from its texts, or from about ``max_texts`` of them that a hash
+    of the whole row picks.
     """
-    tagged = texts.select(language_tag(F.col("declared")).alias("tag"), "text").where("tag is not null and text is not null")
-    chosen = tagged.orderBy(F.xxhash64("text"), "tag").limit(max_texts)
+    tag = language_tag(F.col("declared")).alias("tag")
+    tagged = texts.select(tag, "text", F.xxhash64(*texts.columns).alias("chance")).where("tag is not null and text is not null")
+    sizes = {row["tag"]: row["count"] for row in tagged.groupBy("tag").count().where(F.col("count") >= min_texts).collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return [], np.zeros((0, 1 << BITS), "f4")
+    limits = [(tag, int(min(1, max_texts / n) * (2**63 - 1))) for tag, n in sizes.items()]
+    shares = texts.sparkSession.createDataFrame(limits, "tag string, below long")
+    chosen = tagged.join(F.broadcast(shares), "tag").where(F.col("chance").bitwiseAND(2**63 - 1) <= F.col("below")).select("tag", "text")
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = batch_words(batch["text"])
@@ -50,19 +58,15 @@ def learn_ngrams(texts: DataFrame, max_texts: int = 4000, min_texts: int = 5) ->
         found = []
         for tag in range(len(tags.dictionary)):
             times = np.bincount(words.code[of_row[words.row] == tag], minlength=len(words.distinct))
-            found.append(np.bincount(feature, times[word], 1 << BITS))
-        n = np.bincount(of_row, minlength=len(found))
-        counts = pa.array([x.astype(np.float64) for x in found], pa.list_(pa.float64()))
-        return pa.RecordBatch.from_arrays([tags.dictionary, pa.array(n), counts], ["tag", "n", "counts"])
-
-    by_tag: dict[str, list] = {}
-    for row in map_texts(chosen, count, "tag string, n long, counts array<double>").toArrow().to_batches():
-        for tag, n, counts in zip(row["tag"].to_pylist(), row["n"].to_pylist(), row["counts"], strict=True):
-            total = by_tag.setdefault(tag, [0, np.zeros(1 << BITS)])
-            total[0] += n
-            total[1] += counts.values.to_numpy()
-    languages = sorted(tag for tag, (n, _) in by_tag.items() if n >= min_texts)
-    counts = np.array([by_tag[tag][1] for tag in languages]).reshape(len(languages), 1 << BITS) + 0.1
+            found.append(np.bincount(feature, times[word], 1 << BITS).astype(np.int64))
+        tag, feature = np.nonzero(np.stack(found))
+        columns = [tags.dictionary.take(pa.array(tag)), pa.array(feature), pa.array(np.stack(found)[tag, feature])]
+        return pa.RecordBatch.from_arrays(columns, ["tag", "feature", "n"])
+
+    counted = map_texts(chosen, count, "tag string, feature long, n long").groupBy("tag", "feature").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.full((len(languages), 1 << BITS), 0.1)
+    place = pc.index_in(counted["tag"], pa.array(languages, counted["tag"].type)).to_numpy()
+    counts[place, counted["feature"].to_numpy()] += counted["n"].to_numpy()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype("f4")
 
 
@@ -98,13 +102,16 @@ def identify(texts: DataFrame, keys: list[str], strength: float = 20.0, max_text
     address), ``domain`` and ``host``; any may be null and then says nothing.
     ``strength`` is how many texts a parent's distribution counts as. A text
     without words has no language and isn't identified, nor is one whose best
-    language has a probability of less than a half.
+    language has a probability of less than a half. If the texts are too few to
+    learn any language from, those with words count as identified, and their
+    language is the declared one.
     """
     languages, logs = learn_ngrams(texts, max_texts)
     size = len(languages)
     if not size:
-        none = F.lit(None)
-        return texts.select(*keys, none.cast("string").alias("language"), none.cast("double").alias("probability"), F.lit(False).alias("identified"))
+        written = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        declared = F.when(written, language_tag(F.col("declared")))
+        return texts.select(*keys, declared.alias("language"), F.lit(None).cast("double").alias("probability"), written.alias("identified"))
     evidence = ["declared", "suffix", "domain", "host"]
     tagged = texts.withColumn("declared", language_tag(F.col("declared")))
     likely = F.when(F.col("likelihood").isNotNull(), F.array_position("likelihood", F.array_max("likelihood")).cast("int") - 1)

@@ -238,6 +238,19 @@ def test_language_evidence_is_fused(spark):
     assert not found[101].identified and not found[102].identified and len(found) == len(rows)
 
 
+def test_rare_languages_are_learned_and_small_tables_kept(spark):
+    danish = "huset ligger på bakken og ikke ved siden af den anden gård"
+    english = "the house on the hill and not with that other thing over there"
+    rows = [(i, f"{english} {i}", "en", None) for i in range(2000)] + [(5000 + i, f"{danish} {i}", "da", None) for i in range(8)]
+    texts = language.document_evidence(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    found = {r.doc_id: r.language for r in language.identify(texts, ["doc_id"], max_texts=100).collect()}
+    assert all(found[i] == ("da" if i >= 5000 else "en") for i in found)
+    few = texts.where("doc_id < 3").unionByName(texts.where("doc_id = 4").withColumn("text", F.lit(" ")))
+    assert {(r.doc_id, r.language, r.identified) for r in language.identify(few, ["doc_id"]).collect()} == {
+        (0, "en", True), (1, "en", True), (2, "en", True), (4, None, False),
+    }
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("doc_id < 0")
     benchmark = spark.createDataFrame([(7, PASSAGE)], "item_id long, text string")
