@@ -162,6 +162,35 @@ def test_leaks_are_found_with_edits(spark, documents):
     assert {(r.doc_id, r.edits) for r in decontamination.leaks(edited, benchmark).collect()} == {(7, 2), (8, 2)}
 
 
+def test_most_leaks_with_as_many_edits_as_allowed_are_found(spark):
+    chance = np.random.default_rng(3)
+    items, texts = [], []
+    for i in range(150):
+        # Invented words; the shortest items have 81 bytes.
+        item = "".join(chance.choice(list("abcdefghilmnoprstu    "), 81 + i)).replace("  ", " a").strip().ljust(81, "z")
+        edited = list(item)
+        for _ in range(len(item) // 5):
+            place, letter = chance.integers(len(edited)), chance.choice(list("abcdefgh"))
+            edited[place : place + chance.integers(2)] = [letter] * chance.integers(2)
+        items.append((i, item))
+        texts.append((i, f"{prose(i, 20)} {''.join(edited)} {prose(i + 1, 20)}"))
+    expected = {i for (i, item), (_, text) in zip(items, texts, strict=True) if decontamination.passage_edits(item.encode(), text.lower().encode())[0] <= len(item) // 5}
+    found = decontamination.leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {r.doc_id for r in found.collect() if r.doc_id == r.item_id}
+    assert len(expected) > 140 and found <= expected
+    for group in (range(50), range(150)):
+        assert len(found & set(group)) >= 0.9 * len(expected & set(group))
+
+
+def test_short_items_are_found_whole(spark):
+    texts = [(1, "So: who  ate it?"), (2, "Who\tate it? Nobody."), (3, "Who ate its?"), (4, "xwho ate it?"), (5, "Who ate it?"), (6, "say Why now")]
+    items = [(7, "who ate it?"), (8, "why"), (9, " "), (10, "who ate it")]
+    found = decontamination.leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.edits, r.end) for r in found.collect()} == {
+        (2, 7, 0, 11), (5, 7, 0, 11), (6, 8, 0, 7), (2, 10, 0, 10), (5, 10, 0, 10),
+    }
+
+
 def test_archives_round_trip_and_salvage(spark, scratch_dir):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", (text or "").encode() if text is not None else None) for i, text in enumerate(TEXTS)], "page_id long, url string, payload binary")
     folder = os.path.join(scratch_dir, "archives")
