@@ -151,7 +151,7 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
 def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Those of the stored class pairs ``(a, b)`` whose shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    chosen = stored(wanted.join(representatives, "class_id").select("class_id", "doc_id"))
+    chosen = stored(wanted.join(representatives, "class_id").select("class_id", "doc_id", "several"))
     slot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS) + 1
     parts = (
         chosen.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
@@ -168,14 +168,20 @@ def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame,
         inside = passing.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0
         batch = batch.filter(pa.array(inside))
         row, found = shingles(batch["text"])
+        signature = np.zeros(batch.num_rows, np.uint64)
+        np.add.at(signature, row, _spread(found))
         part = row * FRAGMENTS + (found * np.uint64(FRAGMENTS) >> np.uint64(48)).astype(np.int64)
         begins = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(part)), pa.int32()), pa.array(found.view(np.int64)))
         ids = batch["doc_id"].cast(pa.int64()).take(pa.array(part[begins] // FRAGMENTS))
-        return pa.RecordBatch.from_arrays([ids, pa.array(part[begins] % FRAGMENTS), lists], ["doc_id", "fragment", "shingles"])
-
-    parts = map_texts(documents.select("doc_id", slot.alias("slot"), "text"), fragments, "doc_id long, fragment long, shingles array<long>")
-    sets = stored(parts.join(chosen, "doc_id").select("class_id", "fragment", "shingles"))
+        columns = [ids, pa.array(signature.view(np.int64)[part[begins] // FRAGMENTS]), pa.array(part[begins] % FRAGMENTS), lists]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "class_id", "fragment", "shingles"])
+
+    parts = map_texts(documents.select("doc_id", slot.alias("slot"), "text"), fragments, "doc_id long, class_id long, fragment long, shingles array<long>")
+    found = stored(parts.join(chosen, ["doc_id", "class_id"]).select("class_id", "fragment", "shingles", "several"))
+    # A row can be repeated with its id; only classes of several rows need a look.
+    repeated = found.where("several").dropDuplicates(["class_id", "fragment"])
+    sets = found.where("not several").unionByName(repeated)
     left, right = (sets.select(F.col("class_id").alias(x), "fragment", F.col("shingles").alias(f"of_{x}")) for x in "ab")
     overlap = (
         pairs.join(left, "a")
@@ -203,7 +209,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     classes = _classes(documents)
     filled = classes.where("n_shingles > 0")
-    representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), (F.count("*") > 1).alias("several")))
     shared = stored(_shared_firsts(documents, percent))
 
     # First every member of a shingle's list against a few of them.

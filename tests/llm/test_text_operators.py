@@ -155,6 +155,14 @@ def test_near_duplicates_in_a_large_group_around_the_limit(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(rows).collect()} == expected
 
 
+def test_near_duplicates_with_repeated_rows(spark):
+    # Half similar texts, each with its row repeated, and one id with two texts.
+    start, one, other = prose(1, 100), prose(2, 30), prose(3, 30)
+    rows = [(1, f"{start} {one}")] * 3 + [(2, f"{start} {other}")] * 2 + [(3, f"{start} {one} end"), (3, prose(4, 90))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1)] * 3 + [(2, 2)] * 2 + [(3, 1), (3, 3)]
+
+
 def test_leaks_are_found_with_edits(spark, documents):
     benchmark = spark.createDataFrame([(7, PASSAGE), (8, None), (9, "short"), (10, prose(99, 30))], "item_id long, text string")
     assert {(r.doc_id, r.item_id, r.edits) for r in decontamination.leaks(documents, benchmark).collect()} == {(7, 7, 0), (8, 7, 0)}
