@@ -24,10 +24,11 @@ def character_ngrams(words: pa.Array, sizes: tuple[int, ...], bits: int) -> tupl
     left = ends[word] - np.arange(len(text))  # bytes up to the word's end
     found_words, features = [], []
     rolling = np.zeros(len(text), np.uint64)
-    for n in range(1, max(sizes) + 1):
+    for n in range(1, min(max(sizes), len(text)) + 1):
         rolling[: len(text) - n + 1] = (rolling[: len(text) - n + 1] + text[n - 1 :] + np.uint64(1)) * MULTIPLIER
         if n in sizes:
             inside = left >= n
             found_words.append(word[inside])
             features.append((rolling[inside] ^ np.uint64(n)) * MULTIPLIER >> np.uint64(64 - bits))
-    return np.concatenate(found_words), np.concatenate(features).astype(np.int64)
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *found_words]), np.concatenate([none.astype(np.uint64), *features]).astype(np.int64)

@@ -2,8 +2,9 @@
 
 Each n-gram is scaled by its naive Bayes log-count ratio, the logarithm of how
 much more often toxic texts hold it than others; a logistic regression on the
-scaled features then gives the score. A text counts each distinct word once,
-so a word's share of the score is worked out once per batch.
+scaled features then gives the score. A text has each n-gram once for every
+distinct word that holds it, so a word's share of the score is worked out once
+per batch.
 """
 
 from __future__ import annotations
@@ -36,17 +37,23 @@ def _distinct_per_text(words: BatchWords) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(words.row.astype(np.int64) * size + words.code), size)
 
 
-def _features(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The distinct hashed n-grams of each text."""
-    words = batch_words(batch["text"])
+def text_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, feature)`` of the hashed n-grams of each text's distinct words, ordered by row."""
+    words = batch_words(texts)
     row, code = _distinct_per_text(words)
     word, feature = character_ngrams(words.distinct, SIZES, BITS)
-    firsts = np.searchsorted(word, np.arange(len(words.distinct) + 1))
-    sizes = np.diff(firsts)[code]
-    at = np.repeat(firsts[code] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    pairs = np.unique(np.repeat(row, sizes) << BITS | feature[at])
-    offsets = np.searchsorted(pairs >> BITS, np.arange(batch.num_rows + 1))
-    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pairs & (1 << BITS) - 1, pa.int32()))
+    feature = feature[np.argsort(word, kind="stable")]
+    sizes = np.bincount(word, minlength=len(words.distinct))
+    firsts, taken = (np.cumsum(sizes) - sizes)[code], sizes[code]
+    at = np.repeat(firsts - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())
+    return np.repeat(row, taken), feature[at]
+
+
+def _features(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The n-grams of each labelled text."""
+    row, feature = text_ngrams(batch["text"])
+    offsets = np.searchsorted(row, np.arange(batch.num_rows + 1))
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(feature, pa.int32()))
     return pa.RecordBatch.from_arrays([batch["toxic"].cast(pa.int32()), lists], ["toxic", "features"])
 
 
@@ -56,9 +63,12 @@ def fit(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, steps: int = 30
     if not len(toxic) or toxic.min() == toxic.max():
         share = (toxic.sum() + 1) / (len(toxic) + 2)
         return LinearModel(weights.astype("f4"), float(np.log(share / (1 - share))))
-    marked = toxic[row] > 0
-    inside = np.bincount(feature[marked], minlength=1 << BITS)
-    outside = np.bincount(feature[~marked], minlength=1 << BITS)
+    # The ratio compares how many texts of each kind hold an n-gram.
+    held = np.unique(row.astype(np.int64) << BITS | feature)
+    marked = toxic[held >> BITS] > 0
+    held &= (1 << BITS) - 1
+    inside = np.bincount(held[marked], minlength=1 << BITS)
+    outside = np.bincount(held[~marked], minlength=1 << BITS)
     ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((outside + 1) / ((1 - toxic).sum() + 2))
     ratio[inside + outside < 3] = 0
     telling = np.abs(ratio[feature]) > 0.5  # others hardly move a score, and are most of the pairs
@@ -77,16 +87,19 @@ def fit(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, steps: int = 30
     return LinearModel((weights * ratio).astype("f4"), bias)
 
 
-def train(documents: DataFrame, labels: DataFrame, max_texts: int = 6000) -> LinearModel:
+def train(documents: DataFrame, labels: DataFrame, max_texts: int = 6000, max_bytes: int = 32_000) -> LinearModel:
     """Fits the classifier on at most ``max_texts`` labelled texts, those whose hashed ids come first.
 
-    Labels other than 0 and 1, and labels of absent texts, are left out.
-    Without both kinds of label the score is the share of toxic ones.
+    The n-grams of these texts are fitted on the driver, so texts of more than
+    ``max_bytes`` are scored but not learned from. Labels other than 0 and 1,
+    and labels of absent texts, are left out; a label or text that is repeated
+    counts again. Without both kinds of label the score is the share of toxic ones.
     """
     chosen = (
         labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(max_texts)
     )
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    short = documents.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
+    texts = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     found = map_texts(texts, _features, "toxic int, features array<int>").toArrow()
     lists = found["features"].combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
@@ -96,7 +109,10 @@ def train(documents: DataFrame, labels: DataFrame, max_texts: int = 6000) -> Lin
 
 
 def score_texts(documents: DataFrame, model: LinearModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every text; a null or empty text gets the score of no evidence."""
+    """``doc_id`` and ``score`` (0 to 1) of every text; a null or empty text gets the score of no evidence.
+
+    Repeated rows each get a row.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
