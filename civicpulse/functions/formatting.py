@@ -57,10 +57,15 @@ def plate_form(c: Column | str) -> Column:
     return F.upper(_strip(_col(c)))
 
 
-def type_form(c: Column | str) -> Column:
-    """A request type's comparison form.
+def text_form(c: Column | str) -> Column:
+    """The comparison form of texts that people type, such as addresses and request types.
 
     Surrounding white space removed, each inner run of white space (the
     no-break space included) made one ordinary space, Unicode upper case.
     """
     return F.upper(_strip(F.regexp_replace(_col(c), rf"{WHITE_SPACE}+", " ")))
+
+
+def type_form(c: Column | str) -> Column:
+    """A request type's comparison form."""
+    return text_form(c)

@@ -15,12 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse.plans import lookups, quality, rankings, refresh, reports, series, sketches, timeliness
-from civicpulse.schema import PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
+from civicpulse.plans import (
+    forecast,
+    lookups,
+    places,
+    plates,
+    quality,
+    rankings,
+    records,
+    refresh,
+    reports,
+    series,
+    sketches,
+    timeliness,
+)
+from civicpulse.schema import DEFAULT_RANGE_END, DEFAULT_RANGE_START, PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
 from civicpulse.sources.exports import read_series_csv, write_csv
-from civicpulse.sources.feeds import feed_table_paths, load_request_rows, read_raw_feeds
+from civicpulse.sources.database import report_database
+from civicpulse.sources.feeds import feed_table_paths, load_located_rows, load_request_rows, read_raw_feeds
+from civicpulse.sources.parts import PartStore
 from civicpulse.sources.store import ReportStore, scratch_folder
-from civicpulse.streaming.jobs import append_request_rows, maintain_reports, merge_stream_into_reports
+from civicpulse.streaming.jobs import (
+    add_stream_to_reports,
+    append_request_rows,
+    merge_stream_into_reports,
+    settle_reports,
+    streamed_report,
+)
 from civicpulse.streaming.sources import request_row_stream
 
 # Example arguments of the lookup jobs.
@@ -162,6 +183,7 @@ def _store(spark: SparkSession, store: str | None, label: str) -> ReportStore:
 
 
 REQUEST_ROWS_TABLE = "requestRows"
+FILLED_ROWS_TABLE = "filledRequestRows"
 PROFILE_TABLE = "feedProfile"
 QUARANTINE_TABLE = "unparsedValues"
 QUARANTINE_SCHEMA = T.StructType([
@@ -258,6 +280,76 @@ def type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.type_variants(_rows(spark, tables_dir))
 
 
+def plate_report_normalized(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Complaints per plate regardless of case and surrounding white space, largest first."""
+    return plates.plate_report_normalized(_plates(spark, tables_dir, store))
+
+
+def plate_misreads(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Pairs of plates that differ by one character, likely one vehicle whose complaints are split."""
+    return plates.plate_misreads(_plates(spark, tables_dir, store))
+
+
+# -- records ----------------------------------------------------------------
+
+def request_records(spark: SparkSession, tables_dir: str, store: str | None = None,
+                    extract: str | None = None) -> DataFrame:
+    """Merges the tables as one more extract into the stored records; one current record per request.
+
+    ``extract`` names the extract, by default after its folder; merging it again replaces it.
+    """
+    target = PartStore(spark, store or scratch_folder(spark, "records"))
+    return records.merge_extract(target, extract or tables_dir, _rows(spark, tables_dir))
+
+
+def publish_reports(spark: SparkSession, tables_dir: str, data_format: str | None = None,
+                    options: dict[str, str] | None = None, store: str | None = None) -> DataFrame:
+    """Runs the refresh into a database that a Spark data source writes, and loads the reports back.
+
+    ``data_format`` and ``options`` name the database; without them the
+    library's own data source keeps one under ``store``.
+    """
+    work = _store(spark, store, "publish")
+    if data_format is None:
+        source = report_database(f"{work.root}/_database")
+        spark.dataSource.register(source)
+        data_format, options = source.name(), {"database": "service-requests"}
+    return refresh.publish_reports(_rows(spark, tables_dir), work, data_format, options or {})
+
+
+# -- places -----------------------------------------------------------------
+
+def requests_per_ward_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per creation day and ward over all feeds, largest first."""
+    return places.requests_per_ward_day(load_located_rows(spark, tables_dir, places=["ward"]))
+
+
+def map_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per map cell and feed at three zoom levels."""
+    return places.map_cells(load_located_rows(spark, tables_dir, places=["latitude", "longitude"]))
+
+
+def address_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests about the same problem at one address grouped into incidents."""
+    return places.address_incidents(load_located_rows(spark, tables_dir, places=["street_address"]))
+
+
+def fill_missing_areas(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stores the request rows with missing service areas and wards taken from their address; returns them."""
+    target = _store(spark, store, "request-rows")
+    target.write(FILLED_ROWS_TABLE, places.fill_missing_areas(
+        load_located_rows(spark, tables_dir, places=["street_address", "ward"])))
+    return target.read(FILLED_ROWS_TABLE)
+
+
+# -- forecast ---------------------------------------------------------------
+
+def forecast_requests(spark: SparkSession, tables_dir: str, first: str = DEFAULT_RANGE_START,
+                      last: str = DEFAULT_RANGE_END) -> DataFrame:
+    """Four weeks of daily requests per feed forecast from the days up to ``last``, beside what came."""
+    return forecast.forecast_requests(_rows(spark, tables_dir), _dt.date.fromisoformat(first), _dt.date.fromisoformat(last))
+
+
 # -- timeliness -------------------------------------------------------------
 
 def open_backlog_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,51 +448,57 @@ def stream_load_feeds(spark: SparkSession, tables_dir: str, store: str | None =
 
 
 def _maintained(spark: SparkSession, tables_dir: str, definitions, tables, store: str | None,
-                stateless: bool) -> ReportStore:
-    target = _store(spark, store, "stream-reports")
+                merge: bool) -> ReportStore | PartStore:
+    root = store or scratch_folder(spark, "stream-reports")
     rows = request_row_stream(spark, feed_table_paths(tables_dir, tables))
-    start = merge_stream_into_reports if stateless else maintain_reports
+    target, start = (ReportStore, merge_stream_into_reports) if merge else (PartStore, add_stream_to_reports)
+    target = target(spark, root)
     # A checkpoint belongs to one query, so each set of reports and mode has its own.
-    name = "-".join([*(d.name for d in definitions), "merged" if stateless else "kept"])
+    name = "-".join([*(d.name for d in definitions), "merged" if merge else "added"])
     query = start(rows, target, f"{target.root}/_checkpoints/{name}", definitions)
     query.awaitTermination()
     return target
 
 
-def _maintained_report(spark, tables_dir, definition, tables, store, stateless) -> DataFrame:
-    target = _maintained(spark, tables_dir, [definition], tables, store, stateless)
-    return reports.ordered(refresh.read_report(target, definition), definition)
+def _maintained_report(spark, tables_dir, definition, tables, store, merge) -> DataFrame:
+    target = _maintained(spark, tables_dir, [definition], tables, store, merge)
+    stored = refresh.read_report(target, definition) if merge else streamed_report(target, definition)
+    return reports.ordered(stored, definition)
 
 
-# ``stateless=True`` merges each micro-batch into the stored reports instead
-# of keeping the counts in the streaming state store.
+# Each micro-batch is stored as a part of its own, which reading adds up.
+# ``merge=True`` merges it into the whole stored reports instead, so that
+# lookups can read them at any time, but then every micro-batch rewrites them.
 
 def stream_requests_per_type_day(spark: SparkSession, tables_dir: str, store: str | None = None,
-                                 stateless: bool = False) -> DataFrame:
+                                 merge: bool = False) -> DataFrame:
     """Requests per creation day and type, kept current from streamed feeds."""
-    return _maintained_report(spark, tables_dir, reports.TYPE_DAY, None, store, stateless)
+    return _maintained_report(spark, tables_dir, reports.TYPE_DAY, None, store, merge)
 
 
 def stream_completed_per_day(spark: SparkSession, tables_dir: str, store: str | None = None,
-                             stateless: bool = False) -> DataFrame:
+                             merge: bool = False) -> DataFrame:
     """Completed requests per day, kept current from streamed feeds."""
-    return _maintained_report(spark, tables_dir, reports.COMPLETED_DAY, None, store, stateless)
+    return _maintained_report(spark, tables_dir, reports.COMPLETED_DAY, None, store, merge)
 
 
 def stream_complaints_per_plate(spark: SparkSession, tables_dir: str, store: str | None = None,
-                                stateless: bool = False) -> DataFrame:
+                                merge: bool = False) -> DataFrame:
     """Complaints per plate, kept current from the streamed vehicle table."""
-    return _maintained_report(spark, tables_dir, reports.PLATES, PLATE_TABLES, store, stateless)
+    return _maintained_report(spark, tables_dir, reports.PLATES, PLATE_TABLES, store, merge)
 
 
 def stream_requests_per_ssa_day(spark: SparkSession, tables_dir: str, store: str | None = None,
-                                stateless: bool = False) -> DataFrame:
+                                merge: bool = False) -> DataFrame:
     """Requests per creation day and SSA, kept current from the four streamed SSA tables."""
-    return _maintained_report(spark, tables_dir, reports.SSA_DAY, SSA_TABLES, store, stateless)
+    return _maintained_report(spark, tables_dir, reports.SSA_DAY, SSA_TABLES, store, merge)
 
 
 def stream_refresh_reports(spark: SparkSession, tables_dir: str, store: str | None = None,
-                           stateless: bool = False) -> DataFrame:
+                           merge: bool = False) -> DataFrame:
     """All four stored reports kept current by one streaming query; row count per report."""
-    target = _maintained(spark, tables_dir, reports.DEFINITIONS, None, store, stateless)
+    target = _maintained(spark, tables_dir, reports.DEFINITIONS, None, store, merge)
+    if not merge:
+        parts, target = target, ReportStore(spark, target.root)
+        settle_reports(parts, target)
     return refresh.refresh_summary(target)

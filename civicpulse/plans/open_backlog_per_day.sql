@@ -1,5 +1,5 @@
 -- uses: request_rows
--- Per feed and day: requests opened, closed and open at the end of the day; gaps of over 366 days stay open.
+-- Per feed and day: requests opened, closed and open at the end of each day.
 WITH intervals AS (
   SELECT feed, created_date,
          CASE WHEN completed_date IS NOT NULL THEN greatest(completed_date, created_date)
@@ -20,7 +20,7 @@ spans AS (
 ),
 days AS (
   SELECT feed, CAST(unnest(generate_series(
-    day, CASE WHEN next_day - day <= 366 THEN next_day - 1 ELSE day END, INTERVAL 1 DAY)) AS DATE) AS day
+    day, coalesce(next_day - 1, day), INTERVAL 1 DAY)) AS DATE) AS day
   FROM spans
 )
 SELECT d.feed, d.day,

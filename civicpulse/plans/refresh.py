@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicpulse.operators.aggregates import merge_counts
 from civicpulse.plans.reports import (
@@ -31,7 +32,14 @@ from civicpulse.plans.reports import (
     all_report_counts,
     split_report,
 )
-from civicpulse.sources.exports import read_json_lines, report_documents, write_json_lines
+from civicpulse.schema import ReportInfo
+from civicpulse.sources.exports import (
+    read_connector,
+    read_json_lines,
+    report_documents,
+    write_connector,
+    write_json_lines,
+)
 from civicpulse.sources.store import ReportStore
 
 
@@ -115,3 +123,33 @@ def export_documents(store: ReportStore, folder: str,
     ])
     write_json_lines(documents, folder, partition_by="report")
     return read_json_lines(store.spark, folder).select("report", "document")
+
+
+def common_rows(df: DataFrame, info: ReportInfo) -> DataFrame:
+    """A report's rows in the columns that all reports share: ``report, day, item, total``.
+
+    ``day`` and ``item`` are null where the report has no day or nothing but days.
+    """
+    slots = {"day": F.lit(None).cast("date"), "item": F.lit(None).cast("string")}
+    for f in info.schema.fields:
+        if f.name != info.count_column:
+            slots["day" if isinstance(f.dataType, T.DateType) else "item"] = F.col(f.name)
+    return df.select(F.lit(info.name).alias("report"), slots["day"].alias("day"),
+                     slots["item"].cast("string").alias("item"), F.col(info.count_column).alias("total"))
+
+
+def publish_reports(rows: DataFrame, store: ReportStore, data_format: str, options: dict[str, str],
+                    reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
+    """Computes every report, saves it through a Spark data source and loads all of them back.
+
+    ``data_format`` and ``options`` name the database; the option ``report``
+    names each report there, whose earlier contents are replaced.  ``store``
+    only holds the counts while they are saved.  Returns ``common_rows``.
+    """
+    counts = _counts_once(rows, reports, store)
+    published = []
+    for r in reports:
+        named = {**options, "report": r.name}
+        write_connector(split_report(counts, r), data_format, named)
+        published.append(common_rows(read_connector(store.spark, data_format, named, r.info), r.info))
+    return reduce(DataFrame.unionByName, published)

@@ -170,6 +170,11 @@ def all_report_counts(rows: DataFrame, reports: Sequence[ReportDefinition] = DEF
             .agg(F.sum("w").cast("long").alias("n")))
 
 
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Sums count tables of ``all_report_counts`` that were stacked; groups with a count of 0 stay."""
+    return counts.groupBy("report", *SLOT_TYPES).agg(F.sum("n").cast("long").alias("n")).select(*COUNTS_SCHEMA.names)
+
+
 def split_report(counts: DataFrame, report: ReportDefinition) -> DataFrame:
     """One report's rows, in its own columns, out of ``all_report_counts``."""
     return (counts.where(F.col("report") == report.name)

@@ -6,8 +6,8 @@ by it.  Each request contributes +1 on its creation day and -1 on its
 completion day; one aggregation sums these changes per (feed, day),
 and a running sum over each feed's days gives the backlog.  The running sum
 works on the per-day table, whose size is bounded by feeds times calendar
-days, never by the number of requests.  Days without changes are filled in
-up to ``MAX_GAP_DAYS`` in a row; longer gaps stem from mistyped years.
+days, never by the number of requests.  Every day between a feed's first and last
+change has a row, also in the long gaps that mistyped years leave.
 
 ``completion_days_per_type`` summarises days from creation to completion
 per request type with approximate percentiles (Spark's mergeable quantile
@@ -23,7 +23,6 @@ from civicpulse.operators.filters import status_prefix
 from civicpulse.schema import COMPLETED_STATUS_PREFIX
 
 PERCENTILE_ACCURACY = 10_000
-MAX_GAP_DAYS = 366
 
 
 def open_backlog_per_day(rows: DataFrame) -> DataFrame:
@@ -55,8 +54,7 @@ def open_backlog_per_day(rows: DataFrame) -> DataFrame:
         F.lead("day").over(by_day).alias("next_day"),
     )
     # Days without changes until the next change keep the running count.
-    near = F.datediff("next_day", "day") <= MAX_GAP_DAYS
-    last = F.when(near, F.date_sub("next_day", 1)).otherwise(F.col("day"))
+    last = F.coalesce(F.date_sub("next_day", 1), F.col("day"))
     filled = marked.select("feed", "day", "opened", "closed", "open_requests",
                            F.explode(F.sequence("day", last)).alias("on"))
     same = F.col("on") == F.col("day")

@@ -120,6 +120,14 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("license_plate", T.StringType(), True),
 ])
 
+# Where a request arose, as columns that every feed table has; jobs about places read them as well.
+PLACE_SCHEMA = T.StructType([
+    T.StructField("street_address", T.StringType(), True),
+    T.StructField("ward", T.IntegerType(), True),
+    T.StructField("latitude", T.DoubleType(), True),
+    T.StructField("longitude", T.DoubleType(), True),
+])
+
 # ---------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from civicpulse.functions.parsing import blank_to_null, parse_day, parse_ssa
 from civicpulse.schema import (
     FEED_TABLES,
     FEED_TABLES_BY_NAME,
+    PLACE_SCHEMA,
     RAW_COLUMNS,
     FeedSchemaError,
     FeedTable,
@@ -82,22 +83,26 @@ def select_raw(df: DataFrame, table: FeedTable, source: str, keep: Iterable[str]
     return df.select(*cols, *[F.col(f"`{k}`") for k in keep])
 
 
-def read_feed_table(spark: SparkSession, path: str, table: FeedTable | str) -> DataFrame:
+def read_feed_table(spark: SparkSession, path: str, table: FeedTable | str,
+                    keep: Iterable[str] = ()) -> DataFrame:
     """Raw request rows of one Parquet feed table.
 
     The footer schema is only used to check the columns and their types; the
     scan itself uses a declared schema of the used columns, so nothing else is
-    read.
+    read.  Columns named in ``keep`` are read too and follow unchanged.
     """
     table = FEED_TABLES_BY_NAME[table] if isinstance(table, str) else table
+    keep = tuple(keep)
     file_schema = spark.read.parquet(path).schema
     present = check_columns(file_schema.fieldNames(), table, table.name)
+    if absent := [c for c in keep if c.lower() not in present]:
+        raise FeedSchemaError(f"{table.name}: missing column(s) {', '.join(absent)}")
     by_name = {f.name: f for f in file_schema.fields}
     declared = T.StructType([
         T.StructField(by_name[present[c.lower()]].name, by_name[present[c.lower()]].dataType, True)
-        for c in table.used_columns if c.lower() in present
+        for c in (*table.used_columns, *keep) if c.lower() in present
     ])
-    return select_raw(spark.read.schema(declared).parquet(path), table, table.name)
+    return select_raw(spark.read.schema(declared).parquet(path), table, table.name, keep)
 
 
 def read_feed_csv(spark: SparkSession, folder: str, table: FeedTable | str, **options: str) -> DataFrame:
@@ -127,7 +132,8 @@ def union_raw(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def read_raw_feeds(spark: SparkSession, paths: Mapping[str, str],
-                   catalog: Mapping[str, FeedTable] = FEED_TABLES_BY_NAME) -> DataFrame:
+                   catalog: Mapping[str, FeedTable] = FEED_TABLES_BY_NAME,
+                   keep: Iterable[str] = ()) -> DataFrame:
     """Raw request rows of every Parquet table in ``paths`` (table name -> path).
 
     ``catalog`` describes each table (its feed and optional columns); another
@@ -137,7 +143,7 @@ def read_raw_feeds(spark: SparkSession, paths: Mapping[str, str],
     """
     items = list(paths.items())
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        parts = list(pool.map(lambda item: read_feed_table(spark, item[1], catalog[item[0]]), items))
+        parts = list(pool.map(lambda item: read_feed_table(spark, item[1], catalog[item[0]], keep), items))
     return union_raw(parts)
 
 
@@ -147,11 +153,13 @@ def read_raw_feeds_csv(spark: SparkSession, folders: Mapping[str, str],
     return union_raw(read_feed_csv(spark, f, catalog[name], **options) for name, f in folders.items())
 
 
-def to_request_rows(raw: DataFrame) -> DataFrame:
+def to_request_rows(raw: DataFrame, keep: Mapping[str, T.DataType] | None = None) -> DataFrame:
     """Parses raw request rows into typed request rows.
 
     Texts are kept as written except that empty text becomes null; days and
     SSA codes that do not follow the rules become null (the row is kept).
+    ``keep`` names further columns of ``raw`` and their types; what a value's
+    type can't hold becomes null.
     """
     return raw.select(
         F.col("feed"),
@@ -162,9 +170,18 @@ def to_request_rows(raw: DataFrame) -> DataFrame:
         parse_day("completion_date").alias("completed_date"),
         parse_ssa("ssa").alias("ssa"),
         blank_to_null("license_plate").alias("license_plate"),
+        *[F.col(name).try_cast(kind).alias(name) for name, kind in (keep or {}).items()],
     )
 
 
 def load_request_rows(spark: SparkSession, tables_dir: str, tables: Iterable[str] | None = None) -> DataFrame:
     """Typed request rows of the feed tables under ``tables_dir``."""
     return to_request_rows(read_raw_feeds(spark, feed_table_paths(tables_dir, tables)))
+
+
+def load_located_rows(spark: SparkSession, tables_dir: str, tables: Iterable[str] | None = None,
+                      places: Iterable[str] = PLACE_SCHEMA.names) -> DataFrame:
+    """Typed request rows followed by where they arose: address, ward and position, or those in ``places``."""
+    kept = {name: PLACE_SCHEMA[name].dataType for name in places}
+    raw = read_raw_feeds(spark, feed_table_paths(tables_dir, tables), keep=kept)
+    return to_request_rows(raw, kept)

@@ -69,6 +69,28 @@ def _path_missing(exc: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    try:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    except Exception:
+        return True
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet."""
+    empty = spark.createDataFrame([], schema)
+    if not _exists(spark, path):
+        return empty
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if _path_missing(exc):
+            return empty
+        raise
+
+
 class ReportStore:
     """Named report tables under ``root``, with versioned, committed writes.
 
@@ -96,26 +118,9 @@ class ReportStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version}"
 
-    def _exists(self, path: str) -> bool:
-        """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-        try:
-            jvm = self.spark.sparkContext._jvm
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-            return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-        except Exception:
-            return True
-
     def commits(self) -> DataFrame:
         """The commit table (empty when nothing was stored yet)."""
-        empty = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        if not self._exists(self.commits_path):
-            return empty
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException as exc:
-            if _path_missing(exc):
-                return empty
-            raise
+        return read_if_present(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def _versions(self) -> dict[str, int]:
         if self._latest is None:

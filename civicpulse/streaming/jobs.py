@@ -4,6 +4,14 @@
 through the file sink, whose commit log makes each micro-batch visible
 exactly once, also when a stopped query is restarted on its checkpoint.
 
+``add_stream_to_reports`` keeps reports current at the cost of what arrives.
+Each micro-batch is counted and stored as a part of its own
+(``sources.parts``); reading a report adds the parts up.  Nothing that was
+stored before is read or written again, there is no streaming state, and a
+replayed micro-batch replaces its own part.  ``streamed_report`` reads a
+report, ``settle_reports`` stores all of them whole for the lookups, and
+``compact_counts`` combines the parts from time to time.
+
 ``maintain_reports`` keeps stored reports current from one stream of request
 rows.  One stateful aggregation holds the groups of every requested report
 (the same one-pass expansion the batch refresh uses).  There is no
@@ -27,12 +35,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicpulse.plans.refresh import merge_into_reports
-from civicpulse.plans.reports import COUNTS_SCHEMA, DEFINITIONS, ReportDefinition, all_report_counts, split_report
+from civicpulse.plans.reports import (
+    COUNTS_SCHEMA,
+    DEFINITIONS,
+    ReportDefinition,
+    add_counts,
+    all_report_counts,
+    split_report,
+)
+from civicpulse.sources.parts import PartStore
 from civicpulse.sources.store import ReportStore
 
+COUNTS_TABLE = "streamedCounts"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
@@ -98,3 +116,38 @@ def merge_stream_into_reports(rows: DataFrame, store: ReportStore, checkpoint: s
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return _trigger(writer, available_now, interval).start()
+
+
+def add_stream_to_reports(rows: DataFrame, parts: PartStore, checkpoint: str,
+                          reports: Sequence[ReportDefinition] = DEFINITIONS,
+                          available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Starts a query that stores each micro-batch's counts for the ``reports`` as a part of its own.
+
+    A part is named by the checkpoint folder, which belongs to one query and
+    survives its restarts, and the batch number, so several queries can add to
+    the same reports.
+    """
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # Ordered by report, so that reading one report skips the others' row groups.
+        counts = all_report_counts(batch, reports).select(*COUNTS_SCHEMA.names)
+        parts.write(COUNTS_TABLE, f"{checkpoint}#{batch_id}", counts.sortWithinPartitions("report"))
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch)
+    return _trigger(writer, available_now, interval).start()
+
+
+def streamed_report(parts: PartStore, report: ReportDefinition) -> DataFrame:
+    """A report's groups and counts over everything that has arrived."""
+    counts = parts.read(COUNTS_TABLE, COUNTS_SCHEMA).where(F.col("report") == report.name)
+    return split_report(add_counts(counts), report)
+
+
+def settle_reports(parts: PartStore, store: ReportStore, reports: Sequence[ReportDefinition] = DEFINITIONS) -> None:
+    """Stores the ``reports`` whole, as the lookups read them."""
+    store.write_many({r.name: streamed_report(parts, r) for r in reports})
+
+
+def compact_counts(parts: PartStore) -> None:
+    """Adds the stored parts up into one."""
+    parts.compact(COUNTS_TABLE, COUNTS_SCHEMA, lambda counts: add_counts(counts).sortWithinPartitions("report"))

@@ -15,8 +15,18 @@ import tempfile
 from civicpulse.plans import refresh, reports
 from civicpulse.schema import REQUEST_SCHEMA
 from civicpulse.sources.feeds import feed_table_paths, load_request_rows
+from civicpulse.sources.parts import PartStore
 from civicpulse.sources.store import ReportStore
-from civicpulse.streaming.jobs import append_request_rows, maintain_reports, merge_stream_into_reports
+from civicpulse.streaming.jobs import (
+    COUNTS_TABLE,
+    add_stream_to_reports,
+    append_request_rows,
+    compact_counts,
+    maintain_reports,
+    merge_stream_into_reports,
+    settle_reports,
+    streamed_report,
+)
 from civicpulse.streaming.sources import request_row_stream
 from tests.conftest import FEED_TABLE_NAMES, assert_same_rows, rows_of, tables_dir
 
@@ -104,10 +114,10 @@ def test_stream_jobs_agree_in_both_modes(spark):
     from civicpulse import jobs
 
     folder = tables_dir("odd")
-    with_state = rows_of(jobs.stream_requests_per_ssa_day(spark, folder))
-    stateless = rows_of(jobs.stream_requests_per_ssa_day(spark, folder, stateless=True))
-    assert with_state == stateless
-    assert rows_of(jobs.stream_refresh_reports(spark, folder, stateless=True)) == rows_of(
+    added = rows_of(jobs.stream_requests_per_ssa_day(spark, folder))
+    merged = rows_of(jobs.stream_requests_per_ssa_day(spark, folder, merge=True))
+    assert added == merged
+    assert rows_of(jobs.stream_refresh_reports(spark, folder, merge=True)) == rows_of(
         jobs.refresh_reports(spark, folder))
 
 
@@ -134,3 +144,55 @@ def test_old_files_and_two_merging_streams(spark):
     for report in reports.DEFINITIONS:
         wanted = reports.split_report(reports.all_report_counts(rows, [report]), report)
         assert_same_rows(rows_of(refresh.read_report(store, report)), rows_of(wanted))
+
+
+def folder_bytes(path: str) -> int:
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(path) for f in files)
+
+
+def test_added_reports_equal_batch_reports_across_restart_and_compaction(spark):
+    staged, live = split_tables(spark, "odd"), tempfile.mkdtemp(prefix="run-")
+    parts = PartStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "store"))
+    checkpoint = f"{parts.root}/_checkpoints/added"
+
+    def run() -> None:
+        add_stream_to_reports(request_row_stream(spark, live_paths(live), 1), parts, checkpoint).awaitTermination()
+
+    reveal(staged, live, lambda i: i < 2)
+    run()
+    compact_counts(parts)
+    assert len(parts.folders(COUNTS_TABLE)) == 1
+    reveal(staged, live, lambda i: i >= 2)
+    run()
+    run()
+    rows = load_request_rows(spark, tables_dir("odd"))
+    store = ReportStore(spark, parts.root)
+    settle_reports(parts, store)
+    for d in reports.DEFINITIONS:
+        wanted = rows_of(reports.report_counts(rows, d))
+        assert_same_rows(rows_of(streamed_report(parts, d)), wanted)
+        assert_same_rows(rows_of(refresh.read_report(store, d)), wanted)
+
+
+def test_a_micro_batch_writes_only_its_own_counts(spark):
+    # Batch 0 brings many plates, batch 1 a single row; both are stopped before their progress is saved and run again.
+    parts = PartStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "store"))
+    first = load_request_rows(spark, tables_dir("sf0.001"), ["vehicle_reports"])
+    one = first.where("license_plate is not null").limit(1)
+
+    def add(number: int, rows) -> str:
+        counts = reports.all_report_counts(rows, [reports.PLATES])
+        parts.write(COUNTS_TABLE, f"stream#{number}", counts)
+        return max(parts.folders(COUNTS_TABLE), key=lambda f: os.path.getmtime(os.path.join(parts.root, COUNTS_TABLE, f)))
+
+    large = folder_bytes(os.path.join(parts.root, COUNTS_TABLE, add(0, first)))
+    small = folder_bytes(os.path.join(parts.root, COUNTS_TABLE, add(1, one)))
+    assert small < large / 2
+    add(0, first)
+    add(1, one)
+    both = first.unionByName(one)
+    assert_same_rows(rows_of(streamed_report(parts, reports.PLATES)), rows_of(reports.report_counts(both, reports.PLATES)))
+    # A part that was compacted is in the table already.
+    compact_counts(parts)
+    assert not parts.write(COUNTS_TABLE, "stream#1", reports.all_report_counts(one, [reports.PLATES]))
+    assert_same_rows(rows_of(streamed_report(parts, reports.PLATES)), rows_of(reports.report_counts(both, reports.PLATES)))

@@ -25,8 +25,10 @@ def test_backlog_on_made_up_requests(spark):
         ("tree-trims", "D", "T", "Completed", D(2018, 1, 5), None, None, None),
         ("tree-trims", "E", "T", "Completed", D(18, 1, 5), D(18, 1, 5), None, None),
     ]
-    got = [tuple(r) for r in timeliness.open_backlog_per_day(spark.createDataFrame(data, REQUEST_SCHEMA))
-           .orderBy("day").collect()]
+    found = timeliness.open_backlog_per_day(spark.createDataFrame(data, REQUEST_SCHEMA)).cache()
+    # No day is missing in the centuries between.
+    assert found.count() == (D(2018, 1, 5) - D(18, 1, 5)).days + 1
+    got = [tuple(r) for r in found.where("opened > 0 or closed > 0 or open_requests > 0").orderBy("day").collect()]
     assert got == [
         ("tree-trims", D(18, 1, 5), 1, 1, 0),
         ("tree-trims", D(2018, 1, 1), 1, 0, 1),
