@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import decontamination, language, lm_scoring, ngram_join, packing, quality, suffix_dedup, token_counts, toxicity, warc
+from civicpulse.llm import (
+    decontamination,
+    divergence,
+    language,
+    lm_scoring,
+    ngram_join,
+    packing,
+    quality,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    warc,
+)
 from civicpulse.llm.stored import stored
 from civicpulse.llm.toxicity import held_out
 from civicpulse.sources.store import scratch_folder
@@ -100,3 +112,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What of every document remains without the passages that earlier documents hold."""
     cut = suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("source.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sets each source of the documents apart from the others of its language."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"))
