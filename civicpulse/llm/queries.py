@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm import (
+    alignment,
     decontamination,
     divergence,
     language,
@@ -117,3 +118,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What sets each source of the documents apart from the others of its language."""
     return divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"))
