@@ -17,6 +17,7 @@ from civicpulse.llm import (
     lm_scoring,
     ngram_join,
     packing,
+    personal_data,
     quality,
     suffix_dedup,
     token_counts,
@@ -123,3 +124,10 @@ def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
     return alignment.align_tokenizers(_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("strict_spans", 256).alias("base_sha256"), "spans")
