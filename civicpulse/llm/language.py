@@ -25,6 +25,10 @@ SIZES = (1, 2, 3)
 BITS = 16
 #: N-grams of a text overlap and repeat, so each counts as this share of an independent observation.
 INDEPENDENT_SHARE = 0.1
+#: So many n-grams of all languages together are added to each one's own, so that rare languages look like the rest.
+SMOOTHING = 5000.0
+#: Texts are scored in slices of this many bytes, as several numbers per character are needed at once.
+SLICE = 3 << 20
 
 
 def language_tag(declared: Column) -> Column:
@@ -33,16 +37,16 @@ def language_tag(declared: Column) -> Column:
     return F.when(tag != "", tag)
 
 
-def learn_ngrams(texts: DataFrame, max_texts: int = 4000, min_texts: int = 5) -> tuple[list[str], np.ndarray]:
+def learn_ngrams(texts: DataFrame, max_texts: int = 4000) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each hashed n-gram in each.
 
-    Languages are those that at least ``min_texts`` of all texts declare. Each
-    is learned from its texts, or from about ``max_texts`` of them that a hash
-    of the whole row picks.
+    Languages are all that any text declares. Each is learned from its texts,
+    or from about ``max_texts`` of them that a hash of the whole row picks, and
+    smoothed towards all languages together.
     """
     tag = language_tag(F.col("declared")).alias("tag")
     tagged = texts.select(tag, "text", F.xxhash64(*texts.columns).alias("chance")).where("tag is not null and text is not null")
-    sizes = {row["tag"]: row["count"] for row in tagged.groupBy("tag").count().where(F.col("count") >= min_texts).collect()}
+    sizes = {row["tag"]: row["count"] for row in tagged.groupBy("tag").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return [], np.zeros((0, 1 << BITS), "f4")
@@ -63,10 +67,12 @@ def learn_ngrams(texts: DataFrame, max_texts: int = 4000, min_texts: int = 5) ->
         columns = [tags.dictionary.take(pa.array(tag)), pa.array(feature), pa.array(np.stack(found)[tag, feature])]
         return pa.RecordBatch.from_arrays(columns, ["tag", "feature", "n"])
 
-    counted = map_texts(chosen, count, "tag string, feature long, n long").groupBy("tag", "feature").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), 1 << BITS), 0.1)
+    counted = map_texts(chosen, count, "tag string, feature long, n long", SLICE).groupBy("tag", "feature").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((len(languages), 1 << BITS))
     place = pc.index_in(counted["tag"], pa.array(languages, counted["tag"].type)).to_numpy()
     counts[place, counted["feature"].to_numpy()] += counted["n"].to_numpy()
+    together = counts.sum(axis=0) + 0.1
+    counts += SMOOTHING * together / together.sum()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype("f4")
 
 
@@ -81,12 +87,11 @@ def _text_likelihoods(texts: DataFrame, keys: list[str], languages: list[str], l
         of_word = [np.bincount(word, log[feature], len(words.distinct)) for log in shared.value]
         rows = np.stack([np.bincount(words.row, x[words.code], batch.num_rows) for x in of_word], axis=1)
         written = np.diff(words.starts) > 0
-        values = [list(x * INDEPENDENT_SHARE) if some else None for x, some in zip(rows, written, strict=True)]
-        return pa.RecordBatch.from_arrays(
-            [*(batch[k] for k in keys), pa.array(values, pa.list_(pa.float64()))], [*keys, "likelihood"]
-        )
+        offsets = pa.array(np.append(0, np.cumsum(written * rows.shape[1])), pa.int32())
+        values = pa.ListArray.from_arrays(offsets, pa.array((rows[written] * INDEPENDENT_SHARE).ravel()), mask=pa.array(~written))
+        return pa.RecordBatch.from_arrays([*(batch[k] for k in keys), values], [*keys, "likelihood"])
 
-    return map_texts(texts.select(*keys, "text"), score, schema)
+    return map_texts(texts.select(*keys, "text"), score, schema, SLICE)
 
 
 def _counts(scored: DataFrame, key: str, size: int) -> DataFrame:
@@ -110,8 +115,7 @@ def identify(texts: DataFrame, keys: list[str], strength: float = 20.0, max_text
     size = len(languages)
     if not size:
         written = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-        declared = F.when(written, language_tag(F.col("declared")))
-        return texts.select(*keys, declared.alias("language"), F.lit(None).cast("double").alias("probability"), written.alias("identified"))
+        return texts.select(*keys, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), written.alias("identified"))
     evidence = ["declared", "suffix", "domain", "host"]
     tagged = texts.withColumn("declared", language_tag(F.col("declared")))
     likely = F.when(F.col("likelihood").isNotNull(), F.array_position("likelihood", F.array_max("likelihood")).cast("int") - 1)
