@@ -26,7 +26,7 @@ ANCHOR = 20
 REACH = MATCH - ANCHOR
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Arrays of several times a slice's size are needed at once.
-SLICE = 8 << 20
+SLICE = 3 << 20
 
 
 def _shifted(values: np.ndarray, by: int) -> np.ndarray:
@@ -281,7 +281,7 @@ def remove_repeats(documents: DataFrame, buckets: int | None = None) -> DataFram
     others = [column for column in documents.columns if column != "text"]
     whole = documents.select("doc_id", "text", F.struct(*others).alias("source"))
     # Several buckets per task that reads documents keep the suffix arrays small.
-    buckets = buckets or max(8, 6 * documents.select("text").rdd.getNumPartitions())
+    buckets = buckets or max(8, 12 * documents.select("text").rdd.getNumPartitions())
     shared = _shared_anchors(whole.select("doc_id", "text"), buckets)
     ranges = _repeated_ranges(whole, shared, buckets)
     spans = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
