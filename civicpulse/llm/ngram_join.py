@@ -2,8 +2,9 @@
 
 All shingles have one global order: rare ones first, the more frequent the
 later, and equally frequent ones by hash. Two similar texts must share one of the first shingles of each in this order, which
-gives candidate pairs. To verify these, the order is cut into fragments; each
-fragment's overlap is counted by itself, and the counts are summed per pair.
+gives candidate pairs. To verify these, the order is cut into fragments, the
+frequent shingles being the last; each fragment's overlap is counted by itself,
+and the counts are summed per pair.
 
 Texts with equal shingle sets form a class and are joined as one. The result
 needs links only between texts that aren't connected yet. So each member of a
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ FRAGMENTS = 8
 FREQUENT = 30
 FREQUENT_SHARE = 2_000_000
 #: With so many texts, picked by chance, each member of a shingle's list is compared first.
-PICKED = 8
+PICKED = 2
 #: Bits of the filter that tells which texts are candidates; it passes some others, which a join removes.
 FILTER_BITS = 26
 
@@ -84,6 +86,15 @@ def _frequent(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.frexp(frequent["n"].to_numpy()[order].astype(float))[1].astype(np.int8)
 
 
+def _levels(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Where shingles stand in the global order: 0 for those that aren't frequent, then by frequency."""
+    hashes, levels = frequent
+    if not len(hashes):
+        return np.zeros(len(found), np.int64)
+    at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+    return np.where(hashes[at] == found, levels[at], 0)
+
+
 def _classes(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``class_id``, a hash of the whole shingle set."""
 
@@ -98,26 +109,20 @@ def _classes(documents: DataFrame) -> DataFrame:
     return stored(map_texts(documents.select("doc_id", "text"), sign, "doc_id long, n_shingles long, class_id long"))
 
 
-def _shared_firsts(documents: DataFrame, percent: int) -> DataFrame:
+def _shared_firsts(documents: DataFrame, percent: int, frequent: Broadcast) -> DataFrame:
     """``shingle, class_id, n, place, centre, picked`` of those first shingles that several classes have.
 
     Similar texts have one of their first shingles in common. ``centre`` is the
     class with the fewest shingles among those that share one, ``picked``
     those that follow in an order that is random and differs for every shingle.
     """
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents))
 
     def first(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, found = shingles(batch["text"])
         n = np.bincount(row, minlength=batch.num_rows)
         signature = np.zeros(batch.num_rows, np.uint64)
         np.add.at(signature, row, _spread(found))
-        hashes, levels = frequent.value
-        level = np.zeros(len(found), np.int64)
-        if len(hashes):
-            at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-            level = np.where(hashes[at] == found, levels[at], 0)
-        order = np.argsort(row << 6 | level, kind="stable")
+        order = np.argsort(row << 6 | _levels(found, frequent.value), kind="stable")
         place = np.arange(len(row)) - (np.cumsum(n) - n)[row]
         # Copies within the slice say nothing new.
         fresh = np.zeros(batch.num_rows, bool)
@@ -148,7 +153,7 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return most * (100 + percent) >= percent * (n_a + n_b)
 
 
-def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int, frequent: Broadcast) -> DataFrame:
     """Those of the stored class pairs ``(a, b)`` whose shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
     chosen = stored(wanted.join(representatives, "class_id").select("class_id", "doc_id", "several"))
@@ -170,7 +175,11 @@ def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame,
         row, found = shingles(batch["text"])
         signature = np.zeros(batch.num_rows, np.uint64)
         np.add.at(signature, row, _spread(found))
-        part = row * FRAGMENTS + (found * np.uint64(FRAGMENTS) >> np.uint64(48)).astype(np.int64)
+        # Equally frequent shingles are ordered by hash, so fragments of the others are ranges of hashes.
+        fragment = (found * np.uint64(FRAGMENTS - 1) >> np.uint64(48)).astype(np.int64)
+        part = row * FRAGMENTS + np.where(_levels(found, frequent.value) > 0, FRAGMENTS - 1, fragment)
+        order = np.argsort(part, kind="stable")
+        part, found = part[order], found[order]
         begins = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(part)), pa.int32()), pa.array(found.view(np.int64)))
         ids = batch["doc_id"].cast(pa.int64()).take(pa.array(part[begins] // FRAGMENTS))
@@ -210,14 +219,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     classes = _classes(documents)
     filled = classes.where("n_shingles > 0")
     representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), (F.count("*") > 1).alias("several")))
-    shared = stored(_shared_firsts(documents, percent))
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents))
+    shared = stored(_shared_firsts(documents, percent, frequent))
 
     # First every member of a shingle's list against a few of them.
     few = shared.select("class_id", "n", "place", F.explode(F.array_append("picked", F.col("centre"))).alias("other"))
     few = few.where("class_id != other.class_id").where(_may_be_similar("", "other.", percent))
     few = few.select(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b"))
     compared = stored(few.distinct())
-    links = stored(_similar(compared, representatives, documents, percent))
+    links = stored(_similar(compared, representatives, documents, percent, frequent))
     groups = connected_components(links)
 
     # Then all pairs of a list that this has left in different groups.
@@ -235,7 +245,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         .distinct()
         .join(compared, ["a", "b"], "left_anti")
     )
-    more = _similar(stored(rest), representatives, documents, percent)
+    more = _similar(stored(rest), representatives, documents, percent, frequent)
     components = connected_components(links.unionByName(more))
     members = filled.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id")
