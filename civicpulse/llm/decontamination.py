@@ -24,6 +24,8 @@ from civicpulse.llm.words import map_texts
 FOLD = np.array([32 if b in b"\t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+#: Texts are searched in slices of this many bytes, as several hashes per byte are needed at once.
+SLICE = 3 << 20
 #: Shorter items are too short to tell an edited passage from chance and must be found whole.
 WHOLE = 48
 #: An item's seeds are so long that, with as many edits as are allowed, one is left whole this often.
@@ -261,4 +263,4 @@ def _leaks_of_block(
         ]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits", "end"])
 
-    return map_texts(documents, search, schema)
+    return map_texts(documents, search, schema, SLICE)

@@ -27,7 +27,7 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 #: Text that is packed together; more leaves less padding.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 10 << 20
 #: Western European letters, composed, in either case.
 LETTERS = "a-zß-öø-ÿÀ-ÖØ-Þ"
 PLAIN = re.compile(f"([{LETTERS}]+)([.,]?)")
@@ -38,10 +38,10 @@ class WordTokenizer:
 
     The tokenizer has to drop white space and treat words apart, as those with
     word-end pieces do; its ids for a text are then its words' ids in a row.
-    ``remembered`` words are kept between batches and tasks of a worker.
+    Up to ``remembered`` words are kept between batches and tasks of a worker.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -72,9 +72,9 @@ class WordTokenizer:
     def texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, each text closed by ``end_id``, and where each text starts."""
         words = batch_words(texts)
+        pieces = [self.ids_of(word) for word in words.distinct.to_pylist()]
         if len(self.known) > self.remembered:
             self.known.clear()
-        pieces = [self.ids_of(word) for word in words.distinct.to_pylist()]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         firsts = np.concatenate([[0], np.cumsum(sizes)])[:-1] if len(pieces) else sizes
         flat = np.fromiter(chain(*pieces, [end_id]), "<u4")
@@ -127,7 +127,7 @@ def pack_documents(
 ) -> DataFrame:
     """Where each token of each document goes: one row per piece of a document in a sequence.
 
-    Every slice of a task's documents (some 32 MB of text) is packed by itself
+    Every slice of a task's documents (some 10 MB of text) is packed by itself
     and leaves less than one sequence of padding, so neither memory nor a
     group grows with the data. A null text is packed as an empty one, of its
     end token alone. ``tokenizer`` defaults to ``word_bpe_49k.json`` in the

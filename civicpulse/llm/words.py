@@ -65,6 +65,8 @@ def map_texts(
             for piece in slices(batch, slice_bytes):
                 result = function(piece)
                 yield from result.to_batches() if isinstance(result, pa.Table) else [result]
+        # Python workers outlive their tasks; what this one needed is free for the next one's JVM.
+        pa.default_memory_pool().release_unused()
 
     return documents.mapInArrow(task, schema)
 
