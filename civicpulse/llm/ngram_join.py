@@ -30,7 +30,7 @@ FREQUENT = 30
 FREQUENT_SHARE = 2_000_000
 #: With so many texts, picked by chance, each member of a shingle's list is compared first.
 PICKED = 2
-#: Bits of the filter that tells which texts are candidates; it passes some others, which a join removes.
+#: Bits of the filter that tells which texts are candidates; it passes some others, which meet no pair.
 FILTER_BITS = 26
 
 
@@ -156,7 +156,7 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
 def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int, frequent: Broadcast) -> DataFrame:
     """Those of the stored class pairs ``(a, b)`` whose shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    chosen = stored(wanted.join(representatives, "class_id").select("class_id", "doc_id", "several"))
+    chosen = wanted.join(representatives, "class_id").select("doc_id")
     slot = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS) + 1
     parts = (
         chosen.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
@@ -182,18 +182,16 @@ def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame,
         part, found = part[order], found[order]
         begins = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(part)), pa.int32()), pa.array(found.view(np.int64)))
-        ids = batch["doc_id"].cast(pa.int64()).take(pa.array(part[begins] // FRAGMENTS))
-        columns = [ids, pa.array(signature.view(np.int64)[part[begins] // FRAGMENTS]), pa.array(part[begins] % FRAGMENTS), lists]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "class_id", "fragment", "shingles"])
-
-    parts = map_texts(documents.select("doc_id", slot.alias("slot"), "text"), fragments, "doc_id long, class_id long, fragment long, shingles array<long>")
-    found = stored(parts.join(chosen, ["doc_id", "class_id"]).select("class_id", "fragment", "shingles", "several"))
-    # A row can be repeated with its id; only classes of several rows need a look.
-    repeated = found.where("several").dropDuplicates(["class_id", "fragment"])
-    sets = found.where("not several").unionByName(repeated)
+        columns = [pa.array(signature.view(np.int64)[part[begins] // FRAGMENTS]), pa.array(part[begins] % FRAGMENTS), lists]
+        return pa.RecordBatch.from_arrays(columns, ["class_id", "fragment", "shingles"])
+
+    parts = map_texts(documents.select(slot.alias("slot"), "text"), fragments, "class_id long, fragment long, shingles array<long>")
+    # One shuffle by class and fragment leaves each once and serves both joins; pairs are small until they meet it.
+    sets = parts.groupBy("class_id", "fragment").agg(F.first("shingles").alias("shingles"))
     left, right = (sets.select(F.col("class_id").alias(x), "fragment", F.col("shingles").alias(f"of_{x}")) for x in "ab")
     overlap = (
-        pairs.join(left, "a")
+        pairs.withColumn("fragment", F.explode(F.expr(f"sequence(0L, {FRAGMENTS - 1}L)")))
+        .join(left, ["a", "fragment"])
         .join(right, ["b", "fragment"])
         .groupBy("a", "b")
         .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("shared"))
@@ -218,7 +216,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     classes = _classes(documents)
     filled = classes.where("n_shingles > 0")
-    representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), (F.count("*") > 1).alias("several")))
+    representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents))
     shared = stored(_shared_firsts(documents, percent, frequent))
 
