@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
     folder = scratch_folder(spark, "archives")
     warc.write_archives(pages, stored(warc.first_copies(pages)), folder)
-    number = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).cast("long")
+    number = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     return warc.read_archives(spark, folder).select(
         number("record_id").alias("page_id"),
         "payload_bytes",

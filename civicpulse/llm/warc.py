@@ -23,6 +23,7 @@ from civicpulse.llm.words import map_texts
 MAGIC = b"\x1f\x8b\x08"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+BEGINNING = re.compile(re.escape(MAGIC) + b"|" + VERSION.pattern, VERSION.flags)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -104,14 +105,17 @@ def _plain_records(data: bytes, start: int, end: int) -> Iterator[Found]:
 
 def _member(data: bytes, start: int) -> tuple[bytes, int]:
     """The gzip member at ``start`` and where it ends; raises ValueError if it is damaged."""
-    reader = zlib.decompressobj(31)
+    reader, texts, end, piece = zlib.decompressobj(31), [], start, 4096
     try:
-        text = reader.decompress(memoryview(data)[start:])
+        # The decompressor copies what it doesn't use, so it gets pieces that grow with the member.
+        while not reader.eof and end < len(data):
+            texts.append(reader.decompress(memoryview(data)[end : end + piece]))
+            end, piece = min(len(data), end + piece), 2 * piece
     except zlib.error as fault:
         raise ValueError(f"damaged member: {fault}") from fault
     if not reader.eof:
         raise ValueError("cut-off member")
-    return text, len(data) - len(reader.unused_data)
+    return b"".join(texts), end - len(reader.unused_data)
 
 
 def read_archive(data: bytes) -> Iterator[Found]:
@@ -154,12 +158,10 @@ def _begins_member(data: bytes, start: int) -> bool:
 
 def _next_start(data: bytes, start: int) -> int:
     """Where the next member with a record, or the next version line, begins."""
-    line = VERSION.search(data, start)
-    limit = line.start() if line else len(data)
-    member = data.find(MAGIC, start, limit)
-    while member >= 0 and not _begins_member(data, member):
-        member = data.find(MAGIC, member + 1, limit)
-    return member if member >= 0 else limit
+    for found in BEGINNING.finditer(data, start):
+        if found[0] != MAGIC or _begins_member(data, found.start()):
+            return found.start()
+    return len(data)
 
 
 def first_copies(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
