@@ -203,7 +203,8 @@ def score_texts(documents: DataFrame, words: DataFrame, model: WordModel) -> Dat
     """Scores of every text: ``doc_id, n_tokens, n_known, base_score, score``, both scores in log10.
 
     The tasks score frequent words and pairs, and take the others for unseen.
-    A join with the counts then adds what those that were seen have more.
+    A join with the counts then adds what those that were seen have more. A null
+    text counts as empty, and repeated rows each get a row.
     """
     shared = documents.sparkSession.sparkContext.broadcast(replace(model, all_pairs=None))
 
@@ -221,11 +222,11 @@ def score_texts(documents: DataFrame, words: DataFrame, model: WordModel) -> Dat
         both = at >= 0
         logs = np.bincount(row, own[code], rows) + np.bincount(row[both], m.bonuses[at[both]], rows)
         totals = [np.bincount(row, minlength=rows), np.bincount(row[frequent], minlength=rows)]
-        ids = batch["doc_id"].cast(pa.int64())
-        names = ["doc_id", "key", "tf", "n_tokens", "n_known", "base", "log"]
+        ids = batch["row_id"]
+        names = ["row_id", "key", "tf", "n_tokens", "n_known", "base", "log", "doc_id"]
         # A text's own row counts no times; its key only spreads these rows over the join.
         spread = np.random.default_rng(rows).integers(-(2**63), 2**63 - 1, rows)
-        whole = [ids, pa.array(spread), pa.array(np.zeros(rows, np.int64)), *map(pa.array, totals), pa.array(np.bincount(row, base[code], rows)), pa.array(logs)]
+        whole = [ids, pa.array(spread), pa.array(np.zeros(rows, np.int64)), *map(pa.array, totals), pa.array(np.bincount(row, base[code], rows)), pa.array(logs), batch["doc_id"].cast(pa.int64())]
         tables = [pa.table(whole, names)]
         for of_row, keys in ((row[~frequent], distinct[code[~frequent]]), (row[~both], pair[~both])):
             order = np.lexsort((keys, of_row))
@@ -233,11 +234,12 @@ def score_texts(documents: DataFrame, words: DataFrame, model: WordModel) -> Dat
             first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (of_row[1:] != of_row[:-1]))) if len(keys) else order
             tf = np.diff(np.append(first, len(keys)))
             none = [pa.array(np.zeros(len(first), kind)) for kind in (np.int64, np.int64, float, float)]
-            tables.append(pa.table([ids.take(pa.array(of_row[first])), pa.array(keys[first]), pa.array(tf), *none], names))
+            tables.append(pa.table([ids.take(pa.array(of_row[first])), pa.array(keys[first]), pa.array(tf), *none, pa.nulls(len(first), pa.int64())], names))
         return pa.concat_tables(tables).combine_chunks()
 
-    schema = "doc_id long, key long, tf long, n_tokens long, n_known long, base double, log double"
-    parts = map_texts(documents.select("doc_id", "text"), score, schema)
+    schema = "row_id long, key long, tf long, n_tokens long, n_known long, base double, log double, doc_id long"
+    numbered = documents.select("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
+    parts = map_texts(numbered, score, schema)
     unseen = (1 - model.word_weight) / (model.distinct + 1)
     left = F.get(F.array(*map(F.lit, (1 - model.pair_weights).tolist())), _bucket(F.col("n")))
     own = F.col("n") / max(1, model.tokens) * model.word_weight + unseen
@@ -249,9 +251,10 @@ def score_texts(documents: DataFrame, words: DataFrame, model: WordModel) -> Dat
     )
     joined = parts.join(rare_words.unionByName(rare_pairs), "key", "left")
     more = lambda column: F.col("tf") * F.coalesce(column, F.lit(0))
-    return joined.groupBy("doc_id").agg(
+    return joined.groupBy("row_id").agg(
+        F.max("doc_id").alias("doc_id"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + more("known")).alias("n_known"),
         F.sum(F.col("base") + more("more_base")).alias("base_score"),
         F.sum(F.col("log") + more("more")).alias("score"),
-    )
+    ).drop("row_id")
