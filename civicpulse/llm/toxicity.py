@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.llm.ngrams import character_ngrams
+from civicpulse.llm.stored import stored
 from civicpulse.llm.words import BatchWords, batch_words, map_texts
 
 SIZES = (4, 5, 6)
@@ -57,23 +59,16 @@ def _features(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch["toxic"].cast(pa.int32()), lists], ["toxic", "features"])
 
 
-def fit(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, steps: int = 300, penalty: float = 2e-3) -> LinearModel:
-    """Fits the classifier to texts given as ``(row, feature)`` pairs."""
-    weights = np.zeros(1 << BITS)
-    if not len(toxic) or toxic.min() == toxic.max():
-        share = (toxic.sum() + 1) / (len(toxic) + 2)
-        return LinearModel(weights.astype("f4"), float(np.log(share / (1 - share))))
-    # The ratio compares how many texts of each kind hold an n-gram.
-    held = np.unique(row.astype(np.int64) << BITS | feature)
-    marked = toxic[held >> BITS] > 0
-    held &= (1 << BITS) - 1
-    inside = np.bincount(held[marked], minlength=1 << BITS)
-    outside = np.bincount(held[~marked], minlength=1 << BITS)
-    ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((outside + 1) / ((1 - toxic).sum() + 2))
-    ratio[inside + outside < 3] = 0
-    telling = np.abs(ratio[feature]) > 0.5  # others hardly move a score, and are most of the pairs
-    row, feature = row[telling], feature[telling]
-    scale = ratio[feature]
+def log_count_ratios(inside: np.ndarray, outside: np.ndarray, toxic: int, others: int) -> np.ndarray:
+    """How much more often toxic texts hold each n-gram than others, as a logarithm; 0 for those that say little."""
+    ratio = np.log((inside + 1) / (toxic + 2)) - np.log((outside + 1) / (others + 2))
+    # Rare and evenly spread n-grams hardly move a score, and are most of them.
+    return np.where((inside + outside < 3) | (np.abs(ratio) <= 0.5), 0, ratio)
+
+
+def fit(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, ratio: np.ndarray, steps: int = 300, penalty: float = 2e-3) -> LinearModel:
+    """Fits the classifier to texts given as ``(row, feature)`` pairs, scaled by the features' ``ratio``."""
+    weights, scale = np.zeros(1 << BITS), ratio[feature]
     bias, momentum, speed = float(np.log(toxic.mean() / (1 - toxic.mean()))), np.zeros((2, len(weights) + 1)), 0.05
     for step in range(1, steps + 1):
         margin = np.bincount(row, weights[feature] * scale, len(toxic)) + bias
@@ -100,12 +95,31 @@ def train(documents: DataFrame, labels: DataFrame, max_texts: int = 6000, max_by
     )
     short = documents.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
     texts = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    found = map_texts(texts, _features, "toxic int, features array<int>").toArrow()
-    lists = found["features"].combine_chunks()
+    found = stored(map_texts(texts, _features, "toxic int, features array<int>"))
+    kinds = found.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    if not 0 < kinds.toxic < kinds.n:
+        share = (kinds.toxic + 1) / (kinds.n + 2)
+        return LinearModel(np.zeros(1 << BITS, "f4"), float(np.log(share / (1 - share))))
+    # At most one row per hashed n-gram: how many texts of each kind hold it.
+    holding = found.select("toxic", F.explode(F.array_distinct("features")).alias("feature")).groupBy("feature")
+    held = holding.agg(F.sum("toxic").alias("inside"), F.count("*").alias("n")).toArrow()
+    inside, n = np.zeros((2, 1 << BITS), np.int64)
+    inside[held["feature"].to_numpy()], n[held["feature"].to_numpy()] = held["inside"].to_numpy(), held["n"].to_numpy()
+    ratio = log_count_ratios(inside, n - inside, kinds.toxic, kinds.n - kinds.toxic)
+
+    def telling(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Leaves out n-grams without a ratio, so that little reaches the driver."""
+        feature, row = batch["features"].flatten().to_numpy(), pc.list_parent_indices(batch["features"]).to_numpy()
+        kept = ratio[feature] != 0
+        offsets = np.searchsorted(row[kept], np.arange(batch.num_rows + 1))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(feature[kept]))
+        return pa.RecordBatch.from_arrays([batch["toxic"], lists], ["toxic", "features"])
+
+    few = map_texts(found, telling, found.schema).toArrow()
+    lists = few["features"].combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
-    return fit(
-        np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(), found["toxic"].to_numpy().astype(np.float64)
-    )
+    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    return fit(row, lists.flatten().to_numpy(), few["toxic"].to_numpy().astype(np.float64), ratio)
 
 
 def score_texts(documents: DataFrame, model: LinearModel) -> DataFrame:
