@@ -30,6 +30,7 @@ from civicpulse.plans.reports import (
     DEFINITIONS,
     ReportDefinition,
     all_report_counts,
+    searchable,
     split_report,
 )
 from civicpulse.schema import ReportInfo
@@ -58,10 +59,16 @@ def refresh_reports(rows: DataFrame, store: ReportStore,
                     reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
     """Recomputes and stores every report; returns ``(report, row_count)`` per report."""
     counts = _counts_once(rows, reports, store)
-    store.write_many({r.name: split_report(counts, r) for r in reports})
+    store_reports(store, [(r, split_report(counts, r)) for r in reports])
     return refresh_summary(store, reports)
 
 
+def store_reports(store: ReportStore, contents: Sequence[tuple[ReportDefinition, DataFrame]], batch_id: str | None = None) -> None:
+    """Stores whole reports together, laid out so that lookups skip most of them."""
+    sought = [r.sought for r, _ in contents if r.sought]
+    store.write_many({r.name: searchable(df, r) for r, df in contents}, batch_id, sought)
+
+
 def refresh_summary(store: ReportStore, reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
     """``(report, row_count)`` of the stored reports, in report order."""
     return reduce(DataFrame.unionByName, [store.row_count(r.name, r.info.schema) for r in reports])
@@ -69,7 +76,7 @@ def refresh_summary(store: ReportStore, reports: Sequence[ReportDefinition] = DE
 
 def store_report(store: ReportStore, report: ReportDefinition, df: DataFrame) -> DataFrame:
     """Stores ``df`` as the full new contents of ``report`` and returns the stored rows."""
-    store.write(report.name, df)
+    store_reports(store, [(report, df)])
     return store.read(report.name, report.info.schema)
 
 
@@ -88,14 +95,14 @@ def merge_into_reports(rows: DataFrame, store: ReportStore, batch_id: str,
     pending = [r for r in reports if not store.has_batch(r.name, batch_id)]
     if pending:
         counts = _counts_once(rows, pending, store)
-        merged = {}
+        merged = []
         for r in pending:
             batch = split_report(counts, r)
             if store.latest_version(r.name) is None:
-                merged[r.name] = batch
+                merged.append((r, batch))
             else:
-                merged[r.name] = merge_counts([read_report(store, r), batch], r.keys, r.count_column)
-        store.write_many(merged, batch_id=batch_id)
+                merged.append((r, merge_counts([read_report(store, r), batch], r.keys, r.count_column)))
+        store_reports(store, merged, batch_id)
     return merge_summary(store, reports)
 
 

@@ -57,6 +57,7 @@ class ReportDefinition:
     counted: str | None                  # column whose non-null values count; None = every row
     slots: dict                          # key column -> generic slot ("day", "text", "ssa")
     order: SortSpec
+    sought: str | None = None            # column that lookups search for single values
 
     @property
     def name(self) -> str:
@@ -98,6 +99,7 @@ def report_definitions(ssa_feeds: Sequence[str] = SSA_FEEDS,
         counted=None,
         slots={"license_plate": "text"},
         order=(("complaints", "desc"), ("license_plate", "asc")),
+        sought="license_plate",
     )
     ssa_day = ReportDefinition(
         SSA_DAY_REPORT,
@@ -180,3 +182,10 @@ def split_report(counts: DataFrame, report: ReportDefinition) -> DataFrame:
     return (counts.where(F.col("report") == report.name)
             .select(*[F.col(report.slots[k]).alias(k) for k in report.keys],
                     F.col("n").alias(report.count_column)))
+
+
+def searchable(df: DataFrame, report: ReportDefinition) -> DataFrame:
+    """A report's rows laid out for storage: a lookup of one value skips the files and pages without it."""
+    if report.sought is None:
+        return df
+    return df.repartitionByRange(report.sought).sortWithinPartitions(report.sought)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -161,16 +162,21 @@ class ReportStore:
         """Stores ``df`` as the new contents of report ``name``; returns its version."""
         return self.write_many({name: df}, batch_id)[name]
 
-    def write_many(self, tables: dict[str, DataFrame], batch_id: str | None = None) -> dict[str, int]:
+    def write_many(self, tables: dict[str, DataFrame], batch_id: str | None = None,
+                   sought: Sequence[str] = ()) -> dict[str, int]:
         """Stores several reports and makes them visible together with one commit.
 
+        Parquet files get Bloom filters for the columns in ``sought``, which
+        readers that look for single values skip row groups by.
+
         The version folders are written by concurrent Spark jobs; the commit
         happens only after every write has succeeded.
         """
         versions = {name: (self.latest_version(name) or 0) + 1 for name in tables}
+        filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in sought} if self.data_format == "parquet" else {}
 
         def save(name: str) -> None:
-            (tables[name].write.mode("overwrite").format(self.data_format).options(**self.options)
+            (tables[name].write.mode("overwrite").format(self.data_format).options(**filters, **self.options)
              .save(self.version_path(name, versions[name])))
 
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicpulse.plans.refresh import merge_into_reports
+from civicpulse.plans.refresh import merge_into_reports, store_reports
 from civicpulse.plans.reports import (
     COUNTS_SCHEMA,
     DEFINITIONS,
@@ -145,7 +145,7 @@ def streamed_report(parts: PartStore, report: ReportDefinition) -> DataFrame:
 
 def settle_reports(parts: PartStore, store: ReportStore, reports: Sequence[ReportDefinition] = DEFINITIONS) -> None:
     """Stores the ``reports`` whole, as the lookups read them."""
-    store.write_many({r.name: streamed_report(parts, r) for r in reports})
+    store_reports(store, [(r, streamed_report(parts, r)) for r in reports])
 
 
 def compact_counts(parts: PartStore) -> None:
