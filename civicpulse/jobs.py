@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicpulse.plans import (
+    completions,
     forecast,
     lookups,
+    outages,
     places,
     plates,
     quality,
@@ -29,7 +31,7 @@ from civicpulse.plans import (
     sketches,
     timeliness,
 )
-from civicpulse.schema import DEFAULT_RANGE_END, DEFAULT_RANGE_START, PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
+from civicpulse.schema import DEFAULT_RANGE_END, DEFAULT_RANGE_START, LIGHT_TABLES, PLATE_TABLES, REQUEST_SCHEMA, SSA_TABLES
 from civicpulse.sources.exports import read_series_csv, write_csv
 from civicpulse.sources.database import report_database
 from civicpulse.sources.feeds import feed_table_paths, load_located_rows, load_request_rows, read_raw_feeds
@@ -51,6 +53,7 @@ EXAMPLE_DAY = "2018-11-01"
 EXAMPLE_SSA = 33
 EXAMPLE_MIN_COMPLAINTS = 5
 EXAMPLE_PLATE = "ZX4481K"
+EXAMPLE_CUTOFF = "2018-09-30"
 
 
 def _rows(spark: SparkSession, tables_dir: str, tables=None) -> DataFrame:
@@ -342,6 +345,11 @@ def fill_missing_areas(spark: SparkSession, tables_dir: str, store: str | None =
     return target.read(FILLED_ROWS_TABLE)
 
 
+def light_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of dark street and alley lights that are close in place and time, grouped into outages."""
+    return outages.light_outages(load_located_rows(spark, tables_dir, LIGHT_TABLES, ["latitude", "longitude"]))
+
+
 # -- forecast ---------------------------------------------------------------
 
 def forecast_requests(spark: SparkSession, tables_dir: str, first: str = DEFAULT_RANGE_START,
@@ -350,6 +358,22 @@ def forecast_requests(spark: SparkSession, tables_dir: str, first: str = DEFAULT
     return forecast.forecast_requests(_rows(spark, tables_dir), _dt.date.fromisoformat(first), _dt.date.fromisoformat(last))
 
 
+def predict_completions(spark: SparkSession, tables_dir: str, cutoff: str = EXAMPLE_CUTOFF,
+                        store: str | None = None) -> DataFrame:
+    """The chance of each request open at the end of ``cutoff`` to be completed within 30 days, and what came.
+
+    With ``store`` the records stored there are used, otherwise those of the tables.
+    """
+    known = (records.current_records(PartStore(spark, store)) if store
+             else records.records_of(_rows(spark, tables_dir)))
+    return completions.predict_completions(known, _dt.date.fromisoformat(cutoff))
+
+
+def revise_reports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Brings the stored reports to the tables as reissued; every report row that changed."""
+    return refresh.revise_reports(_rows(spark, tables_dir), _store(spark, store, "revise"))
+
+
 # -- timeliness -------------------------------------------------------------
 
 def open_backlog_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

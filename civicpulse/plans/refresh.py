@@ -12,6 +12,9 @@ request rows by adding its counts to the stored ones.  The merged reports
 are committed together with the batch id, so rerunning a failed or repeated
 merge skips reports that already have the batch and never counts rows
 twice.
+
+``revise_reports`` brings them to an extract that was issued again with
+requests added, corrected or withdrawn, and lists what changed.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ from civicpulse.sources.exports import (
 )
 from civicpulse.sources.store import ReportStore
 
+CHANGES_SCHEMA = "report string, day date, item string, before long, after long"
+
 
 def _counts_once(rows: DataFrame, reports: Sequence[ReportDefinition], store: ReportStore) -> DataFrame:
     """Computes every report's groups once and writes them as a table partitioned by report.
@@ -160,3 +165,42 @@ def publish_reports(rows: DataFrame, store: ReportStore, data_format: str, optio
         write_connector(split_report(counts, r), data_format, named)
         published.append(common_rows(read_connector(store.spark, data_format, named, r.info), r.info))
     return reduce(DataFrame.unionByName, published)
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Report rows whose count differs between two results in ``common_rows`` form, or that only one has.
+
+    Null days and items match each other.  ``before`` and ``after`` are null
+    where a report lacks the row.
+    """
+    keys = ("report", "day", "item")
+    none = F.lit(None).cast("long")
+    sides = before.select(*keys, F.col("total").alias("before"), none.alias("after")).unionByName(
+        after.select(*keys, none.alias("before"), F.col("total").alias("after")))
+    both = sides.groupBy(*keys).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def revise_reports(rows: DataFrame, store: ReportStore,
+                   reports: Sequence[ReportDefinition] = DEFINITIONS) -> DataFrame:
+    """Brings the stored reports to a reissued extract and returns every report row that changed.
+
+    ``rows`` are all request rows of the reissued extract, so report rows that
+    no longer occur go.  The changes are written before the reports are, and all
+    reports become visible together: a run that stops in between leaves the old
+    reports, and a repeated one finds the same changes.  Reports that stay as
+    they are aren't written again.
+    """
+    counts = _counts_once(rows, reports, store)
+    revised = {r.name: split_report(counts, r) for r in reports}
+    new = reduce(DataFrame.unionByName, [common_rows(revised[r.name], r.info) for r in reports])
+    stored = [common_rows(read_report(store, r), r.info) for r in reports if store.latest_version(r.name) is not None]
+    old = reduce(DataFrame.unionByName, stored, new.limit(0))
+    folder = f"{store.root}/_changes/{uuid.uuid4().hex}"
+    changed_rows(old, new).write.parquet(folder)
+    changes = store.spark.read.schema(CHANGES_SCHEMA).parquet(folder)
+    touched = {row["report"] for row in changes.select("report").distinct().collect()}
+    pending = [(r, revised[r.name]) for r in reports if r.name in touched or store.latest_version(r.name) is None]
+    if pending:
+        store_reports(store, pending)
+    return changes

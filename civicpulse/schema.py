@@ -99,6 +99,8 @@ FEED_TABLES_BY_NAME = {t.name: t for t in FEED_TABLES}
 # Tables that can hold rows of the SSA feeds / the plate feed.
 SSA_TABLES = ("vehicle_reports", "cart_requests", "graffiti_requests", "pothole_requests")
 PLATE_TABLES = ("vehicle_reports",)
+# The table that holds the feeds of dark lights.
+LIGHT_TABLES = ("street_requests",)
 
 
 class FeedSchemaError(ValueError):
