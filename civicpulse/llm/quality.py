@@ -18,7 +18,7 @@ SENTENCE_END = r"[.!?…。！？][\"'”’»)\]]*(?:\s|$)"
 #: Two separators with a label between them, as in menus, breadcrumbs and tables.
 NAVIGATION = r"[|›•·][^|›•·]{0,40}[|›•·]"
 
-#: Phrases of page furniture; a short line that holds one is boilerplate.
+#: Phrases of page furniture in English, German, French and Spanish; a short line that holds one is boilerplate.
 BOILERPLATE = (
     "all rights reserved",
     "accept cookies",
@@ -38,7 +38,44 @@ BOILERPLATE = (
     "back to top",
     "skip to content",
     "lorem ipsum",
+    "alle rechte vorbehalten",
+    "cookies akzeptieren",
+    "verwendet cookies",
+    "datenschutzerklärung",
+    "nutzungsbedingungen",
+    "javascript aktivieren",
+    "klicken sie hier",
+    "hier klicken",
+    "weiterlesen",
+    "newsletter abonnieren",
+    "zurück nach oben",
+    "zum inhalt springen",
+    "tous droits réservés",
+    "accepter les cookies",
+    "utilise des cookies",
+    "politique de confidentialité",
+    "mentions légales",
+    "activer javascript",
+    "cliquez ici",
+    "lire la suite",
+    "abonnez-vous à notre newsletter",
+    "retour en haut",
+    "aller au contenu",
+    "todos los derechos reservados",
+    "aceptar cookies",
+    "utiliza cookies",
+    "política de privacidad",
+    "condiciones de uso",
+    "activar javascript",
+    "haga clic aquí",
+    "haz clic aquí",
+    "leer más",
+    "iniciar sesión",
+    "volver arriba",
+    "ir al contenido",
 )
+#: The phrases as whole words, so that "blog in" holds no "log in".
+BOILERPLATE_PATTERN = rf"(?<!\p{{L}})(?:{'|'.join(BOILERPLATE)})(?!\p{{L}})"
 
 
 @dataclass(frozen=True)
@@ -66,7 +103,7 @@ def line_passes(line: Column, rules: LineRules) -> Column:
     """
     marks = F.regexp_count(line, F.lit("[#*$%&|<>.!?]"))
     punctuated = line.rlike(SENTENCE_END) & (marks <= F.length(line) * rules.max_mark_share + rules.spare_marks)
-    boilerplate = (F.length(line) <= rules.max_boilerplate_chars) & F.lower(line).rlike("|".join(BOILERPLATE))
+    boilerplate = (F.length(line) <= rules.max_boilerplate_chars) & F.lower(line).rlike(BOILERPLATE_PATTERN)
     return (punctuated & ~boilerplate & ~line.rlike(NAVIGATION)) | ~line.rlike(r"[^\x20\x09-\x0D]")
 
 

@@ -62,6 +62,15 @@ def test_menu_lines_go_before_the_verdict(spark):
     assert row.clean_text == prose(1, 60) and row.accepted
 
 
+def test_boilerplate_in_four_languages_is_told_from_prose(spark):
+    furniture = ["All rights reserved.", "Alle Rechte vorbehalten.", "Zum Inhalt springen.", "TOUS DROITS RÉSERVÉS.", "Cliquez ici.",
+                 "Lire la suite...", "Política de privacidad.", "Haz clic aquí."]
+    kept = ["She wrote about her blog in May.", "They assign individual tasks.", "Wir gehen nach oben.", "Il lira la suiterie.", ""]
+    text = "\n".join(line for pair in zip(furniture, kept + kept, strict=False) for line in pair)
+    (row,) = quality.clean_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.clean_text.split("\n") == (kept + kept)[: len(furniture)]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text("abc", min_size=1, max_size=4), max_size=12), st.lists(st.text("abc", min_size=1, max_size=4), max_size=12), st.text("abc", max_size=12))
 def test_longest_match_counts_equal_greedy_splitting(initial, inner, word):
