@@ -128,6 +128,14 @@ def test_repeated_passages_equal_a_plain_search(documents):
         assert (bytes(row.kept), row.n_removed, row.n_spans) == (kept, int(gone.sum()), int((np.diff(gone.astype(int)) < 0).sum())), i
 
 
+def test_copies_are_told_without_their_text(spark):
+    rows = [(i, f"{prose(1, 60)} {PASSAGE}") for i in range(4)]
+    shared = suffix_dedup._shared_anchors(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    # The first one needs nothing, as all others are repeated as a whole; odd numbers say so.
+    assert {row.doc_id for row in shared} == {1, 2, 3}
+    assert all(number % 2 for row in shared for number in row.around)
+
+
 def groups_by_all_pairs(texts):
     """Shingle count and smallest linked text of each text, by comparing every pair."""
 
