@@ -2,7 +2,8 @@
 
 All shingles have one global order: rare ones first, the more frequent the
 later, and equally frequent ones by hash. Two similar texts must share one of the first shingles of each in this order, which
-gives candidate pairs. To verify these, the order is cut into fragments, the
+gives candidate pairs. Most of these differ too much, which small bitmaps of the
+sets prove. To verify the others, the order is cut into fragments, the
 frequent shingles being the last; each fragment's overlap is counted by itself,
 and the counts are summed per pair.
 
@@ -95,18 +96,35 @@ def _levels(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.nd
     return np.where(hashes[at] == found, levels[at], 0)
 
 
+def _parities(row: np.ndarray, found: np.ndarray, n: np.ndarray) -> pa.Array:
+    """For each text's set a bitmap: whether an odd number of its shingles falls on a bit.
+
+    Each shingle that only one of two sets has changes one bit at most, so bitmaps
+    never differ in more bits than the sets do in shingles. A bitmap has at least
+    as many bits as the set has shingles, in a power of two of 64-bit words; folded
+    in half it is the one of half the size.
+    """
+    width = 1 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64)
+    begins = np.append(0, np.cumsum(width))
+    words = np.zeros(begins[-1], np.uint64)
+    word = (found >> np.uint64(6)).astype(np.int64) & (width - 1)[row]
+    np.bitwise_xor.at(words, begins[row] + word, np.uint64(1) << (found & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(words.view(np.int64)))
+
+
 def _classes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``class_id``, a hash of the whole shingle set."""
+    """``doc_id``, ``n_shingles``, ``class_id``, a hash of the whole shingle set, and ``bits``, its bitmap."""
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, found = shingles(batch["text"])
         n = np.bincount(row, minlength=batch.num_rows)
         signature = np.zeros(batch.num_rows, np.uint64)
         np.add.at(signature, row, _spread(found))
-        columns = [batch["doc_id"].cast(pa.int64()), pa.array(n), pa.array(signature.view(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class_id"])
+        columns = [batch["doc_id"].cast(pa.int64()), pa.array(n), pa.array(signature.view(np.int64)), _parities(row, found, n)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "class_id", "bits"])
 
-    return stored(map_texts(documents.select("doc_id", "text"), sign, "doc_id long, n_shingles long, class_id long"))
+    schema = "doc_id long, n_shingles long, class_id long, bits array<long>"
+    return stored(map_texts(documents.select("doc_id", "text"), sign, schema))
 
 
 def _shared_firsts(documents: DataFrame, percent: int, frequent: Broadcast) -> DataFrame:
@@ -153,6 +171,22 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return most * (100 + percent) >= percent * (n_a + n_b)
 
 
+def _not_too_different(pairs: DataFrame, representatives: DataFrame, percent: int) -> DataFrame:
+    """Those class pairs ``(a, b)`` whose bitmaps differ in no more bits than similar sets may differ in shingles."""
+    sized = representatives.select("class_id", "n_shingles", "bits")
+    both = pairs.join(sized.toDF("a", "n_a", "bits_a"), "a").join(sized.toDF("b", "n_b", "bits_b"), "b")
+    a_is_shorter = F.size("bits_a") <= F.size("bits_b")
+    both = both.withColumns({
+        "short": F.when(a_is_shorter, F.col("bits_a")).otherwise(F.col("bits_b")),
+        "long": F.when(a_is_shorter, F.col("bits_b")).otherwise(F.col("bits_a")),
+    })
+    # The longer bitmap is folded to the size of the shorter one.
+    differing = F.expr("""
+        aggregate(sequence(0, size(short) - 1), 0, (sum, i) -> sum + bit_count(
+            aggregate(sequence(i, size(long) - 1, size(short)), short[i], (word, j) -> word ^ long[j])))""")
+    return both.where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int, frequent: Broadcast) -> DataFrame:
     """Those of the stored class pairs ``(a, b)`` whose shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
@@ -216,7 +250,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     classes = _classes(documents)
     filled = classes.where("n_shingles > 0")
-    representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
+    representatives = stored(filled.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits")))
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent(documents))
     shared = stored(_shared_firsts(documents, percent, frequent))
 
@@ -224,7 +258,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     few = shared.select("class_id", "n", "place", F.explode(F.array_append("picked", F.col("centre"))).alias("other"))
     few = few.where("class_id != other.class_id").where(_may_be_similar("", "other.", percent))
     few = few.select(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b"))
-    compared = stored(few.distinct())
+    compared = stored(_not_too_different(few.distinct(), representatives, percent))
     links = stored(_similar(compared, representatives, documents, percent, frequent))
     groups = connected_components(links)
 
@@ -243,7 +277,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         .distinct()
         .join(compared, ["a", "b"], "left_anti")
     )
-    more = _similar(stored(rest), representatives, documents, percent, frequent)
+    more = _similar(stored(_not_too_different(rest, representatives, percent)), representatives, documents, percent, frequent)
     components = connected_components(links.unionByName(more))
     members = filled.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id")

@@ -172,6 +172,23 @@ def test_near_duplicates_in_a_large_group_around_the_limit(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(rows).collect()} == expected
 
 
+def test_only_pairs_that_may_be_similar_are_verified(spark, monkeypatch):
+    verified, similar = [], ngram_join._similar
+
+    def noted(pairs, *others):
+        verified.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "_similar", noted)
+    # Texts of several lengths that share their first half, and one near copy.
+    texts = [f"{prose(1, n)} {prose(seed, n)}" for n in (60, 700) for seed in range(2, 12)]
+    texts.append(f"{texts[-1]} end")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(rows).collect()}
+    assert found == groups_by_all_pairs(texts)
+    assert sum(verified) == 1
+
+
 def test_near_duplicates_with_repeated_rows(spark):
     # Half similar texts, each with its row repeated, and one id with two texts.
     start, one, other = prose(1, 100), prose(2, 30), prose(3, 30)
