@@ -6,6 +6,7 @@ import collections
 import gzip
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -189,6 +190,19 @@ def test_only_pairs_that_may_be_similar_are_verified(spark, monkeypatch):
     assert sum(verified) == 1
 
 
+def test_texts_with_a_common_phrase_are_told_apart_as_they_meet(spark, monkeypatch):
+    # Made-up texts of random words around one phrase.
+    rng = random.Random(4)
+    phrase = " ".join(WORDS[:14])
+    rows = [(i, " ".join(str(rng.random()) for _ in range(60)) + " " + phrase) for i in range(25)]
+    written = []
+    compare = ngram_join._not_too_different
+    monkeypatch.setattr(ngram_join, "_not_too_different", lambda pairs, *rest: written.append(pairs.count()) or compare(pairs, *rest))
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.component_id for r in found)
+    assert written == [0, 0]
+
+
 def test_near_duplicates_with_repeated_rows(spark):
     # Half similar texts, each with its row repeated, and one id with two texts.
     start, one, other = prose(1, 100), prose(2, 30), prose(3, 30)
