@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from civicpulse.sources.store import stored
 
-from civicpulse.sources.store import scratch_folder
-
-
-def stored(table: DataFrame, label: str = "corpus") -> DataFrame:
-    """``table``, written once and read back, so that a lost executor never repeats the work before it."""
-    path = scratch_folder(table.sparkSession, label)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+__all__ = ["stored"]

@@ -6,19 +6,23 @@ are close in place and time, or repeat a request number; an outage is everything
 connected that way and may be wider and longer than either limit.
 
 Reports are never all compared with each other.  Those in one small cell of
-space and time are close in any case and are linked through the cell's first
-one.  Only places of different cells that share a larger block are measured,
-and a place counts once a day, however many reports it has.
+space and time are close in any case, so cells are linked, not reports.  Cells
+of a second grid, shifted by half a cell, link those of the first without any
+measuring.  Only places that this leaves apart and that share a larger block are
+measured, and a place counts once a day, however many reports it has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.operators.components import connected_components
 from civicpulse.plans.places import has_position
 from civicpulse.schema import ALLEY_LIGHTS_OUT, STREET_LIGHTS_ALL_OUT, STREET_LIGHTS_ONE_OUT
+from civicpulse.sources.store import stored
 
 LIGHT_FEEDS = (ALLEY_LIGHTS_OUT, STREET_LIGHTS_ALL_OUT, STREET_LIGHTS_ONE_OUT)
 EARTH_RADIUS_M = 6_371_000.0
@@ -40,23 +44,41 @@ def _in_space() -> dict[str, Column]:
             "z": F.sin(lat) * EARTH_RADIUS_M}
 
 
+def _cell(metres: float, days: int, shift: float = 0.0) -> Column:
+    """The cell of a position and day as one number; ``shift`` moves the grid by a part of a cell."""
+    # The diagonal of a cell stays below the limit.
+    in_space = _in_space()
+    x, y, z = (F.floor(in_space[c] / (metres * 0.57) + shift) + 500_000_000 for c in ("x", "y", "z"))
+    t = F.floor(F.unix_date("created_date") / (days + 1) + shift) + 500_000_000
+    return ((x * 10**9 + y).cast("decimal(38,0)") * F.lit(Decimal(10**18)) + (z * 10**9 + t)).cast("decimal(38,0)")
+
+
+def _overlapping(places: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of cells with places in one cell of the shifted grid."""
+    pairs = places.select("cell", "shifted").distinct()
+    first = F.min("cell").over(Window.partitionBy("shifted"))
+    return pairs.select(F.col("cell").alias("a"), first.alias("b")).where("a != b").distinct()
+
+
 def _nearby(places: DataFrame, metres: float, days: int) -> DataFrame:
-    """Pairs ``(a, b)`` of cells that hold places close to each other."""
+    """Pairs ``(a, b)`` of groups that hold places close to each other."""
     # A place enters each block that it reaches by half the limit; two close places then share one.
-    def blocks(c: str, reach: float, width: float) -> Column:
-        return F.explode(F.sequence(F.floor((F.col(c) - reach) / width), F.floor((F.col(c) + reach) / width)))
-
-    placed = places
-    for c in ("x", "y", "z"):
-        placed = placed.withColumn(f"block_{c}", blocks(c, metres / 2 + 1, 2 * metres + 4))
-    placed = placed.withColumn("block_t", blocks("t", days / 2, 2 * days + 2))
-    block = ["block_x", "block_y", "block_z", "block_t"]
-    one = placed.select(*block, "cell", "latitude", "longitude", "t")
-    two = one.select(*block, *(F.col(c).alias(f"other_{c}") for c in ("cell", "latitude", "longitude", "t")))
-    close = (F.abs(F.col("t") - F.col("other_t")) <= days) & (metres_between(
-        F.col("latitude"), F.col("longitude"), F.col("other_latitude"), F.col("other_longitude")) <= metres)
-    return (one.join(two, block).where(F.col("cell") < F.col("other_cell")).where(close)
-            .select(F.col("cell").alias("a"), F.col("other_cell").alias("b")).distinct())
+    def blocks(c: Column, reach: float, width: float) -> Column:
+        return F.explode(F.sequence(F.floor((c - reach) / width), F.floor((c + reach) / width)))
+
+    placed = places.withColumn("t", F.unix_date("created_date"))
+    for c, metres_along in _in_space().items():
+        placed = placed.withColumn(f"block_{c}", blocks(metres_along, metres / 2 + 1, 2 * metres + 4))
+    placed = placed.withColumn("block_t", blocks(F.col("t"), days / 2, 2 * days + 2))
+    # Blocks that share a hash only make more places meet, and these are measured.
+    placed = placed.select(F.xxhash64("block_x", "block_y", "block_z", "block_t").alias("block"), "group", "latitude", "longitude", "t")
+    block = Window.partitionBy("block")
+    apart = (placed.withColumns({"low": F.min("group").over(block), "high": F.max("group").over(block)})
+             .where("low < high").drop("low", "high"))
+    close = (F.abs(F.col("one.t") - F.col("two.t")) <= days) & (metres_between(
+        F.col("one.latitude"), F.col("one.longitude"), F.col("two.latitude"), F.col("two.longitude")) <= metres)
+    return (apart.alias("one").join(apart.alias("two"), "block").where(F.col("one.group") < F.col("two.group")).where(close)
+            .select(F.col("one.group").alias("a"), F.col("two.group").alias("b")).distinct())
 
 
 def light_outages(rows: DataFrame, metres: float = OUTAGE_METRES, days: int = OUTAGE_DAYS) -> DataFrame:
@@ -66,25 +88,29 @@ def light_outages(rows: DataFrame, metres: float = OUTAGE_METRES, days: int = OU
     number, a creation day or a position are left out.
     """
     known = F.col("request_id").isNotNull() & F.col("created_date").isNotNull() & has_position()
-    reports = rows.where(F.col("feed").isin(*LIGHT_FEEDS) & known).select(
-        "request_id", "created_date", "latitude", "longitude").distinct()
-    # The diagonal of a cell stays below the limit.
-    side = metres * 0.57
-    placed = reports.withColumns({**_in_space(), "t": F.unix_date("created_date")})
-    placed = placed.withColumns({
-        **{f"cell_{c}": F.floor(F.col(c) / side) for c in ("x", "y", "z")}, "cell_t": F.floor(F.col("t") / (days + 1))})
-    cell = ["cell_x", "cell_y", "cell_z", "cell_t"]
-    placed = placed.join(placed.groupBy(*cell).agg(F.min("request_id").alias("cell")), cell)
-    places = placed.select("cell", "latitude", "longitude", "x", "y", "z", "t").distinct()
-    links = placed.select(F.col("request_id").alias("a"), F.col("cell").alias("b")).unionByName(_nearby(places, metres, days))
-    found = connected_components(links).withColumnRenamed("node", "request_id")
-    per_request = reports.groupBy("request_id").agg(
+    reports = rows.where(F.col("feed").isin(*LIGHT_FEEDS) & known).select("request_id", "created_date", "latitude", "longitude")
+    placed = reports.withColumn("cell", _cell(metres, days))
+    per_request = stored(placed.groupBy("request_id").agg(
         F.min("created_date").alias("first_day"), F.max("created_date").alias("last_day"),
         F.min("latitude").alias("south"), F.max("latitude").alias("north"),
-        F.min("longitude").alias("west"), F.max("longitude").alias("east"))
-    return (per_request.join(found, "request_id", "left")
-            .groupBy(F.coalesce("component", "request_id").alias("outage"))
-            .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+        F.min("longitude").alias("west"), F.max("longitude").alias("east"),
+        F.min("cell").alias("cell"), F.max("cell").alias("last_cell")))
+    places = stored(reports.select("latitude", "longitude", "created_date").distinct()
+                    .withColumns({"cell": _cell(metres, days), "shifted": _cell(metres, days, 0.5)}))
+
+    # Cells that a repeated request number connects, and those that overlap in the shifted grid.
+    several = stored(per_request.where("cell < last_cell").select("request_id", F.col("cell").alias("a")))
+    repeated = placed.join(several, "request_id").select("a", F.col("cell").alias("b")).distinct()
+    groups = connected_components(repeated.unionByName(_overlapping(places))).toDF("cell", "group")
+    in_group = F.coalesce("group", "cell").alias("group")
+    grouped = places.join(groups, "cell", "left").select("latitude", "longitude", "created_date", in_group)
+    joined = connected_components(_nearby(grouped, metres, days)).toDF("group", "outage")
+
+    return (per_request.join(groups, "cell", "left").withColumn("group", in_group).join(joined, "group", "left")
+            .groupBy(F.coalesce("outage", "group").alias("of"))
+            .agg(F.min("request_id").alias("outage"),
+                 F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
                  F.count(F.lit(1)).alias("requests"),
                  F.min("south").alias("south"), F.max("north").alias("north"),
-                 F.min("west").alias("west"), F.max("east").alias("east")))
+                 F.min("west").alias("west"), F.max("east").alias("east"))
+            .drop("of"))

@@ -65,6 +65,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/civicpulse/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(table: DataFrame, label: str = "tables") -> DataFrame:
+    """``table``, written once and read back, so that a lost executor never repeats the work before it."""
+    path = scratch_folder(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _path_missing(exc: AnalysisException) -> bool:
     text = str(exc)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text

@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import types as T
 
+from civicpulse.plans import outages
 from civicpulse.plans.outages import light_outages
 from civicpulse.schema import ALLEY_LIGHTS_OUT, REQUEST_SCHEMA, STREET_LIGHTS_ONE_OUT, TREE_TRIMS
 from tests.conftest import assert_same_rows, rows_of
@@ -69,3 +70,15 @@ def test_chains_repeated_numbers_and_unusable_rows(spark):
     assert found["c0"].requests == 12 and (found["c0"].last_day - found["c0"].first_day).days == 33
     assert found["a"].requests == 2 and (found["a"].south, found["a"].north) == (42.0, 43.0)
     assert rows_of(light_outages(spark.createDataFrame(unusable, SCHEMA))) == []
+
+
+def test_a_crowded_place_leaves_few_links_to_follow(spark, monkeypatch):
+    # Made-up reports, some metres and hours apart all over a square kilometre: one outage.
+    rng = random.Random(5)
+    rows = [report(f"r{i}", rng.randrange(12), 41.0 + rng.random() / 100, -87.0 + rng.random() / 100) for i in range(3000)]
+    followed = []
+    components = outages.connected_components
+    monkeypatch.setattr(outages, "connected_components", lambda links: followed.append(links.count()) or components(links))
+    (found,) = light_outages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert found.requests == 3000
+    assert sum(followed) < 3000
