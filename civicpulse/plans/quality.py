@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.formatting import plate_form, type_form
 from civicpulse.functions.parsing import is_blank, parse_day, parse_ssa
+from civicpulse.operators.spreading import in_tasks
 from civicpulse.schema import FEED_TABLES_BY_NAME
 from civicpulse.sources.feeds import select_raw, union_raw
 
@@ -81,13 +82,16 @@ def quarantine_unparsed(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_request_numbers(rows: DataFrame) -> DataFrame:
-    """Request numbers found in two or more rows, with how many rows, feeds and statuses."""
-    return (rows.where(F.col("request_id").isNotNull())
-            .groupBy("request_id")
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.count_distinct("feed").alias("feeds"),
-                 F.count_distinct("status").alias("statuses"))
-            .where(F.col("occurrences") >= 2))
+    """Request numbers found in two or more rows, with how many rows, feeds and statuses.
+
+    Most numbers occur once, so rows are counted first and only those that repeat a number are compared.
+    """
+    known = in_tasks(rows.where(F.col("request_id").isNotNull()).select("request_id", "feed", "status"), "request_id")
+    counted = known.withColumn("occurrences", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
+    return (counted.where(F.col("occurrences") >= 2)
+            .groupBy("request_id", "occurrences")
+            .agg(F.count_distinct("feed").alias("feeds"),
+                 F.count_distinct("status").alias("statuses")))
 
 
 def plate_variants(plates: DataFrame) -> DataFrame:
