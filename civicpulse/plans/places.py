@@ -1,7 +1,7 @@
 """Where requests arise: wards, map cells and incidents at one address.
 
 All jobs count before they compare: a busy address or a crowded map cell is one
-partial count per task and day, however many requests it has.
+count per day, however many requests it has.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions.formatting import text_form
 from civicpulse.operators.aggregates import count_column, count_rows
 from civicpulse.operators.ordering import order_by
+from civicpulse.operators.spreading import in_tasks
 
 # Widths of map cells, in millionths of a degree: about 11 km, 1.1 km and 110 m from south to north.
 CELL_SIZES = (100_000, 10_000, 1_000)
@@ -71,6 +72,7 @@ def address_incidents(rows: DataFrame, gap_days: int = INCIDENT_GAP_DAYS) -> Dat
     """
     known = rows.where(F.col("request_id").isNotNull() & F.col("created_date").isNotNull())
     known = known.withColumn("address", text_form("street_address")).where(F.col("address") != "")
+    known = in_tasks(known.select("feed", "address", "created_date"), "feed", "address")
     per_day = count_rows(known, ["feed", "address", "created_date"], "requests")
     by_day = Window.partitionBy("feed", "address").orderBy("created_date")
     starts = F.coalesce(F.datediff("created_date", F.lag("created_date").over(by_day)) > gap_days, F.lit(True))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import types as T
 
@@ -46,6 +47,14 @@ def test_an_incident_lasts_while_calls_keep_coming(spark):
     ]
 
 
+def test_incidents_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(places, "in_tasks", partial(places.in_tasks, task_rows=2))
+    rows = spark.createDataFrame([row(address=f"{i % 50} Oak") for i in range(100)], SCHEMA)
+    found = places.address_incidents(rows)
+    assert found.rdd.getNumPartitions() == 50
+    assert [r.requests for r in found.collect()] == [2] * 50
+
+
 def test_missing_areas_come_from_the_same_address(spark):
     rows = [
         row(number="1", address="9 Elm", ssa=5, ward=0), row(number="2", address="9 elm ", ssa=4), row(number="3", address="9  ELM".replace("  ", " ")),
