@@ -8,9 +8,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -113,6 +115,17 @@ def test_packing_places_every_token_once(documents):
         assert at == size if size else at <= 256
 
 
+def test_tokenizing_takes_a_small_multiple_of_the_text():
+    texts = pa.array([f"{i % 97} little wizards " * 50 for i in range(10_000)])
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tracemalloc.start()
+    ids, starts = tokenizer.texts(texts, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(starts) == 10_001 and starts[-1] == len(ids)
+    assert peak < 4 * texts.nbytes
+
+
 def test_repeated_passages_equal_a_plain_search(documents):
     found = {r.source.doc_id: r for r in suffix_dedup.remove_repeats(documents, buckets=5).collect()}
     seen: set[bytes] = set()
