@@ -10,7 +10,8 @@ and the counts are summed per pair.
 Texts with equal shingle sets form a class and are joined as one. The result
 needs links only between texts that aren't connected yet. So each member of a
 group is first compared with the group's smallest text and with some that chance
-picks, and only what that leaves apart is compared in full.
+picks. Of two groups that this leaves apart, the most alike members are compared
+next, and only if they aren't similar all others are.
 """
 
 from __future__ import annotations
@@ -186,7 +187,10 @@ def _sketches_allow(sketch_a: str, n_a: str, sketch_b: str, n_b: str, percent: i
 
 
 def _not_too_different(pairs: DataFrame, representatives: DataFrame, percent: int) -> DataFrame:
-    """Those class pairs ``(a, b)`` whose bitmaps differ in no more bits than similar sets may differ in shingles."""
+    """Those class pairs ``(a, b)`` whose bitmaps differ in no more bits than similar sets may differ in shingles.
+
+    ``unlike`` says how many bits differ for each shingle of both.
+    """
     sized = representatives.select("class_id", "n_shingles", "bits")
     both = pairs.join(sized.toDF("a", "n_a", "bits_a"), "a").join(sized.toDF("b", "n_b", "bits_b"), "b")
     a_is_shorter = F.size("bits_a") <= F.size("bits_b")
@@ -198,7 +202,23 @@ def _not_too_different(pairs: DataFrame, representatives: DataFrame, percent: in
     differing = F.expr("""
         aggregate(sequence(0, size(short) - 1), 0, (sum, i) -> sum + bit_count(
             aggregate(sequence(i, size(long) - 1, size(short)), short[i], (word, j) -> word ^ long[j])))""")
-    return both.where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    both = both.withColumn("differing", differing).withColumn("both_n", F.col("n_a") + F.col("n_b"))
+    allowed = both.where((100 + percent) * F.col("differing") <= (100 - percent) * F.col("both_n"))
+    return allowed.select(*pairs.columns, (F.col("differing") / F.col("both_n")).alias("unlike"))
+
+
+def _most_alike(pairs: DataFrame) -> DataFrame:
+    """For any two groups ``in_a`` and ``in_b``, the pair that differs least."""
+    groups = F.least("in_a", "in_b").alias("one"), F.greatest("in_a", "in_b").alias("two")
+    return pairs.groupBy(*groups).agg(F.min(F.struct("unlike", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+
+
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Those pairs ``(a, b)`` that the links don't connect."""
+    groups = connected_components(links)
+    for side in "ab":
+        pairs = pairs.join(groups.toDF(side, f"group_{side}"), side, "left")
+    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
 def _similar(pairs: DataFrame, representatives: DataFrame, documents: DataFrame, percent: int, frequent: Broadcast) -> DataFrame:
@@ -299,12 +319,21 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
         .where("one.class_id < two.class_id and one.component != two.component")
         .where(_may_be_similar("one.", "two.", percent))
         .where(_sketches_allow("one.sketch", "one.n", "two.sketch", "two.n", percent))
-        .select(F.col("one.class_id").alias("a"), F.col("two.class_id").alias("b"))
+        .select(
+            F.col("one.class_id").alias("a"),
+            F.col("two.class_id").alias("b"),
+            F.col("one.component").alias("in_a"),
+            F.col("two.component").alias("in_b"),
+        )
         .distinct()
         .join(compared, ["a", "b"], "left_anti")
     )
-    more = _similar(stored(_not_too_different(rest, representatives, percent)), representatives, documents, percent, frequent)
-    components = connected_components(links.unionByName(more))
+    rest = stored(_not_too_different(rest, representatives, percent))
+    # One link joins two groups, so their other pairs needn't be verified after it.
+    closest = stored(_most_alike(rest))
+    links = stored(links.unionByName(_similar(closest, representatives, documents, percent, frequent)))
+    left = stored(_apart(rest.join(closest, ["a", "b"], "left_anti"), links))
+    components = connected_components(links.unionByName(_similar(left, representatives, documents, percent, frequent)))
     members = filled.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id")
     )

@@ -186,6 +186,28 @@ def test_near_duplicates_in_a_large_group_around_the_limit(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(rows).collect()} == expected
 
 
+def test_groups_are_joined_by_few_verified_pairs(spark, monkeypatch):
+    verified, similar = [], ngram_join._similar
+
+    def noted(pairs, *others):
+        verified.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "_similar", noted)
+    # Near copies of one text. The first four are similar to all others, which are too different from most of each other.
+    chance, original = np.random.default_rng(8), prose(1, 150).split()
+    texts = []
+    for i in range(400):
+        words = list(original)
+        for place in chance.choice(len(words), 1 if i < 4 else 2, replace=False):
+            words[place] = f"changed{i}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(rows).collect()}
+    assert found == groups_by_all_pairs(texts)
+    assert sum(verified[1:]) < len(texts)
+
+
 def test_only_pairs_that_may_be_similar_are_verified(spark, monkeypatch):
     verified, similar = [], ngram_join._similar
 
