@@ -52,10 +52,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of them, by hashed id, teaches the model nothing."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     out = held_out(F.col("doc_id"), 7, 2)
-    training = documents.where(~out).withColumn("tuning", held_out(F.col("doc_id"), 7, 5))
-    words = stored(lm_scoring.count_words(training))
-    model = lm_scoring.learn(training, words)
-    return lm_scoring.score_texts(documents, words, model).select(
+    texts = documents.withColumn("tuning", F.when(~out, held_out(F.col("doc_id"), 7, 5)))
+    words = stored(lm_scoring.count_words(texts.where("tuning is not null")))
+    model = lm_scoring.learn(texts, words)
+    return lm_scoring.score_learned(model).select(
         "doc_id",
         out.alias("held_out"),
         "n_tokens",

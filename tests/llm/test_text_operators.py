@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import glob
 import gzip
 import hashlib
 import os
@@ -338,6 +339,24 @@ def test_word_model_uses_all_pairs(spark, monkeypatch, share):
         assert abs(r.score - expected) < 1e-6 and r.n_known == sum(n[w] > 0 for w in tokens[r.doc_id][1:])
 
 
+def test_word_model_moves_few_bytes_per_pair(spark):
+    # Invented words in random order, so that hardly any pair occurs twice.
+    draw = np.random.default_rng(1)
+    texts = [(i, " ".join(f"w{n}" for n in draw.zipf(1.2, 2000) % 50_000)) for i in range(200)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").withColumn("tuning", F.when(F.col("doc_id") % 7 != 2, F.col("doc_id") % 7 == 5))
+    folder = spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", "/tmp"))
+    shuffled = lambda: {path: os.path.getsize(path) for path in glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True)}
+    words = lm_scoring.stored(lm_scoring.count_words(rows.where("tuning is not null")))
+    before = shuffled()
+    model = lm_scoring.learn(rows, words)
+    written = sum(size for path, size in shuffled().items() if path not in before)
+    assert 0 < written < 15 * 200 * 2001
+    found = {r.doc_id: r for r in lm_scoring.score_learned(model).collect()}
+    other = {r.doc_id: r for r in lm_scoring.score_texts(rows, words, model).collect()}
+    assert found.keys() == other.keys() == set(range(200))
+    assert all(abs(found[i].score - other[i].score) < 1e-6 and found[i].n_known == other[i].n_known for i in found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, f"{prose(i, 60)} {'awful idiotic' if i % 3 == 0 else 'kind'} {prose(i + 1, 20)}", int(i % 3 == 0)) for i in range(300)]
     texts = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")
